@@ -53,7 +53,7 @@ def _session_scan(ttl_us: int):
             pdf["time"].tolist(), pdf["kind"].tolist(), pdf["has_new"].tolist(),
             pdf["min_prev"].tolist(), pdf["last_in"].tolist(),
         ):
-            if kind == 1:
+            if kind != 0:
                 # Earlier admissions inside one interval: [time, last_in].
                 if last is None or time - last > ttl_us:
                     start = time
@@ -87,7 +87,13 @@ def replay_admissions(
 
     ``reduced`` is :func:`batched_first_launches` output; ``earlier`` optional saved
     admissions (log_date, mid, admitted_at). Returns ``reduced``'s rows with
-    ``batch_start`` and boolean ``admitted``.
+    ``batch_start`` and boolean ``admitted``. A saved admission at exactly a batch's
+    time counts as made before that batch, so a stream whose micro-batches split
+    one interval still treats the earlier part as state.
+
+    Only admissions matter as state: a device seen (not admitted) at a batch was
+    already admitted in that batch's session, so its admission time places it in
+    the same session.
     """
     ttl_us = int(ttl_hours * 3600 * _US)
     width = seconds * _US
@@ -95,7 +101,7 @@ def replay_admissions(
     events = launches
     if earlier is not None:
         given = earlier.select(
-            *_PAIR, F.unix_micros("admitted_at").alias("time"), F.lit(1).alias("kind")
+            *_PAIR, F.unix_micros("admitted_at").alias("time"), F.lit(-1).alias("kind")
         )
         events = launches.unionByName(given, allowMissingColumns=True)
     # Previous appearance of the same device for the same date, strictly before this event.
@@ -113,7 +119,7 @@ def replay_admissions(
         given_intervals = earlier.groupBy("log_date", ((us - F.pmod(us, F.lit(width))) / F.lit(width)).cast("bigint").alias("k")).agg(
             F.min(us).alias("time"), F.max(us).alias("last_in")
         ).select(
-            "log_date", "time", F.lit(1).alias("kind"), F.lit(False).alias("has_new"),
+            "log_date", "time", F.lit(-1).alias("kind"), F.lit(False).alias("has_new"),
             F.lit(None).cast("bigint").alias("min_prev"), "last_in",
         )
         summary = per_batch.unionByName(given_intervals)

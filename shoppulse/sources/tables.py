@@ -10,6 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoppulse.sinks.files import is_file
 from shoppulse.schemas import TABLE_SCHEMAS
 
 # Keys that identify one record of each raw table; rows equal in these are copies.
@@ -32,11 +33,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def read_table_stream(
     spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The same table as a streaming source: new files in its folder are new records."""
+    """The same table as a streaming source: new files in its folder are new records.
+
+    A table stored as a single file is read through a glob that matches just it.
+    """
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(tables_dir, name))
+    path = table_path(tables_dir, name)
+    if is_file(spark, path):
+        path = path[:-1] + "[" + path[-1] + "]"
+    return reader.parquet(path)
 
 
 def distinct_records(df: DataFrame, keys: list[str]) -> DataFrame:
