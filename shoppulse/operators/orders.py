@@ -6,12 +6,14 @@ depend on the order in which records are read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoppulse.config import LOCAL_UTC_OFFSET_HOURS
+from shoppulse.config import BATCH_SECONDS, LOCAL_UTC_OFFSET_HOURS
 from shoppulse.functions import json as J
 from shoppulse.functions.time import (
+    batch_id,
+    batch_id_start,
     lateness_bucket,
     timestamp_local_date,
     wall_time_epoch_us,
@@ -152,3 +154,41 @@ def order_lateness_profile(orders: DataFrame, offset_hours: int = LOCAL_UTC_OFFS
         timestamp_local_date(F.col("published_at"), offset_hours).alias("pub_date"),
         lateness_bucket(delay_us).alias("bucket"),
     ).agg(F.count(F.lit(1)).alias("orders"))
+
+
+def event_time_us(orders: DataFrame) -> Column:
+    """The order's creation wall time as epoch microseconds of the same wall clock in UTC."""
+    return wall_time_epoch_us(F.col("create_time"), 0)
+
+
+def watermarked_orders(orders: DataFrame, lateness_us: int, seconds: int = BATCH_SECONDS) -> DataFrame:
+    """Orders with their publication batch and the watermark in force before that batch.
+
+    The watermark before batch b is the largest event time of the orders in earlier
+    batches minus the lateness bound (NULL before the first batch). The running
+    maximum is taken over a per-batch summary, one row per batch interval.
+    """
+    o = orders.withColumn("_b", batch_id(F.col("published_at"), seconds)).withColumn("_event_us", event_time_us(orders))
+    per_batch = o.groupBy("_b").agg(F.max("_event_us").alias("_mx"))
+    earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    marks = per_batch.select("_b", (F.max("_mx").over(earlier) - F.lit(lateness_us)).alias("_watermark"))
+    return o.join(marks, "_b")
+
+
+def _on_time(watermark_col: str = "_watermark") -> Column:
+    hour_start = F.col("_event_us") - F.pmod(F.col("_event_us"), F.lit(3_600_000_000))
+    return F.col(watermark_col).isNull() | (hour_start + F.lit(3_600_000_000) > F.col(watermark_col))
+
+
+def hourly_gmv_with_lateness(orders: DataFrame, lateness_us: int, seconds: int = BATCH_SECONDS) -> DataFrame:
+    """Hourly order value counting only orders whose creation hour ends after the watermark."""
+    marked = watermarked_orders(orders, lateness_us, seconds)
+    return hourly_gmv(marked.where(_on_time()))
+
+
+def late_orders_per_batch(orders: DataFrame, lateness_us: int, seconds: int = BATCH_SECONDS) -> DataFrame:
+    """Per publication batch: orders dropped because their hour closed before the watermark."""
+    marked = watermarked_orders(orders, lateness_us, seconds)
+    return marked.where(~_on_time()).groupBy(batch_id_start(F.col("_b"), seconds).alias("batch_start")).agg(
+        F.count(F.lit(1)).alias("dropped_orders")
+    )

@@ -6,9 +6,12 @@ date have defaults inside the sample data's span; pass your own for other data.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shoppulse.config import APP_LOG_TOPIC, ORDER_TOPIC
+from shoppulse.config import APP_LOG_TOPIC, BATCH_SECONDS, ORDER_TOPIC
 from shoppulse.operators import admissions as A
 from shoppulse.operators import changes as CH
 from shoppulse.operators import launches as L
@@ -16,7 +19,15 @@ from shoppulse.operators import logs
 from shoppulse.operators import offsets as OFF
 from shoppulse.operators import orders as O
 from shoppulse.plans import reports as R
-from shoppulse.sources.tables import read_table
+from shoppulse.schemas import FIRST_LAUNCH_COLUMNS
+from shoppulse.session import new_work_dir
+from shoppulse.sinks.topics import archive_lines, read_archive, read_topics, write_topics
+from shoppulse.sources.tables import read_table, read_table_stream
+from shoppulse.streaming import dau_counts as SDAU
+from shoppulse.streaming import first_launches as SFL
+from shoppulse.streaming import hourly_gmv as SGMV
+from shoppulse.streaming import order_inserts as SOI
+from shoppulse.streaming import route_logs as SRL
 
 REPORT_DATE = "2026-04-03"
 ORDER_REPORT_DATE = "2026-04-05"
@@ -184,11 +195,6 @@ def seen_devices_with_expiry(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.seen_devices_with_expiry(_launches(spark, tables_dir), earlier)
 
 
-def stream_first_launches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Final first-launch table of the 10-second stream with a 24-hour seen set."""
-    return A.stream_first_launches(_launches(spark, tables_dir))
-
-
 def dedup_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Launch counts per batch after parsing, in-batch and cross-batch de-duplication."""
     return A.dedup_stage_counts(_launches(spark, tables_dir))
@@ -371,3 +377,114 @@ def gmv_today_vs_yesterday(spark: SparkSession, tables_dir: str, date: str = ORD
 def hours_to_map(spark: SparkSession, tables_dir: str, date: str = REPORT_DATE) -> DataFrame:
     """Hourly first-launch counts of ``date`` as one JSON object."""
     return R.hours_json(L.dau_by_hour(_first_launches(spark, tables_dir), date), date)
+
+
+# -- streams, run over the tables folder until everything available is processed -------------
+
+
+def _work(spark: SparkSession, purpose: str) -> str:
+    return new_work_dir(spark, purpose)
+
+
+def _interval_of(instant: str, seconds: int = BATCH_SECONDS) -> int:
+    """Index of the arrival interval holding ``instant`` (ISO text with offset)."""
+    moment = datetime.fromisoformat(instant)
+    return int(moment.timestamp()) // seconds
+
+
+def _first_launch_store(spark: SparkSession, tables_dir: str):
+    source = read_table_stream(spark, tables_dir, "app_log_records")
+    return SFL.run_first_launch_stream(source, _work(spark, "first_launches"))
+
+
+def stream_first_launches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Final first-launch table written by the stream (24-hour seen set, no prior state)."""
+    return _first_launch_store(spark, tables_dir).first_launch_table(spark)
+
+
+def read_result_table(spark: SparkSession, tables_dir: str, date: str = REPORT_DATE) -> DataFrame:
+    """One date of the stored first-launch table, read back with its declared types."""
+    store = _first_launch_store(spark, tables_dir)
+    rows = store.launches.read_rows(spark).where(F.col("log_date") == F.lit(date))
+    return L.keep_first(rows, ["log_date", "mid"], [F.col("batch_id").desc()]).select(*FIRST_LAUNCH_COLUMNS)
+
+
+def compact_first_launch_batches(
+    spark: SparkSession, tables_dir: str, cutoff: str = COMPACTION_CUTOFF
+) -> DataFrame:
+    """Fold the stream's per-batch upserts before ``cutoff`` into one snapshot and read it."""
+    store = _first_launch_store(spark, tables_dir)
+    path = store.fold_launches(spark, _interval_of(cutoff))
+    return spark.read.schema(store.launches.stored_schema()).parquet(path).select(*FIRST_LAUNCH_COLUMNS)
+
+
+def stream_first_launches_earliest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First-launch table kept by the earliest-launch streaming aggregation."""
+    source = read_table_stream(spark, tables_dir, "app_log_records")
+    table = SFL.run_earliest_stream(source, _work(spark, "first_launches_earliest"))
+    return SFL.earliest_table(spark, table)
+
+
+def stream_dau_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live active-device counts per date after the whole stream."""
+    source = read_table_stream(spark, tables_dir, "app_log_records")
+    table = SDAU.run_dau_stream(source, _work(spark, "dau_counts"))
+    return SDAU.current_counts(spark, table)
+
+
+def stream_route_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Everything the routing stream wrote to the five topic outputs."""
+    source = read_table_stream(spark, tables_dir, "app_log_records")
+    store = SRL.run_route_stream(source, _work(spark, "route_logs"))
+    return store.routed(spark)
+
+
+def stream_order_inserts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order messages the change-capture stream published."""
+    source = read_table_stream(spark, tables_dir, "db_change_entries")
+    table = SOI.run_order_insert_stream(source, _work(spark, "order_inserts"))
+    return SOI.read_messages(spark, table)
+
+
+def _gmv_store(spark: SparkSession, tables_dir: str, saved: DataFrame | None = None):
+    source = read_table_stream(spark, tables_dir, "order_topic_records")
+    return SGMV.run_hourly_gmv_stream(source, _work(spark, "hourly_gmv"), saved=saved, group_id=GMV_GROUP)
+
+
+def stream_hourly_gmv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly order value stored by the stream (results and offsets saved per batch)."""
+    return _gmv_store(spark, tables_dir).totals(spark)
+
+
+def accumulate_gmv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored hourly totals: each batch's sums added without double counting replays."""
+    return _gmv_store(spark, tables_dir).totals(spark)
+
+
+def compact_gmv_batches(spark: SparkSession, tables_dir: str, cutoff: str = COMPACTION_CUTOFF) -> DataFrame:
+    """Fold the stream's per-batch hourly sums before ``cutoff`` into one snapshot and read it."""
+    store = _gmv_store(spark, tables_dir)
+    path = store.fold(spark, _interval_of(cutoff))
+    return spark.read.schema(store.sums.stored_schema()).parquet(path).select("create_date", "create_hour", "gmv")
+
+
+def stream_hourly_gmv_with_lateness(
+    spark: SparkSession, tables_dir: str, lateness_hours: float = 2.0
+) -> DataFrame:
+    """Hourly order value in 10-second publication batches with a watermark on creation time."""
+    return O.hourly_gmv_with_lateness(_orders(spark, tables_dir), int(lateness_hours * 3_600_000_000))
+
+
+def write_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Routed lines written to one output per topic, read back as (topic, value, copies)."""
+    path = _work(spark, "topics")
+    routed = logs.route_logs(_app_log(spark, tables_dir))
+    write_topics(routed, path)
+    return read_topics(spark, path).groupBy("topic", "value").agg(F.count(F.lit(1)).alias("copies"))
+
+
+def archive_raw_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted lines appended to an archive rolled by local arrival day, read back."""
+    path = _work(spark, "archive")
+    archive_lines(logs.read_app_logs(_app_log(spark, tables_dir)), path)
+    return read_archive(spark, path).groupBy("arrival_date", "line").agg(F.count(F.lit(1)).alias("copies"))
