@@ -2,6 +2,7 @@
 
 Each ``<job>.sql`` file here computes one job's result directly from the raw tables,
 registered as views under their table names. The tests run both and compare.
+Shared common table expressions live in ``_<name>.sqlpart`` files.
 """
 
 from __future__ import annotations
@@ -11,11 +12,19 @@ import os
 _HERE = os.path.dirname(__file__)
 
 
-def load(name: str) -> str:
-    with open(os.path.join(_HERE, f"{name}.sql"), encoding="utf-8") as f:
+def _read(fname: str) -> str:
+    with open(os.path.join(_HERE, fname), encoding="utf-8") as f:
         return f.read()
 
 
+def load(name: str) -> str:
+    """The SQL of one job; ``{{launches}}``, ``{{orders}}`` and ``{{routes}}`` expand to shared CTEs."""
+    sql = _read(f"{name}.sql")
+    for part in ("launches", "orders", "routes"):
+        sql = sql.replace("{{" + part + "}}", _read(f"_{part}.sqlpart").rstrip())
+    return sql
+
+
 def load_all() -> dict[str, str]:
     out = {}
     for fname in sorted(os.listdir(_HERE)):
