@@ -7,7 +7,7 @@ can be told apart from "a string" without a second parse.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Characters JSON treats as white space around a value.
@@ -33,6 +33,17 @@ def parse_document(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
+def with_parsed(df: DataFrame, text_col: str, alias: str = "doc") -> DataFrame:
+    """``df`` plus ``alias``, the text parsed once per row.
+
+    The parse is produced by a generator (one element per row, NULL kept), which
+    the optimizer treats as a boundary: later filters and projections read the
+    parsed value instead of having the parse copied into each of them, which would
+    re-parse a long line once per extracted field.
+    """
+    return df.select("*", F.explode(F.array(parse_document(F.col(text_col)))).alias(alias))
+
+
 def document_kind(text: Column, doc: Column) -> Column:
     """Classify a text as 'object', 'empty', 'not_object' or 'bad_json'.
 

@@ -27,7 +27,7 @@ _KEYS = RECORD_KEYS["app_log_records"]
 
 def with_document(records: DataFrame, text_col: str = "line") -> DataFrame:
     """Add ``doc`` (the parsed line) and ``kind`` ('object', 'empty', 'not_object', 'bad_json')."""
-    parsed = records.withColumn("doc", J.parse_document(F.col(text_col)))
+    parsed = J.with_parsed(records, text_col)
     return parsed.withColumn("kind", J.document_kind(F.col(text_col), F.col("doc")))
 
 

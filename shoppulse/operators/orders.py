@@ -37,7 +37,7 @@ def order_candidates(records: DataFrame) -> DataFrame:
     Reasons, first failing check: 'bad_json', 'bad_create_time', 'bad_amount'.
     Runs per row; copies of a record stay copies.
     """
-    parsed = records.withColumn("doc", J.parse_document(F.col("payload")))
+    parsed = J.with_parsed(records, "payload")
     parsed = parsed.withColumn("kind", J.document_kind(F.col("payload"), F.col("doc")))
     doc = F.col("doc")
     is_obj = F.col("kind") == "object"

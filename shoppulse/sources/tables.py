@@ -25,9 +25,24 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One raw table with its fixed schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(tables_dir, name))
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """One raw table with its fixed schema.
+
+    With ``spread``, a table whose scan yields fewer splits than the session has
+    cores (a small table stored as one row group) is spread round-robin over the
+    cores, so per-row parsing runs in parallel. Large tables scan as many splits
+    and are left untouched.
+    """
+    df = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    return spread_small_input(df) if spread else df
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Repartition ``df`` round-robin when it has fewer partitions than the session has cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_table_stream(
