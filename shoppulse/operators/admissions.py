@@ -136,6 +136,32 @@ def replay_admissions(
     )
 
 
+def live_admissions(
+    admissions: DataFrame, ttl_hours: float = SEEN_SET_TTL_HOURS, seconds: int = BATCH_SECONDS
+) -> DataFrame:
+    """Only the admissions of each date's latest session.
+
+    Older sessions can no longer make a device seen: a device admitted only there
+    has its last appearance before the latest session's start, exactly as if it had
+    never been admitted. Session starts are found on a per-date summary with one row
+    per arrival interval (its first and last admission), so no date's admissions are
+    gathered in one task; the result joins back on the date.
+    """
+    ttl_us = int(ttl_hours * 3600 * _US)
+    width = seconds * _US
+    us = F.unix_micros("admitted_at")
+    summary = admissions.groupBy("log_date", ((us - F.pmod(us, F.lit(width))) / F.lit(width)).cast("bigint").alias("k")).agg(
+        F.min(us).alias("first_us"), F.max(us).alias("last_us")
+    )
+    w = Window.partitionBy("log_date").orderBy("k")
+    gaps = summary.withColumn("prev_last", F.lag("last_us").over(w)).where(
+        F.col("prev_last").isNull() | (F.col("first_us") - F.col("prev_last") > F.lit(ttl_us))
+    )
+    starts = gaps.groupBy("log_date").agg(F.max("first_us").alias("_session_start"))
+    joined = admissions.join(starts, "log_date")
+    return joined.where(F.unix_micros("admitted_at") >= F.col("_session_start")).drop("_session_start")
+
+
 def seen_devices_with_expiry(
     launches: DataFrame, earlier: DataFrame | None = None, ttl_hours: float = SEEN_SET_TTL_HOURS,
     seconds: int = BATCH_SECONDS,

@@ -70,10 +70,10 @@ def device_dates(launches: DataFrame) -> DataFrame:
 
 def new_device_count(launches: DataFrame, date: str, include_later: bool = False) -> DataFrame:
     """Devices whose first launch date is ``date`` (or, with ``include_later``, not before it)."""
-    firsts = launches.groupBy("mid").agg(F.min("log_date").alias("first_date"))
-    cond = (
-        F.col("first_date") >= F.lit(date) if include_later else F.col("first_date") == F.lit(date)
-    )
+    # Dates compare as DATE values (calendar order), which aggregates without sorting.
+    firsts = launches.groupBy("mid").agg(F.min(F.col("log_date").cast("date")).alias("first_date"))
+    day = F.lit(date).cast("date")
+    cond = F.col("first_date") >= day if include_later else F.col("first_date") == day
     return firsts.agg(F.count_if(cond).alias("new_mid")).select(
         F.lit(date).alias("log_date"), F.col("new_mid").cast("bigint")
     )

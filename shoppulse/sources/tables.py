@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from shoppulse.sinks.files import is_file
 from shoppulse.schemas import TABLE_SCHEMAS
@@ -62,5 +63,11 @@ def read_table_stream(
 
 
 def distinct_records(df: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per record key; copies of a record are identical, so any one is kept."""
-    return df.dropDuplicates(keys)
+    """One row per record key; copies of a record are identical rows.
+
+    Because copies are identical, a distinct over all columns keeps exactly one row
+    per key and runs as a hash aggregation with a map-side step. Rows holding nested
+    values are reduced by key instead.
+    """
+    flat = all(not isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)) for f in df.schema.fields)
+    return df.distinct() if flat else df.dropDuplicates(keys)

@@ -116,7 +116,7 @@ def process_first_launch_batch(
         state = store.admissions.read_rows(spark, below_epoch=epoch_id).select("log_date", "mid", "admitted_at")
         if earlier is not None:
             state = state.unionByName(earlier.select("log_date", "mid", "admitted_at"))
-        state = state.join(dates, "log_date", "left_semi")
+        state = A.live_admissions(state.join(dates, "log_date", "left_semi"), ttl_hours, seconds)
         replayed = A.replay_admissions(reduced, state, ttl_hours, seconds).persist()
         try:
             admitted = replayed.where("admitted")

@@ -141,3 +141,34 @@ def test_stage_counts_are_ordered(spark):
     launches = spark.createDataFrame(make_launches(7, 120), LAUNCH_SCHEMA)
     for r in A.dedup_stage_counts(launches).collect():
         assert r.parsed >= r.after_batch >= r.after_seen >= 0
+
+
+def test_stream_over_micro_batches_matches_simulation(spark, scratch):
+    import os
+
+    from shoppulse.schemas import APP_LOG_RECORDS
+    from shoppulse.streaming import first_launches as SFL
+    from tests.cases import startup_line
+
+    rows = make_launches(11, 120)
+    rows = [r for r in rows if r[17] == "2026-04-02"]
+    # Raw records whose event time falls on the launch's date (UTC+8 noon of that date).
+    noon = {"2026-04-02": 1_775_102_400_000}
+    raw = [(r[0], r[1], r[2], startup_line(r[8], noon[r[17]] + r[1])) for r in rows]
+    expected_adm, expected_kept = simulate(
+        [r[:19] + (noon[r[17]] + r[1],) for r in rows], []
+    )
+    src = os.path.join(scratch, "src")
+    root = os.path.join(scratch, "job")
+    bounds = [datetime(2026, 4, 1, tzinfo=timezone.utc) + timedelta(hours=h) for h in (0, 10, 30, 60, 200)]
+    for lo, hi in zip(bounds, bounds[1:]):
+        part = [x for x in raw if lo <= x[2] < hi]
+        if part:
+            spark.createDataFrame(part, APP_LOG_RECORDS).coalesce(1).write.mode("append").parquet(src)
+            store = SFL.run_first_launch_stream(spark.readStream.schema(APP_LOG_RECORDS).parquet(src), root)
+    got_adm = sorted(
+        (r.log_date, r.mid, _us(r.admitted_at.replace(tzinfo=timezone.utc))) for r in store.admission_rows(spark).collect()
+    )
+    assert got_adm == expected_adm
+    got_kept = {(r.log_date, r.mid): r.record_offset for r in store.first_launch_table(spark).collect()}
+    assert got_kept == {k: v[1] for k, v in expected_kept.items()}
