@@ -488,3 +488,8 @@ def archive_raw_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = _work(spark, "archive")
     archive_lines(logs.read_app_logs(_app_log(spark, tables_dir)), path)
     return read_archive(spark, path).groupBy("arrival_date", "line").agg(F.count(F.lit(1)).alias("copies"))
+
+
+def late_orders_per_batch(spark: SparkSession, tables_dir: str, lateness_hours: float = 2.0) -> DataFrame:
+    """Orders dropped per 10-second publication batch by the lateness bound of the order-value stream."""
+    return O.late_orders_per_batch(_orders(spark, tables_dir), int(lateness_hours * 3_600_000_000))

@@ -1,4 +1,7 @@
-"""Exact results on small hand-built inputs (see tests/cases.py)."""
+"""Exact results on small hand-built inputs (see tests/cases.py).
+
+All lines, payloads and change entries here are made up for the tests.
+"""
 
 import json
 from decimal import Decimal
@@ -182,3 +185,5 @@ def test_lateness_bound_drops_orders_of_closed_hours(spark):
     assert got == {"10": Decimal("1.00"), "07": Decimal("2.00")}
     everything = {r.create_hour for r in O.hourly_gmv_with_lateness(orders, 10**15).collect()}
     assert everything == {"10", "07", "06"}
+    dropped = [(r.batch_start.second, r.dropped_orders) for r in O.late_orders_per_batch(orders, 3 * 3_600_000_000).collect()]
+    assert dropped == [(20, 1)]
