@@ -22,7 +22,7 @@ table at once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoppulse.config import BATCH_SECONDS, SEEN_SET_TTL_HOURS
@@ -34,6 +34,10 @@ _US = 1_000_000
 _PAIR = ["log_date", "mid"]
 
 
+def batch_start_of(batch: Column, seconds: int = BATCH_SECONDS) -> Column:
+    return batch_id_start(batch, seconds)
+
+
 def batched_first_launches(launches: DataFrame, seconds: int = BATCH_SECONDS) -> DataFrame:
     """One row per (log_date, mid, batch_id): the pair's first launch within the batch."""
     with_batch = launches.withColumn("batch_id", batch_id(F.col("received_at"), seconds))

@@ -201,8 +201,15 @@ def dedup_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_first_launches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """First-launch table after upserting every batch with no seen filter."""
-    return A.upsert_first_launches(_launches(spark, tables_dir))
+    """First-launch table after upserting every batch's reduced launches with no seen filter.
+
+    The per-batch rows are written as one backfill epoch of a date-partitioned
+    per-batch table and read back with the latest batch winning per (log_date, mid).
+    """
+    rows = A.batched_first_launches(_launches(spark, tables_dir))
+    table = SFL.first_launch_batch_table(_work(spark, "upserts"))
+    table.write_epoch(rows.withColumn("admitted_at", A.batch_start_of(F.col("batch_id"))), 0)
+    return SFL.latest_rows(table.read_rows(spark))
 
 
 def drop_seen_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -360,8 +367,7 @@ def commit_offsets(spark: SparkSession, tables_dir: str, group_id: str = GMV_GRO
 
 def daily_totals(spark: SparkSession, tables_dir: str, date: str = REPORT_DATE) -> DataFrame:
     """Headline rows for ``date``: active devices, new devices, order value."""
-    copies = _launch_copies(spark, tables_dir)
-    return R.daily_totals(L.first_launch_per_day(copies), copies, _orders(spark, tables_dir), date)
+    return R.daily_totals(_launch_copies(spark, tables_dir), _orders(spark, tables_dir), date)
 
 
 def dau_today_vs_yesterday(spark: SparkSession, tables_dir: str, date: str = REPORT_DATE) -> DataFrame:

@@ -21,16 +21,23 @@ def previous_day(date: str) -> Column:
 
 
 def daily_totals(
-    first_launches: DataFrame, launches: DataFrame, orders: DataFrame, date: str,
-    report_ids: tuple[str, ...] | None = None,
+    launches: DataFrame, orders: DataFrame, date: str, report_ids: tuple[str, ...] | None = None,
 ) -> DataFrame:
     """(seq, id, name, value): active devices, new devices and order value of ``date``.
 
-    ``report_ids`` selects rows by id; an unknown id gives no row.
+    Active and new devices come from one pass over devices: a device is active on
+    ``date`` when its set of active dates holds it (one first-launch row each) and
+    new when it is the earliest of them. ``report_ids`` selects rows by id; an
+    unknown id gives no row.
     """
+    day = F.lit(date)
+    devices = L.device_dates(launches).agg(
+        F.count_if(F.array_contains("dates", day)).alias("dau"),
+        F.count_if(F.element_at("dates", 1) == day).alias("new_mid"),
+    )
     parts = {
-        "dau": L.dau_by_date(first_launches, date).select(F.col("dau").cast(VALUE_TYPE).alias("value")),
-        "new_mid": L.new_device_count(launches, date).select(F.col("new_mid").cast(VALUE_TYPE).alias("value")),
+        "dau": devices.select(F.col("dau").cast(VALUE_TYPE).alias("value")),
+        "new_mid": devices.select(F.col("new_mid").cast(VALUE_TYPE).alias("value")),
         "order_amount": O.gmv_by_date(orders, date).select(F.col("gmv").cast(VALUE_TYPE).alias("value")),
     }
     out = None
@@ -42,7 +49,7 @@ def daily_totals(
         )
         out = row if out is None else out.unionByName(row)
     if out is None:
-        spark = first_launches.sparkSession
+        spark = launches.sparkSession
         return spark.createDataFrame([], f"seq int, id string, name string, value {VALUE_TYPE}")
     return out
 

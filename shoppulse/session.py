@@ -31,16 +31,20 @@ def build_session(master: str | None = None, app_name: str = "shoppulse", **conf
 
 
 def work_root(spark: SparkSession, fallback: str | None = None) -> str:
-    """The shared work folder: ``spark.checkpoint.dir``, else ``fallback`` (then set)."""
+    """The shared work folder.
+
+    ``spark.checkpoint.dir`` when set; otherwise ``fallback`` or, failing that, a
+    folder under the session's warehouse directory (shared storage on a cluster),
+    which is then recorded as the session's checkpoint folder.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        if not fallback:
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
-            )
-        root = fallback
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        root = fallback or (os.path.join(warehouse, "_shoppulse_work") if warehouse else None)
+        if not root:
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
     return root

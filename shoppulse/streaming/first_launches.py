@@ -66,12 +66,22 @@ _STORED_LAUNCH = T.StructType(
 )
 
 
+def first_launch_batch_table(root: str) -> BatchTable:
+    """Per-batch first-launch rows, partitioned by log_date."""
+    return BatchTable(root, _STORED_LAUNCH, ["log_date"])
+
+
+def latest_rows(rows: DataFrame) -> DataFrame:
+    """Per (log_date, mid), the row of the latest batch."""
+    return keep_first(rows, ["log_date", "mid"], [F.col("batch_id").desc()]).select(*FIRST_LAUNCH_COLUMNS)
+
+
 class FirstLaunchStore:
     """The tables the first-launch stream writes under one root folder."""
 
     def __init__(self, root: str):
         self.root = root
-        self.launches = BatchTable(os.path.join(root, "first_launches"), _STORED_LAUNCH, ["log_date"])
+        self.launches = first_launch_batch_table(os.path.join(root, "first_launches"))
         self.admissions = BatchTable(os.path.join(root, "admissions"), ADMISSIONS, ["log_date"])
         self.offsets = BatchTable(os.path.join(root, "offsets"), OFFSETS)
         self.rejects = BatchTable(os.path.join(root, "rejects"), STARTUP_REJECTS)
@@ -79,8 +89,7 @@ class FirstLaunchStore:
 
     def first_launch_table(self, spark: SparkSession) -> DataFrame:
         """The table: per (log_date, mid), the row of its latest admission."""
-        rows = self.launches.read_rows(spark)
-        return keep_first(rows, ["log_date", "mid"], [F.col("batch_id").desc()]).select(*FIRST_LAUNCH_COLUMNS)
+        return latest_rows(self.launches.read_rows(spark))
 
     def admission_rows(self, spark: SparkSession) -> DataFrame:
         return self.admissions.read_rows(spark).select("log_date", "mid", "admitted_at")

@@ -165,13 +165,12 @@ def test_order_rejects(spark):
 def test_daily_totals_labels_and_empty_day(spark):
     launches = logs.parse_startup_logs(cases.three_batch_records(spark))
     orders = O.parse_orders(cases.order_records(spark))
-    first = A.stream_first_launches(launches)
-    rows = R.daily_totals(first, launches, orders, "2021-09-06").orderBy("seq").collect()
+    rows = R.daily_totals(launches, orders, "2021-09-06").orderBy("seq").collect()
     assert [(r.id, r.value) for r in rows] == [("dau", 3), ("new_mid", 2), ("order_amount", Decimal("100.80"))]
     assert rows[0].name == "当日日活数"
-    empty = R.daily_totals(first, launches, orders, "2030-01-01").orderBy("seq").collect()
+    empty = R.daily_totals(launches, orders, "2030-01-01").orderBy("seq").collect()
     assert [r.value for r in empty] == [0, 0, None]
-    assert R.daily_totals(first, launches, orders, "2021-09-06", report_ids=("gmv",)).count() == 0
+    assert R.daily_totals(launches, orders, "2021-09-06", report_ids=("gmv",)).count() == 0
 
 
 def test_lateness_bound_drops_orders_of_closed_hours(spark):
