@@ -50,9 +50,19 @@ class BatchTable:
     def stored_schema(self) -> T.StructType:
         return T.StructType(list(self.schema.fields) + [T.StructField("batch_id", T.LongType())])
 
+    def _clustered(self, df: DataFrame) -> DataFrame:
+        """Rows grouped by the partition columns before a partitioned write.
+
+        The rebalance hint lets adaptive execution cluster rows by partition value
+        into evenly sized tasks, splitting a large value over several tasks, so each
+        folder gets few files and no value lands on a single task.
+        """
+        rows = df.select(*self.columns)
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+
     def write_epoch(self, df: DataFrame, epoch_id: int) -> None:
         """Write (or rewrite) one micro-batch's rows, each carrying its ``batch_id``."""
-        writer = df.select(*self.columns).write.mode("overwrite")
+        writer = self._clustered(df).write.mode("overwrite")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(os.path.join(self.epochs_path, f"epoch={int(epoch_id)}"))
@@ -119,7 +129,7 @@ class BatchTable:
         if bound is not None and upto <= bound:
             return os.path.join(self.folded_path, f"upto={bound}")
         rows = self.read_rows(spark, before=upto)
-        writer = combine(rows).select(*self.columns).write.mode("overwrite")
+        writer = self._clustered(combine(rows)).write.mode("overwrite")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(target)
