@@ -16,19 +16,29 @@ MS_PER_HOUR = 3_600_000
 US_PER_MS = 1_000
 
 
+# Instants beyond about +-5.8 million years have no calendar date here (NULL instead).
+_MAX_DAYS = 2_000_000_000
+
+
 def _day_of(ms: Column) -> Column:
-    return ((ms - F.pmod(ms, F.lit(MS_PER_DAY))) / F.lit(MS_PER_DAY)).cast("int")
+    days = (ms - F.pmod(ms, F.lit(MS_PER_DAY))) / F.lit(MS_PER_DAY)
+    return F.when(F.abs(days) < F.lit(_MAX_DAYS), days.cast("int"))
+
+
+def _local_ms(ms: Column, offset_hours: int) -> Column:
+    # try_add: an instant at the very end of the long range gives NULL, not an overflow error.
+    return F.try_add(ms, F.lit(offset_hours * MS_PER_HOUR))
 
 
 def epoch_ms_local_date(ms: Column, offset_hours: int = LOCAL_UTC_OFFSET_HOURS) -> Column:
     """'yyyy-MM-dd' of an epoch-millisecond instant in UTC+offset."""
-    local = ms + F.lit(offset_hours * MS_PER_HOUR)
-    return F.date_from_unix_date(_day_of(local)).cast("string")
+    days = _day_of(_local_ms(ms, offset_hours))
+    return F.when(days.isNotNull(), F.date_from_unix_date(days).cast("string"))
 
 
 def epoch_ms_local_hour(ms: Column, offset_hours: int = LOCAL_UTC_OFFSET_HOURS) -> Column:
     """Two-digit hour '00'..'23' of an epoch-millisecond instant in UTC+offset."""
-    local = ms + F.lit(offset_hours * MS_PER_HOUR)
+    local = _local_ms(ms, offset_hours)
     hour = (F.pmod(local, F.lit(MS_PER_DAY)) / F.lit(MS_PER_HOUR)).cast("int")
     return F.lpad(hour.cast("string"), 2, "0")
 

@@ -42,8 +42,19 @@ def _row_count():
     return F.when(images.isNull(), F.lit(0)).otherwise(F.size(images))
 
 
+def _last_wins_map(columns):
+    """Map of column name to value; where a name repeats, its last value wins."""
+    names = F.array_distinct(F.transform(columns, lambda c: c["name"]))
+    return F.map_from_entries(
+        F.transform(
+            names,
+            lambda n: F.struct(n, F.element_at(F.filter(columns, lambda c: c["name"] == n), -1)["value"]),
+        )
+    )
+
+
 def _image_map(after):
-    return F.map_from_entries(F.transform(after, lambda c: F.struct(c["name"], c["value"])))
+    return _last_wins_map(after)
 
 
 def insert_messages(entries: DataFrame) -> DataFrame:
@@ -70,16 +81,7 @@ def after_images_to_json(entries: DataFrame) -> DataFrame:
 
 def last_row_only_messages(entries: DataFrame) -> DataFrame:
     """One message per insert entry: all rows' after-columns written in order, last value wins."""
-    flat = F.flatten(F.transform("row_images", lambda r: r["after"]))
-    names = F.array_distinct(F.transform(flat, lambda c: c["name"]))
-    merged = F.map_from_entries(
-        F.transform(
-            names,
-            lambda n: F.struct(
-                n, F.element_at(F.filter(flat, lambda c: c["name"] == n), -1)["value"]
-            ),
-        )
-    )
+    merged = _last_wins_map(F.flatten(F.transform("row_images", lambda r: r["after"])))
     return entries.select(
         *_KEYS,
         F.element_at(merged, F.lit("id")).alias("order_id"),

@@ -62,6 +62,14 @@ def test_parsing_edge_cases(spark):
                        8: "bad_number", 9: "bad_ts", 10: "no_common"}
 
 
+def test_extreme_event_times_do_not_fail(spark):
+    lines = [json.dumps({"common": {"mid": "m"}, "start": {}, "ts": ts})
+             for ts in (9223372036854775807, -9223372036854775808, 0, 1775000000)]
+    rows = {r.record_offset: (r.log_date, r.log_hour) for r in logs.parse_startup_logs(cases.records(spark, lines)).collect()}
+    assert rows[2] == ("1970-01-01", "08") and rows[3] == ("1970-01-21", "21")
+    assert rows[0][0] is None and rows[1][0] is None
+
+
 def test_line_classification(spark):
     lines = ['{"a":1}', " {\"a\":1} \r", "", "   ", "null", "[1,2]", '"s"', "12", "ping", '{"a":', "param=%7B", '{"a":1}x']
     recs = cases.records(spark, lines)
