@@ -94,6 +94,18 @@ class FirstLaunchStore:
     def admission_rows(self, spark: SparkSession) -> DataFrame:
         return self.admissions.read_rows(spark).select("log_date", "mid", "admitted_at")
 
+    def fold_admissions(self, spark: SparkSession, upto_batch: int, ttl_hours: float = SEEN_SET_TTL_HOURS) -> str:
+        """Fold admissions below ``upto_batch``, keeping only each date's latest session.
+
+        Older sessions can no longer make a device seen, so dropping them keeps the
+        state read by each micro-batch proportional to the live sets.
+        """
+
+        def live(rows: DataFrame) -> DataFrame:
+            return A.live_admissions(rows, ttl_hours)
+
+        return self.admissions.fold(spark, upto_batch, live)
+
     def fold_launches(self, spark: SparkSession, upto_batch: int) -> str:
         """Fold the per-batch upserts below ``upto_batch`` into one snapshot (latest per pair)."""
 
@@ -121,11 +133,13 @@ def process_first_launch_batch(
         )
         launches = candidates.where(F.col("reason").isNull()).select(*LAUNCH_COLUMNS)
         reduced = A.batched_first_launches(launches, seconds)
-        dates = reduced.select("log_date").distinct()
+        # The dates of one micro-batch are few (bounded by the calendar); as a literal
+        # list they prune the admissions table to those date folders.
+        dates = [r.log_date for r in reduced.select("log_date").distinct().collect()]
         state = store.admissions.read_rows(spark, below_epoch=epoch_id).select("log_date", "mid", "admitted_at")
         if earlier is not None:
             state = state.unionByName(earlier.select("log_date", "mid", "admitted_at"))
-        state = A.live_admissions(state.join(dates, "log_date", "left_semi"), ttl_hours, seconds)
+        state = A.live_admissions(state.where(F.col("log_date").isin(dates)), ttl_hours, seconds)
         replayed = A.replay_admissions(reduced, state, ttl_hours, seconds).persist()
         try:
             admitted = replayed.where("admitted")

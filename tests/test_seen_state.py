@@ -170,5 +170,9 @@ def test_stream_over_micro_batches_matches_simulation(spark, scratch):
         (r.log_date, r.mid, _us(r.admitted_at.replace(tzinfo=timezone.utc))) for r in store.admission_rows(spark).collect()
     )
     assert got_adm == expected_adm
+    # Folding the admissions keeps only live sessions; a later batch still decides the same way.
+    store.fold_admissions(spark, 10**12)
+    live = {(r.log_date, r.mid) for r in store.admission_rows(spark).collect()}
+    assert live <= {(d, m) for d, m, _ in expected_adm}
     got_kept = {(r.log_date, r.mid): r.record_offset for r in store.first_launch_table(spark).collect()}
     assert got_kept == {k: v[1] for k, v in expected_kept.items()}
