@@ -11,8 +11,9 @@ The seen test for a launch at batch time ``t`` needs two facts:
 * the device's previous appearance for that date (an earlier batch or an earlier
   admission), computed in parallel with a window per (date, device); and
 * the start of the date's session in force at ``t``, which depends on all devices
-  of the date and is found by one ordered pass over a per-date summary with one
-  row per batch interval -- bounded by the time span, not by the data volume.
+  of the date and is found by one ordered fold (a SQL ``aggregate``) over a per-date
+  summary with one row per batch interval -- bounded by the time span, not by the
+  data volume.
 
 A launch is admitted exactly when it has no previous appearance or that
 appearance is older than the session start. The same rules drive the streaming job
@@ -44,41 +45,41 @@ def batched_first_launches(launches: DataFrame, seconds: int = BATCH_SECONDS) ->
     return keep_first(with_batch, _PAIR + ["batch_id"], first_launch_order())
 
 
-def _session_scan(ttl_us: int):
-    """The ordered pass over one date's summary rows; returns session start per batch."""
-    import pandas as pd
-
-    def scan(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["time", "kind"], kind="stable")
-        start = None
-        last = None
-        out_time, out_start = [], []
-        for time, kind, has_new, min_prev, last_in in zip(
-            pdf["time"].tolist(), pdf["kind"].tolist(), pdf["has_new"].tolist(),
-            pdf["min_prev"].tolist(), pdf["last_in"].tolist(),
-        ):
-            if kind != 0:
-                # Earlier admissions inside one interval: [time, last_in].
-                if last is None or time - last > ttl_us:
-                    start = time
-                last = last_in if last is None else max(last, last_in)
-                continue
-            if last is None or time - last > ttl_us:
-                start = time
-                last = time
-            elif has_new or (min_prev is not None and not pd.isna(min_prev) and min_prev < start):
-                last = time
-            out_time.append(time)
-            out_start.append(start)
-        return pd.DataFrame(
-            {
-                "log_date": pdf["log_date"].iloc[0] if len(pdf) else None,
-                "time": pd.Series(out_time, dtype="int64"),
-                "session_start": pd.Series(out_start, dtype="int64"),
-            }
+def _session_starts(summary: DataFrame, ttl_us: int) -> DataFrame:
+    """Per date, the sorted start times of its sessions, from one ordered fold.
+
+    ``summary`` has one row per (log_date, interval): launch batches (kind 0, with
+    ``has_new`` and ``min_prev``) and intervals of saved admissions (kind -1, from
+    ``time`` to ``last_in``). The fold carries (start, last admission, starts) and
+    appends only when a session begins, so it is linear in the date's intervals,
+    whose number is bounded by the time span, not by the data volume.
+    """
+    entries = F.array_sort(
+        F.collect_list(F.struct("time", "kind", "has_new", "min_prev", "last_in"))
+    )
+    ttl = F.lit(ttl_us)
+    init = F.struct(
+        F.lit(None).cast("bigint").alias("start"),
+        F.lit(None).cast("bigint").alias("last"),
+        F.array().cast("array<bigint>").alias("starts"),
+    )
+
+    def step(acc, x):
+        expired = acc["last"].isNull() | (x["time"] - acc["last"] > ttl)
+        given = x["kind"] != 0
+        admits = expired | x["has_new"] | (x["min_prev"] < acc["start"])
+        start = F.when(expired, x["time"]).otherwise(acc["start"])
+        last = (
+            F.when(given & acc["last"].isNull(), x["last_in"])
+            .when(given, F.greatest(acc["last"], x["last_in"]))
+            .when(admits, x["time"])
+            .otherwise(acc["last"])
         )
+        starts = F.when(expired, F.concat(acc["starts"], F.array(x["time"]))).otherwise(acc["starts"])
+        return F.struct(start.alias("start"), last.alias("last"), starts.alias("starts"))
 
-    return scan
+    folded = summary.groupBy("log_date").agg(entries.alias("entries"))
+    return folded.select("log_date", F.aggregate("entries", init, step)["starts"].alias("starts"))
 
 
 def replay_admissions(
@@ -128,13 +129,13 @@ def replay_admissions(
         )
         summary = per_batch.unionByName(given_intervals)
 
-    sessions = summary.groupBy("log_date").applyInPandas(
-        _session_scan(ttl_us), schema="log_date string, time bigint, session_start bigint"
+    starts = _session_starts(summary, ttl_us)
+    joined = marked.join(starts, "log_date").withColumn(
+        "session_start", F.array_max(F.filter("starts", lambda t: t <= F.col("time")))
     )
-    joined = marked.join(sessions, ["log_date", "time"])
     admitted = F.col("prev").isNull() | (F.col("prev") < F.col("session_start"))
     return joined.select(
-        *[c for c in reduced.columns],
+        *reduced.columns,
         batch_id_start(F.col("batch_id"), seconds).alias("batch_start"),
         admitted.alias("admitted"),
     )
