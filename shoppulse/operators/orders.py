@@ -161,17 +161,23 @@ def event_time_us(orders: DataFrame) -> Column:
     return wall_time_epoch_us(F.col("create_time"), 0)
 
 
-def watermarked_orders(orders: DataFrame, lateness_us: int, seconds: int = BATCH_SECONDS) -> DataFrame:
+def watermarked_orders(
+    orders: DataFrame, lateness_us: int, seconds: int = BATCH_SECONDS, prior_max_us: int | None = None
+) -> DataFrame:
     """Orders with their publication batch and the watermark in force before that batch.
 
     The watermark before batch b is the largest event time of the orders in earlier
-    batches minus the lateness bound (NULL before the first batch). The running
-    maximum is taken over a per-batch summary, one row per batch interval.
+    batches (and ``prior_max_us``, the largest seen by earlier runs) minus the
+    lateness bound; NULL before anything was seen. The running maximum is taken over
+    a per-batch summary, one row per batch interval.
     """
     o = orders.withColumn("_b", batch_id(F.col("published_at"), seconds)).withColumn("_event_us", event_time_us(orders))
     per_batch = o.groupBy("_b").agg(F.max("_event_us").alias("_mx"))
     earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_batch.select("_b", (F.max("_mx").over(earlier) - F.lit(lateness_us)).alias("_watermark"))
+    running = F.max("_mx").over(earlier)
+    if prior_max_us is not None:
+        running = F.greatest(running, F.lit(prior_max_us))
+    marks = per_batch.select("_b", "_mx", (running - F.lit(lateness_us)).alias("_watermark"))
     return o.join(marks, "_b")
 
 

@@ -477,8 +477,10 @@ def compact_gmv_batches(spark: SparkSession, tables_dir: str, cutoff: str = COMP
 def stream_hourly_gmv_with_lateness(
     spark: SparkSession, tables_dir: str, lateness_hours: float = 2.0
 ) -> DataFrame:
-    """Hourly order value in 10-second publication batches with a watermark on creation time."""
-    return O.hourly_gmv_with_lateness(_orders(spark, tables_dir), int(lateness_hours * 3_600_000_000))
+    """Hourly order value from the stream with a watermark on creation time (10-second batches)."""
+    source = read_table_stream(spark, tables_dir, "order_topic_records")
+    store = SGMV.run_lateness_stream(source, _work(spark, "hourly_gmv_lateness"), lateness_hours=lateness_hours)
+    return store.totals(spark)
 
 
 def write_topic(spark: SparkSession, tables_dir: str) -> DataFrame:

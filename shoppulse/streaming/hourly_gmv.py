@@ -12,7 +12,8 @@ each to the micro-batch's own folder. Totals are the sum over all folders, so a
 replayed micro-batch, which rewrites its folder, is never counted twice.
 
 ``run_lateness_stream`` is the opt-in bounded variant: a watermark on creation time
-closes an hour once the watermark passes its end, and later orders are dropped.
+closes an hour once the watermark passes its end, and later orders are dropped and
+counted per batch.
 """
 
 from __future__ import annotations
@@ -23,9 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoppulse.functions.time import batch_id
-from shoppulse.operators.launches import keep_first
-from shoppulse.operators.orders import SUM_TYPE, event_time_us, order_candidates
+from shoppulse.functions.time import batch_id, batch_id_start
+from shoppulse.operators.orders import SUM_TYPE, order_candidates, watermarked_orders
 from shoppulse.sinks.batch_tables import BatchTable
 from shoppulse.streaming.runner import run_until_done, start_foreach_batch
 
@@ -131,51 +131,74 @@ def run_hourly_gmv_stream(
     return store
 
 
-RUNNING_TOTALS = T.StructType(
-    [
-        T.StructField("create_date", T.StringType()),
-        T.StructField("create_hour", T.StringType()),
-        T.StructField("gmv", T.DecimalType(28, 2)),
-    ]
+DROPPED = T.StructType(
+    [T.StructField("batch_start", T.TimestampType()), T.StructField("dropped_orders", T.LongType())]
 )
+MAX_EVENT = T.StructType([T.StructField("max_event_us", T.LongType())])
+
+
+class LatenessStore:
+    """Tables of the lateness-bounded stream: counted sums, drops and the event-time high mark."""
+
+    def __init__(self, root: str):
+        self.sums = BatchTable(os.path.join(root, "hourly_sums"), HOURLY_SUMS)
+        self.dropped = BatchTable(os.path.join(root, "dropped"), DROPPED)
+        self.marks = BatchTable(os.path.join(root, "event_marks"), MAX_EVENT)
+
+    def totals(self, spark: SparkSession) -> DataFrame:
+        return fold_sums(self.sums.read_rows(spark)).select("create_date", "create_hour", "gmv")
+
+    def prior_max(self, spark: SparkSession, epoch_id: int) -> int | None:
+        """Largest event time seen by earlier epochs (one number)."""
+        row = self.marks.read_rows(spark, below_epoch=epoch_id).agg(F.max("max_event_us").alias("m")).collect()
+        return row[0]["m"] if row else None
+
+
+def process_lateness_batch(
+    batch: DataFrame, epoch_id: int, store: LatenessStore, lateness_us: int, seconds: int
+) -> None:
+    """Apply the watermark rule per arrival interval, seeded by earlier epochs' high mark."""
+    spark = batch.sparkSession
+    orders = order_candidates(batch).where(F.col("reason").isNull()).drop("reason", "payload").distinct()
+    marked = watermarked_orders(orders, lateness_us, seconds, store.prior_max(spark, epoch_id)).persist()
+    try:
+        hour_start = F.col("_event_us") - F.pmod(F.col("_event_us"), F.lit(3_600_000_000))
+        on_time = F.col("_watermark").isNull() | (hour_start + F.lit(3_600_000_000) > F.col("_watermark"))
+        sums = marked.where(on_time).groupBy("create_date", "create_hour", F.col("_b").alias("batch_id")).agg(
+            F.sum("total_amount").cast(SUM_TYPE).alias("gmv")
+        )
+        store.sums.write_epoch(sums, epoch_id)
+        dropped = marked.where(~on_time).groupBy("_b").agg(F.count(F.lit(1)).alias("dropped_orders")).select(
+            batch_id_start(F.col("_b"), seconds).alias("batch_start"), "dropped_orders", F.col("_b").alias("batch_id")
+        )
+        store.dropped.write_epoch(dropped, epoch_id)
+        high = marked.agg(F.max("_event_us").alias("max_event_us")).where(F.col("max_event_us").isNotNull())
+        store.marks.write_epoch(high.withColumn("batch_id", F.lit(epoch_id).cast("bigint")), epoch_id)
+    finally:
+        marked.unpersist()
 
 
 def run_lateness_stream(
-    source: DataFrame, root: str, lateness: str = "2 hours", processing_time: str | None = None
-) -> BatchTable:
-    """Hourly totals with a watermark on creation time; changed totals written each batch."""
-    table = BatchTable(os.path.join(root, "store", "running_totals"), RUNNING_TOTALS)
-    cand = order_candidates(source).where(F.col("reason").isNull())
-    orders = cand.withColumn("event_time", F.timestamp_micros(event_time_us(cand)))
-    windowed = (
-        orders.withWatermark("event_time", lateness)
-        .dropDuplicatesWithinWatermark(["topic_partition", "record_offset"])
-        .groupBy(F.window("event_time", "1 hour"))
-        .agg(F.sum("total_amount").cast(SUM_TYPE).alias("gmv"))
-    )
-    start_us = F.unix_micros(F.col("window.start"))
-    totals = windowed.select(
-        F.date_from_unix_date((start_us / F.lit(86_400_000_000)).cast("int")).cast("string").alias("create_date"),
-        F.lpad((F.pmod(start_us, F.lit(86_400_000_000)) / F.lit(3_600_000_000)).cast("int").cast("string"), 2, "0").alias(
-            "create_hour"
-        ),
-        "gmv",
+    source: DataFrame, root: str, lateness_hours: float = 2.0, delay: str = "1 hour", seconds: int = 10,
+    processing_time: str | None = None,
+) -> LatenessStore:
+    """Hourly order value with an opt-in lateness bound on creation time.
+
+    An order counts only if its creation hour ends after the watermark: the largest
+    creation time among orders of earlier arrival intervals minus the bound. Copies
+    of a record are dropped within a watermark on publication time, which copies
+    share, so the lateness rule itself sees every distinct order.
+    """
+    store = LatenessStore(os.path.join(root, "store"))
+    records = source.withWatermark("published_at", delay).dropDuplicatesWithinWatermark(
+        ["topic_partition", "record_offset"]
     )
+    lateness_us = int(lateness_hours * 3_600_000_000)
 
     def handler(batch_df: DataFrame, epoch_id: int) -> None:
-        table.write_epoch(batch_df.withColumn("batch_id", F.lit(epoch_id).cast("bigint")), epoch_id)
+        process_lateness_batch(batch_df, epoch_id, store, lateness_us, seconds)
 
-    query = start_foreach_batch(
-        totals, handler, os.path.join(root, "checkpoint"), output_mode="update", processing_time=processing_time
-    )
+    query = start_foreach_batch(records, handler, os.path.join(root, "checkpoint"), processing_time=processing_time)
     if processing_time is None:
         run_until_done(query)
-    return table
-
-
-def running_totals(spark: SparkSession, table: BatchTable) -> DataFrame:
-    """Latest running total per hour (running totals replace, not add)."""
-    rows = table.read_rows(spark)
-    return keep_first(rows, ["create_date", "create_hour"], [F.col("batch_id").desc()]).select(
-        "create_date", "create_hour", "gmv"
-    )
+    return store

@@ -115,3 +115,48 @@ def test_route_stream_writes_each_record_once_per_topic(spark, scratch):
     assert archived == sorted([lines[0], lines[1], lines[3]])
     rejects = [r.reason for r in store.rejects.read_rows(spark).collect()]
     assert rejects == ["bad_json"]
+
+
+def test_lateness_stream_matches_replay(spark, scratch):
+    from shoppulse.operators import orders as O
+
+    batches = [
+        (0, 0, 0, "1", "2021-09-06 10:30:00", "1.00"),
+        (1, 0, 1, "2", "2021-09-06 07:10:00", "2.00"),
+        (1, 0, 1, "2", "2021-09-06 07:10:00", "2.00"),
+        (2, 0, 2, "3", "2021-09-06 06:59:59", "4.00"),
+        (2, 0, 3, "4", "2021-09-06 11:00:00", "8.00"),
+    ]
+    src = os.path.join(scratch, "src")
+    root = os.path.join(scratch, "job")
+    recs = cases.order_records(spark, batches)
+    for b in range(3):
+        lo, hi = cases.BASE.replace(second=10 * b), cases.BASE.replace(second=10 * b + 9)
+        _append(recs.where((F.col("published_at") >= lo) & (F.col("published_at") <= hi)), src)
+        store = SGMV.run_lateness_stream(
+            spark.readStream.schema(ORDER_TOPIC_RECORDS).parquet(src), root, lateness_hours=3
+        )
+    got = {(r.create_date, r.create_hour): r.gmv for r in store.totals(spark).collect()}
+    dropped = [r.dropped_orders for r in store.dropped.read_rows(spark).collect()]
+    assert dropped == [1]
+    expected = {
+        (r.create_date, r.create_hour): r.gmv
+        for r in O.hourly_gmv_with_lateness(O.parse_orders(recs), 3 * 3_600_000_000).collect()
+    }
+    assert got == expected == {("2021-09-06", "10"): Decimal("1.00"), ("2021-09-06", "07"): Decimal("2.00"),
+                               ("2021-09-06", "11"): Decimal("8.00")}
+
+
+def test_order_insert_stream_resumes_without_duplicates(spark, scratch):
+    from shoppulse.schemas import DB_CHANGE_ENTRIES
+    from shoppulse.streaming import order_inserts as SOI
+
+    entries = cases.change_entries(spark)
+    src = os.path.join(scratch, "src")
+    root = os.path.join(scratch, "job")
+    _append(entries.where("binlog_offset <= 3"), src)
+    SOI.run_order_insert_stream(spark.readStream.schema(DB_CHANGE_ENTRIES).parquet(src), root)
+    _append(entries.where("binlog_offset >= 3"), src)  # entry 3 delivered again
+    table = SOI.run_order_insert_stream(spark.readStream.schema(DB_CHANGE_ENTRIES).parquet(src), root)
+    got = sorted((r.binlog_offset, r.row_index, r.order_id) for r in SOI.read_messages(spark, table).collect())
+    assert got == [(2, 0, "1"), (3, 0, "2"), (3, 1, "3"), (3, 2, "4")]
