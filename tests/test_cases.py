@@ -6,7 +6,6 @@ All lines, payloads and change entries here are made up for the tests.
 import json
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from shoppulse.operators import admissions as A
 from shoppulse.operators import changes as CH
