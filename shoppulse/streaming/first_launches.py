@@ -135,7 +135,7 @@ def process_first_launch_batch(
         reduced = A.batched_first_launches(launches, seconds)
         # The dates of one micro-batch are few (bounded by the calendar); as a literal
         # list they prune the admissions table to those date folders.
-        dates = [r.log_date for r in reduced.select("log_date").distinct().collect()]
+        dates = [r.log_date for r in launches.select("log_date").distinct().collect()]
         state = store.admissions.read_rows(spark, below_epoch=epoch_id).select("log_date", "mid", "admitted_at")
         if earlier is not None:
             state = state.unionByName(earlier.select("log_date", "mid", "admitted_at"))
