@@ -32,7 +32,6 @@ from shoppulse.streaming import route_logs as SRL
 REPORT_DATE = "2026-04-03"
 ORDER_REPORT_DATE = "2026-04-05"
 COMPACTION_CUTOFF = "2026-04-15 00:00:00+08:00"
-LATENESS_BOUND = "2 hours"
 GMV_GROUP = "gmv_hourly"
 
 

@@ -160,3 +160,17 @@ def test_order_insert_stream_resumes_without_duplicates(spark, scratch):
     table = SOI.run_order_insert_stream(spark.readStream.schema(DB_CHANGE_ENTRIES).parquet(src), root)
     got = sorted((r.binlog_offset, r.row_index, r.order_id) for r in SOI.read_messages(spark, table).collect())
     assert got == [(2, 0, "1"), (3, 0, "2"), (3, 1, "3"), (3, 2, "4")]
+
+
+def test_live_dau_keeps_distinct_devices_across_restarts(spark, scratch):
+    from shoppulse.streaming import dau_counts as SDAU
+
+    src = os.path.join(scratch, "src")
+    root = os.path.join(scratch, "job")
+    records = cases.three_batch_records(spark)
+    _append(records.where("record_offset < 4"), src)
+    SDAU.run_dau_stream(spark.readStream.schema(APP_LOG_RECORDS).parquet(src), root)
+    _append(records.where("record_offset >= 4"), src)
+    table = SDAU.run_dau_stream(spark.readStream.schema(APP_LOG_RECORDS).parquet(src), root)
+    counts = {r.log_date: r.dau for r in SDAU.current_counts(spark, table).collect()}
+    assert counts == {"2021-09-05": 1, "2021-09-06": 3, "2021-09-07": 1}
