@@ -129,10 +129,14 @@ def replay_admissions(
         )
         summary = per_batch.unionByName(given_intervals)
 
+    # Resolve the session in force for each (date, interval) on the small summary,
+    # then join launches on (date, interval): a key spread as widely as arrivals,
+    # where a join on the date alone would gather a whole date in one task.
     starts = _session_starts(summary, ttl_us)
-    joined = marked.join(starts, "log_date").withColumn(
-        "session_start", F.array_max(F.filter("starts", lambda t: t <= F.col("time")))
+    per_interval = per_batch.select("log_date", "time").join(starts, "log_date").select(
+        "log_date", "time", F.array_max(F.filter("starts", lambda t: t <= F.col("time"))).alias("session_start")
     )
+    joined = marked.join(per_interval, ["log_date", "time"])
     admitted = F.col("prev").isNull() | (F.col("prev") < F.col("session_start"))
     return joined.select(
         *reduced.columns,
