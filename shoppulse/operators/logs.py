@@ -171,3 +171,22 @@ def topic_volume_by_hour(records: DataFrame, offset_hours: int = LOCAL_UTC_OFFSE
         )
         .agg(F.count(F.lit(1)).alias("records"))
     )
+
+
+def reject_counts(records: DataFrame, offset_hours: int = LOCAL_UTC_OFFSET_HOURS) -> DataFrame:
+    """Rejected app-log records per (source, local arrival date, reason).
+
+    Two sources: 'app_log' (lines that are not JSON objects) and 'startup_log'
+    (startup records that are not valid launches).
+    """
+    lines = app_log_rejects(records).select(
+        F.lit("app_log").alias("source"), "received_at", "reason"
+    )
+    cand = startup_candidates(records, offset_hours).where(F.col("reason").isNotNull())
+    startup = distinct_records(cand.select(*_KEYS, "received_at", "reason"), _KEYS).select(
+        F.lit("startup_log").alias("source"), "received_at", "reason"
+    )
+    both = lines.unionByName(startup)
+    return both.groupBy(
+        "source", timestamp_local_date(F.col("received_at"), offset_hours).alias("arrival_date"), "reason"
+    ).agg(F.count(F.lit(1)).alias("records"))

@@ -198,3 +198,14 @@ def late_orders_per_batch(orders: DataFrame, lateness_us: int, seconds: int = BA
     return marked.where(~_on_time()).groupBy(batch_id_start(F.col("_b"), seconds).alias("batch_start")).agg(
         F.count(F.lit(1)).alias("dropped_orders")
     )
+
+
+def order_reject_counts(records: DataFrame, offset_hours: int = LOCAL_UTC_OFFSET_HOURS) -> DataFrame:
+    """Rejected order records per local publication date and reason, as source 'order'."""
+    cand = order_candidates(records).where(F.col("reason").isNotNull())
+    bad = distinct_records(cand.select(*_KEYS, "published_at", "reason"), _KEYS)
+    return bad.groupBy(
+        F.lit("order").alias("source"),
+        timestamp_local_date(F.col("published_at"), offset_hours).alias("arrival_date"),
+        "reason",
+    ).agg(F.count(F.lit(1)).alias("records"))

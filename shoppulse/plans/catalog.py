@@ -500,3 +500,10 @@ def archive_raw_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_orders_per_batch(spark: SparkSession, tables_dir: str, lateness_hours: float = 2.0) -> DataFrame:
     """Orders dropped per 10-second publication batch by the lateness bound of the order-value stream."""
     return O.late_orders_per_batch(_orders(spark, tables_dir), int(lateness_hours * 3_600_000_000))
+
+
+def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected records per source (app log, startup log, order), local arrival date and reason."""
+    app = logs.reject_counts(_app_log(spark, tables_dir))
+    orders = O.order_reject_counts(_order_records(spark, tables_dir))
+    return app.unionByName(orders)
