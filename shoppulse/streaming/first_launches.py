@@ -133,13 +133,7 @@ def process_first_launch_batch(
         )
         launches = candidates.where(F.col("reason").isNull()).select(*LAUNCH_COLUMNS)
         reduced = A.batched_first_launches(launches, seconds)
-        # The dates of one micro-batch are few (bounded by the calendar); as a literal
-        # list they prune the admissions table to those date folders.
-        dates = [r.log_date for r in launches.select("log_date").distinct().collect()]
-        state = store.admissions.read_rows(spark, below_epoch=epoch_id).select("log_date", "mid", "admitted_at")
-        if earlier is not None:
-            state = state.unionByName(earlier.select("log_date", "mid", "admitted_at"))
-        state = A.live_admissions(state.where(F.col("log_date").isin(dates)), ttl_hours, seconds)
+        state = _prior_state(spark, store, epoch_id, launches, earlier, ttl_hours, seconds)
         replayed = A.replay_admissions(reduced, state, ttl_hours, seconds).persist()
         try:
             admitted = replayed.where("admitted")
@@ -161,6 +155,27 @@ def process_first_launch_batch(
         candidates.unpersist()
 
 
+def _prior_state(
+    spark: SparkSession, store: FirstLaunchStore, epoch_id: int, launches: DataFrame,
+    earlier: DataFrame | None, ttl_hours: float, seconds: int,
+) -> DataFrame | None:
+    """Admissions made before this micro-batch for its dates, latest session only.
+
+    None when there is no earlier state at all (the first micro-batch of a run).
+    """
+    has_prior = any(e < epoch_id for e in store.admissions.epochs(spark))
+    has_prior = has_prior or store.admissions.folded_bound(spark) is not None
+    if not has_prior and earlier is None:
+        return None
+    # The dates of one micro-batch are few (bounded by the calendar); as a literal
+    # list they prune the admissions table to those date folders.
+    dates = [r.log_date for r in launches.select("log_date").distinct().collect()]
+    state = store.admissions.read_rows(spark, below_epoch=epoch_id).select("log_date", "mid", "admitted_at")
+    if earlier is not None:
+        state = state.unionByName(earlier.select("log_date", "mid", "admitted_at"))
+    return A.live_admissions(state.where(F.col("log_date").isin(dates)), ttl_hours, seconds)
+
+
 def _stage_counts(launches: DataFrame, replayed: DataFrame, seconds: int) -> DataFrame:
     parsed = launches.groupBy(batch_id(F.col("received_at"), seconds).alias("batch_id")).agg(
         F.count(F.lit(1)).alias("parsed")
