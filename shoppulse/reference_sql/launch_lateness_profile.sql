@@ -1,5 +1,5 @@
 WITH {{launches}},
-l AS (SELECT strftime(received_at + INTERVAL 8 HOUR, '%Y-%m-%d') AS arrival_date,
+l AS (SELECT strftime((received_at AT TIME ZONE 'UTC') + INTERVAL 8 HOUR, '%Y-%m-%d') AS arrival_date,
              epoch_us(received_at) - ts * 1000 AS delay_us FROM launches)
 SELECT arrival_date,
     CASE WHEN delay_us < 0 THEN 'ahead' WHEN delay_us < 60000000 THEN 'under_1m'

@@ -1,5 +1,5 @@
 WITH {{orders}},
-l AS (SELECT strftime(published_at + INTERVAL 8 HOUR, '%Y-%m-%d') AS pub_date,
+l AS (SELECT strftime((published_at AT TIME ZONE 'UTC') + INTERVAL 8 HOUR, '%Y-%m-%d') AS pub_date,
              epoch_us(published_at) - (epoch_us(strptime(create_time, '%Y-%m-%d %H:%M:%S')) - 28800000000) AS delay_us
       FROM orders)
 SELECT pub_date,
