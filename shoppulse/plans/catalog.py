@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoppulse.config import APP_LOG_TOPIC, BATCH_SECONDS, ORDER_TOPIC
+from shoppulse.functions.time import batch_id_start
 from shoppulse.operators import admissions as A
 from shoppulse.operators import changes as CH
 from shoppulse.operators import launches as L
@@ -207,7 +208,7 @@ def upsert_first_launches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     rows = A.batched_first_launches(_launches(spark, tables_dir))
     table = SFL.first_launch_batch_table(_work(spark, "upserts"))
-    table.write_epoch(rows.withColumn("admitted_at", A.batch_start_of(F.col("batch_id"))), 0)
+    table.write_epoch(rows.withColumn("admitted_at", batch_id_start(F.col("batch_id"))), 0)
     return SFL.latest_rows(table.read_rows(spark))
 
 
