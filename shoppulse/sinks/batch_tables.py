@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoppulse.sinks.files import child_names, exists
+from shoppulse.sinks.files import child_names, exists, glob_parents
 
 Combine = Callable[[DataFrame], DataFrame]
 
@@ -68,7 +68,8 @@ class BatchTable:
         writer.parquet(os.path.join(self.epochs_path, f"epoch={int(epoch_id)}"))
 
     def epochs(self, spark: SparkSession) -> list[int]:
-        names = child_names(spark, self.epochs_path)
+        """Epochs whose write completed (their folder holds the _SUCCESS marker)."""
+        names = glob_parents(spark, os.path.join(self.epochs_path, "epoch=*", "_SUCCESS"))
         return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("epoch="))
 
     def folded_bound(self, spark: SparkSession) -> int | None:
@@ -91,14 +92,18 @@ class BatchTable:
         self, spark: SparkSession, before: int | None = None, since: int | None = None,
         below_epoch: int | None = None,
     ) -> DataFrame:
-        """Rows of the written epochs, optionally bounded by batch id or epoch.
+        """Rows of the completed epochs, optionally bounded by batch id or epoch.
 
-        All epochs are read as one dataset; the epoch bound prunes folders.
+        All epochs are read as one dataset; the list of completed epochs (and the
+        epoch bound) prunes folders, so a write cut off by a crash is never read.
         """
-        if not self.epochs(spark):
+        complete = self.epochs(spark)
+        if below_epoch is not None:
+            complete = [e for e in complete if e < below_epoch]
+        if not complete:
             return spark.createDataFrame([], self.stored_schema())
         schema = T.StructType(list(self.stored_schema().fields) + [T.StructField("epoch", T.LongType())])
-        df = spark.read.schema(schema).parquet(self.epochs_path)
+        df = spark.read.schema(schema).parquet(self.epochs_path).where(F.col("epoch").isin(complete))
         if below_epoch is not None:
             df = df.where(F.col("epoch") < F.lit(below_epoch))
         if before is not None:

@@ -27,3 +27,12 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
 def is_file(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_and_path(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
+
+
+def glob_parents(spark: SparkSession, pattern: str) -> list[str]:
+    """Names of the folders holding the files that match ``pattern`` (one listing call)."""
+    fs, p = _fs_and_path(spark, pattern)
+    statuses = fs.globStatus(p)
+    if statuses is None:
+        return []
+    return [status.getPath().getParent().getName() for status in statuses]
