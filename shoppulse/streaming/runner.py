@@ -13,10 +13,17 @@ def start_foreach_batch(
     """Start ``stream`` with ``handler(batch_df, epoch_id)``.
 
     Without ``processing_time`` the query processes what is available and stops
-    (``availableNow``); with it, it runs continuously on that trigger.
+    (``availableNow``); with it, it runs continuously on that trigger. Empty
+    micro-batches (such as those that only advance a watermark) are skipped: they
+    have no results, state or offsets to save, and readers ignore missing epochs.
     """
+
+    def non_empty(batch_df, epoch_id):
+        if not batch_df.isEmpty():
+            handler(batch_df, epoch_id)
+
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    writer = writer.foreachBatch(handler)
+    writer = writer.foreachBatch(non_empty)
     if query_name:
         writer = writer.queryName(query_name)
     if processing_time:
