@@ -1,6 +1,7 @@
 """Physical plans: no row-at-a-time Python, pruned scans, map-side reduction, pruned partitions."""
 
 import os
+import re
 
 from shoppulse.plans import catalog
 from shoppulse.streaming import first_launches as SFL
@@ -40,4 +41,5 @@ def test_stored_first_launch_table_prunes_dates(spark, data_root, scratch):
     from pyspark.sql import functions as F
 
     rows = store.launches.read_rows(spark).where(F.col("log_date") == "2026-04-03")
-    assert "PartitionFilters: [isnotnull(log_date" in plan_of(rows)
+    filters = re.search(r"PartitionFilters: \[([^\]]*)\]", plan_of(rows)).group(1)
+    assert re.search(r"log_date#\d+ = 2026-04-03", filters)
