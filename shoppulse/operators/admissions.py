@@ -35,6 +35,13 @@ _US = 1_000_000
 _PAIR = ["log_date", "mid"]
 
 
+def _ttl_us(ttl_hours: float | None) -> int:
+    """Time-to-live in microseconds; ``None`` means a date's set never expires."""
+    if ttl_hours is None:
+        return 2**62
+    return int(ttl_hours * 3600 * _US)
+
+
 def batched_first_launches(launches: DataFrame, seconds: int = BATCH_SECONDS) -> DataFrame:
     """One row per (log_date, mid, batch_id): the pair's first launch within the batch."""
     with_batch = launches.withColumn("batch_id", batch_id(F.col("received_at"), seconds))
@@ -96,7 +103,7 @@ def replay_admissions(
     already admitted in that batch's session, so its admission time places it in
     the same session.
     """
-    ttl_us = int(ttl_hours * 3600 * _US)
+    ttl_us = _ttl_us(ttl_hours)
     width = seconds * _US
     launches = reduced.withColumn("time", F.col("batch_id") * F.lit(width)).withColumn("kind", F.lit(0))
     events = launches
@@ -152,7 +159,7 @@ def live_admissions(
     per arrival interval (its first and last admission), so no date's admissions are
     gathered in one task; the result joins back on the date.
     """
-    ttl_us = int(ttl_hours * 3600 * _US)
+    ttl_us = _ttl_us(ttl_hours)
     width = seconds * _US
     us = F.unix_micros("admitted_at")
     summary = admissions.groupBy("log_date", ((us - F.pmod(us, F.lit(width))) / F.lit(width)).cast("bigint").alias("k")).agg(

@@ -131,15 +131,28 @@ def launches_with_copies(records: DataFrame, offset_hours: int = LOCAL_UTC_OFFSE
     return cand.where(F.col("reason").isNull()).select(*LAUNCH_COLUMNS)
 
 
-def parse_startup_logs(records: DataFrame, offset_hours: int = LOCAL_UTC_OFFSET_HOURS) -> DataFrame:
+def parse_startup_logs(
+    records: DataFrame, offset_hours: int = LOCAL_UTC_OFFSET_HOURS, strict: bool = False
+) -> DataFrame:
     """Valid launches, one per record, with local date and hour of ``ts``.
 
     Parsing runs before de-duplication so the shuffle carries the small parsed rows,
-    not the raw lines.
+    not the raw lines. With ``strict`` an invalid startup record raises instead of
+    being set aside (this runs one check over the input first).
     """
+    if strict:
+        raise_on_rejects(startup_log_rejects(records, offset_hours), "startup record")
     return distinct_records(launches_with_copies(records, offset_hours), _KEYS)
 
 
+def raise_on_rejects(rejects: DataFrame, what: str) -> None:
+    """Raise ValueError naming one rejected record and its reason, if there is any."""
+    first = rejects.select("topic_partition", "record_offset", "reason").limit(1).collect()
+    if first:
+        r = first[0]
+        raise ValueError(f"invalid {what} at partition {r.topic_partition} offset {r.record_offset}: {r.reason}")
+
+
 def startup_log_rejects(records: DataFrame, offset_hours: int = LOCAL_UTC_OFFSET_HOURS) -> DataFrame:
     """Startup records that are not valid launches, with the first failing check."""
     cand = startup_candidates(records, offset_hours)

@@ -69,8 +69,15 @@ def orders_with_copies(records: DataFrame) -> DataFrame:
     return cand.where(F.col("reason").isNull()).select(*ORDER_COLUMNS)
 
 
-def parse_orders(records: DataFrame) -> DataFrame:
-    """Valid orders, one per record (copies removed after parsing, on the small rows)."""
+def parse_orders(records: DataFrame, strict: bool = False) -> DataFrame:
+    """Valid orders, one per record (copies removed after parsing, on the small rows).
+
+    With ``strict`` an invalid order message raises instead of being set aside.
+    """
+    if strict:
+        from shoppulse.operators.logs import raise_on_rejects
+
+        raise_on_rejects(order_rejects(records), "order message")
     return distinct_records(orders_with_copies(records), _KEYS)
 
 

@@ -69,6 +69,23 @@ def test_extreme_event_times_do_not_fail(spark):
     assert rows[0][0] is None and rows[1][0] is None
 
 
+def test_strict_parsing_raises_on_the_first_reject(spark):
+    import pytest
+
+    recs = cases.records(spark, [cases.startup_line("m", 1), json.dumps({"start": {}, "ts": 1})])
+    with pytest.raises(ValueError, match="no_common"):
+        logs.parse_startup_logs(recs, strict=True)
+    assert logs.parse_startup_logs(recs.where("record_offset = 0"), strict=True).count() == 1
+
+
+def test_seen_set_without_expiry(spark):
+    launches = logs.parse_startup_logs(cases.three_batch_records(spark))
+    assert seqs(A.stream_first_launches(launches, ttl_hours=None)) == [0, 1, 3, 5, 7]
+    # With a 5-second time-to-live every batch finds its date's set expired, so the
+    # later launches of b (4) and a (8) replace the rows kept for them before.
+    assert seqs(A.stream_first_launches(launches, ttl_hours=5 / 3600)) == [0, 4, 5, 7, 8]
+
+
 def test_line_classification(spark):
     lines = ['{"a":1}', " {\"a\":1} \r", "", "   ", "null", "[1,2]", '"s"', "12", "ping", '{"a":', "param=%7B", '{"a":1}x']
     recs = cases.records(spark, lines)
