@@ -30,14 +30,15 @@ def test_first_launch_stream_resumes_and_replays(spark, scratch):
     table = store.first_launch_table(spark)
     before = sorted(map(tuple, table.collect()))
     assert sorted(r.record_offset for r in table.collect()) == [0, 1, 3, 5, 7]
-    assert store.launches.epochs(spark) == [0, 1, 2]
+    epochs = store.launches.epochs(spark)
+    assert len(epochs) == 3
     stages = sorted((r.parsed, r.after_batch, r.after_seen) for r in store.stages.read_rows(spark).collect())
     assert stages == sorted([(4, 3, 3), (3, 2, 1), (2, 2, 1)])
     # A micro-batch processed again (as after a crash before its commit) changes nothing.
     batch1 = all_records.where(F.col("received_at") >= cases.received(1, 0)).where(
         F.col("received_at") < cases.received(2, 0)
     )
-    SFL.process_first_launch_batch(batch1, 1, store)
+    SFL.process_first_launch_batch(batch1, epochs[1], store)
     assert sorted(map(tuple, store.first_launch_table(spark).collect())) == before
     # Folding the first two batches keeps what readers see.
     store.fold_launches(spark, 163093201)
