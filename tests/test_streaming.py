@@ -175,3 +175,17 @@ def test_live_dau_keeps_distinct_devices_across_restarts(spark, scratch):
     table = SDAU.run_dau_stream(spark.readStream.schema(APP_LOG_RECORDS).parquet(src), root)
     counts = {r.log_date: r.dau for r in SDAU.current_counts(spark, table).collect()}
     assert counts == {"2021-09-05": 1, "2021-09-06": 3, "2021-09-07": 1}
+
+
+def test_first_launch_stream_ignores_redelivered_records(spark, scratch):
+    src = os.path.join(scratch, "src")
+    root = os.path.join(scratch, "job")
+    records = cases.three_batch_records(spark)
+    _append(records.where("record_offset < 4"), src)
+    SFL.run_first_launch_stream(spark.readStream.schema(APP_LOG_RECORDS).parquet(src), root)
+    # Batch 1 arrives together with a second delivery of record 1 from batch 0.
+    _append(records.where("record_offset >= 4 OR record_offset = 1"), src)
+    store = SFL.run_first_launch_stream(spark.readStream.schema(APP_LOG_RECORDS).parquet(src), root)
+    admissions = sorted((r.log_date, r.mid) for r in store.admission_rows(spark).collect())
+    assert admissions == sorted(set(admissions))
+    assert sorted(r.record_offset for r in store.first_launch_table(spark).collect()) == [0, 1, 3, 5, 7]
