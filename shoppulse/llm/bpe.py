@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import functools
 import heapq
-from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +25,13 @@ from .word_pieces import WordPieces
 
 _NEVER = np.int64(1) << 60
 
+
 class BpeEncoder:
-    """Encodes distinct words; the tables come from a tokenizer file."""
+    """Encodes distinct pieces of text; the tables come from a tokenizer file."""
 
     def __init__(self, path: str):
-        self._split = WordPieces(path)
-        model = self._split.model
+        self.pieces = WordPieces(path)
+        model = self.pieces.model
         self._suffix = model["end_of_word_suffix"]
         self._ids = model["vocab"]
         self._load_merges([tuple(pair.split(" ")) if isinstance(pair, str) else tuple(pair) for pair in model["merges"]])
@@ -134,13 +134,8 @@ class BpeEncoder:
                 heapq.heappush(heap, (merge[pair][0], before, pair))
         return [token for token in tokens if token is not None]
 
-    def words(self, words: Sequence[bytes]) -> list[bytes]:
-        """The ids of each word, as bytes of unsigned 32-bit integers."""
-        return self._split.encode(words, self._pieces_ids)
-
-    def _pieces_ids(self, pieces: list[str]) -> list[bytes]:
-        if not pieces:
-            return []
+    def encode(self, pieces: list[str]) -> list[bytes]:
+        """The ids of each piece, as bytes of unsigned 32-bit integers."""
         flat: list[int] = []
         ends = []
         for piece in pieces:
@@ -161,7 +156,8 @@ class BpeEncoder:
 
 @functools.lru_cache(maxsize=2)
 def _encoder(path: str) -> WordIds:
-    return WordIds(BpeEncoder(path).words)
+    encoder = BpeEncoder(path)
+    return WordIds(encoder.pieces, encoder.encode)
 
 
 @functools.lru_cache(maxsize=2)

@@ -7,8 +7,9 @@ in turn, and equal hashes are joined: lines that lost a word at the same place d
 word only, and a line that equals another's variant lacks one word of it. The found pairs are
 verified word by word, and the earliest line stays.
 
-An edit needs ``WORDS_PER_EDIT`` words, of which either the first or the last half is then left
-alone. Only lines that share such a half with another line emit variants, which loses no pair.
+Only lines of ``WORDS_PER_EDIT`` words or more may differ. One edit leaves the first or the last half
+of a line alone, so only lines that share such a half with another line emit variants, which loses
+no pair.
 
 Lines come in the order of ``doc_id`` (null first), text and line. Lines of fewer than
 ``MIN_WORDS`` words always stay. Rows that are equal in ``doc_id`` and ``text`` count as one
@@ -17,7 +18,8 @@ document and keep the same lines. Null texts stay null.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import functools
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -29,89 +31,110 @@ from .storage import checkpointed, row_key
 
 MIN_WORDS = 5
 WORDS_PER_EDIT = 10
-_HALF = WORDS_PER_EDIT // 2
+_GROUP_CHARS = 2_000_000
 _BASE = 0x9E3779B97F4A7C15
-_INVERSE = np.uint64(pow(_BASE, -1, 1 << 64))
-_PLACE = "struct<doc_id: {kind}, row: struct<high: bigint, low: int>, line: int>"
 
 
-def _powers(count: int) -> np.ndarray:
-    factors = np.full(count, _BASE, dtype=np.uint64)
-    factors[:1] = 1
+@functools.lru_cache(maxsize=8)
+def _powers(base: int, bits: int) -> np.ndarray:
+    factors = np.full(1 << bits, base, dtype=np.uint64)
+    factors[0] = 1
     return np.cumprod(factors)
 
 
-def line_words(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The word hashes of a text, and the number and first word of each line that has words."""
-    data = (text or "").lower().encode()
-    words, starts = word_hashes(data)
-    breaks = np.flatnonzero(np.frombuffer(data, dtype=np.uint8) == 10)
-    lines = np.searchsorted(breaks, starts)
-    first = np.flatnonzero(np.diff(lines, prepend=-1))
-    return words, lines[first], first
+class Lines:
+    """The lines that have words in a few texts: ``text``, ``line`` and ``size`` (words) of each.
+
+    A stretch of words hashes to the sum of its words' hashes, each times a power for its place;
+    running sums give that for any stretch at once.
+    """
+
+    def __init__(self, texts: Sequence[str | None]):
+        self.texts = len(texts)
+        data = "\n".join([text or "" for text in texts]).lower().encode()
+        self.words, starts = word_hashes(data)
+        numbers = np.searchsorted(np.flatnonzero(np.frombuffer(data, dtype=np.uint8) == 10), starts)
+        self.first = np.flatnonzero(np.diff(numbers, prepend=-1))
+        self.size = np.diff(self.first, append=self.words.size)
+        ends = np.cumsum([(text or "").count("\n") + 1 for text in texts], dtype=np.int64)
+        self.text = np.searchsorted(ends, numbers[self.first], side="right")
+        self.line = numbers[self.first] - np.concatenate([[0], ends])[self.text]
+        bits = int(self.words.size + 1).bit_length()
+        self._sums = np.zeros(self.words.size + 1, dtype=np.uint64)
+        np.cumsum(self.words * _powers(_BASE, bits)[: self.words.size], out=self._sums[1:])
+        self._back = _powers(pow(_BASE, -1, 1 << 64), bits)
+
+    def hashes(self, first: np.ndarray, size: np.ndarray) -> np.ndarray:
+        """The hash of each stretch of ``size`` words from ``first`` on."""
+        return (self._sums[first + size] - self._sums[first]) * self._back[first]
+
+    def variants(self, k: int) -> np.ndarray:
+        """The hash of the ``k``th line without its first word, without its second, and so on."""
+        first, end = self.first[k], self.first[k] + self.size[k]
+        before = (self._sums[first:end] - self._sums[first]) * self._back[first]
+        return before + (self._sums[end] - self._sums[first + 1 : end + 1]) * self._back[first + 1]
+
+
+def _groups(texts: list[str | None]) -> Iterator[tuple[int, Lines]]:
+    """The texts' lines, many short texts at a time, each time with the first text's number."""
+    start, chars = 0, 0
+    for end, text in enumerate(texts, 1):
+        chars += len(text or "")
+        if chars >= _GROUP_CHARS or end == len(texts):
+            yield start, Lines(texts[start:end])
+            start, chars = end, 0
 
 
-def line_hashes(words: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """A hash for each stretch of words, from its first word and size; it weighs each word by its place."""
-    if not first.size:
-        return np.empty(0, dtype=np.uint64)
-    place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    own = words[np.repeat(first, sizes) + place]
-    return np.add.reduceat(own * _powers(int(sizes.max()))[place], np.cumsum(sizes) - sizes)
+def _long(values: np.ndarray) -> pa.Array:
+    return pa.array(values.view(np.int64))
 
 
-def variant_hashes(words: np.ndarray) -> np.ndarray:
-    """For each word of a line, the hash of the line without it."""
-    sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(words * _powers(words.size))])
-    return sums[:-1] + (sums[-1] - sums[1:]) * _INVERSE
+def _halves(lines: Lines, own: np.ndarray) -> pa.Array:
+    """Hashes of the first and last half of each line, two of each for even sizes, as a neighbour may have a word less or more."""
+    first, size = lines.first[own], lines.size[own]
+    columns = []
+    for half in (size // 2, (size - 1) // 2):
+        columns += [mixed(lines.hashes(first, half) + half.astype(np.uint64)), ~mixed(lines.hashes(first + size - half, half) + half.astype(np.uint64))]
+    count = np.where(size < WORDS_PER_EDIT, 0, np.where(size % 2, 2, 4))
+    table = np.stack(columns, axis=1)[np.arange(4) < count[:, None]]
+    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(count)]).astype(np.int32), _long(table))
 
 
-def _long(values: np.ndarray) -> pa.Array:
-    return pa.array(values.view(np.int64))
+def _occurrences(rows: DataFrame) -> DataFrame:
+    """``doc_id``, ``row`` and ``line`` of each line long enough, its hash as ``key`` and those of its ``halves``."""
 
+    @F.arrow_udf("array<struct<line: int, key: bigint, halves: array<bigint>>>")
+    def listed(texts: pa.Array) -> pa.Array:
+        parts, owners = [], []
+        for start, lines in _groups(texts.to_pylist()):
+            own = np.flatnonzero(lines.size >= MIN_WORDS)
+            fields = [pa.array(lines.line[own].astype(np.int32)), _long(lines.hashes(lines.first[own], lines.size[own])), _halves(lines, own)]
+            parts.append(pa.StructArray.from_arrays(fields, ["line", "key", "halves"]))
+            owners.append(start + lines.text[own])
+        found = np.concatenate(owners)
+        return pa.ListArray.from_arrays(np.searchsorted(found, np.arange(len(texts) + 1)).astype(np.int32), pa.concat_arrays(parts))
 
-def _occurrences(rows: DataFrame) -> DataFrame:
-    """``key`` (the line's hash), ``head`` and ``tail`` (those of its halves, null if it is too short for an edit) and ``place`` of each line long enough."""
-
-    @F.arrow_udf("array<struct<line: int, key: bigint, head: bigint, tail: bigint>>")
-    def lines(texts: pa.Array) -> pa.Array:
-        found = []
-        for text in texts.to_pylist():
-            words, numbers, first = line_words(text)
-            sizes = np.diff(first, append=words.size)
-            own = sizes >= MIN_WORDS
-            numbers, first, sizes = numbers[own], first[own], sizes[own]
-            half = np.full(first.size, _HALF)
-            found.append((numbers, line_hashes(words, first, sizes), mixed(line_hashes(words, first, half)), ~mixed(line_hashes(words, first + sizes - half, half)), sizes < WORDS_PER_EDIT))
-        offsets = np.cumsum([0, *(len(own[0]) for own in found)]).astype(np.int32)
-        numbers, keys, heads, tails, short = (np.concatenate(column) for column in zip(*found))
-        fields = [pa.array(numbers.astype(np.int32)), _long(keys), pa.array(heads.view(np.int64), mask=short), pa.array(tails.view(np.int64), mask=short)]
-        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, ["line", "key", "head", "tail"]))
-
-    exploded = rows.select("doc_id", "row", F.explode(lines("text")).alias("own"))
-    return exploded.select("own.key", "own.head", "own.tail", F.struct("doc_id", "row", "own.line").alias("place"))
-
-
-def _variants(rows: DataFrame, lines: DataFrame, kind: str) -> DataFrame:
-    """``variant``, ``at`` (the deleted word's position, -1 for the line itself), ``place`` and, beside -1, the ``words`` of each line in ``lines``."""
-    wanted = lines.groupBy("place.row").agg(F.sort_array(F.collect_list("place.line")).alias("lines"))
-    texts = rows.dropDuplicates(["row"]).join(wanted, "row").select("doc_id", "row", "text", "lines")
+    return rows.select("doc_id", "row", F.inline(listed("text")))
+
+
+def _variants(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """``variant``, ``at`` (the deleted word's position, -1 for the line itself), ``number`` and, beside -1, the ``words`` of each of the numbered ``lines``."""
+    wanted = lines.groupBy("place.row").agg(F.sort_array(F.collect_list(F.struct("place.line", "number"))).alias("lines"))
+    texts = rows.dropDuplicates(["row"]).join(wanted, "row").select("text", "lines")
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for k in range(batch.num_rows):
-                words, numbers, first = line_words(batch["text"][k].as_py())
-                ends = np.append(first[1:], words.size)
-                for at in np.searchsorted(numbers, batch["lines"][k].as_py()):
-                    own = words[first[at] : ends[at]]
-                    count = own.size + 1
-                    hashes = np.concatenate([line_hashes(own, np.array([0]), np.array([own.size])), variant_hashes(own)])
-                    same = pa.array(np.zeros(count, dtype=np.int32))
-                    place = pa.StructArray.from_arrays([batch["doc_id"][k : k + 1].take(same), batch["row"][k : k + 1].take(same), pa.array(np.full(count, numbers[at], dtype=np.int32))], ["doc_id", "row", "line"])
-                    listed = pa.array([own.view(np.int64)] + [None] * own.size, pa.list_(pa.int64()))
-                    yield pa.RecordBatch.from_arrays([_long(hashes), pa.array(np.arange(-1, own.size, dtype=np.int32)), place, listed], ["variant", "at", "place", "words"])
+            for text, wanted in zip(batch["text"], batch["lines"]):
+                own = Lines([text.as_py()])
+                numbers = wanted.values.field("number").to_numpy()
+                for number, k in zip(numbers, np.searchsorted(own.line, wanted.values.field("line").to_numpy())):
+                    size = int(own.size[k])
+                    whole = own.hashes(own.first[k : k + 1], own.size[k : k + 1])
+                    words = pa.array([own.words[own.first[k] : own.first[k] + size].view(np.int64)] + [None] * size, pa.list_(pa.int64()))
+                    columns = [_long(np.concatenate([whole, own.variants(k)])), pa.array(np.arange(-1, size, dtype=np.int32)), pa.array(np.full(size + 1, number)), words]
+                    yield pa.RecordBatch.from_arrays(columns, ["variant", "at", "number", "words"])
 
-    return texts.mapInArrow(emit, f"variant bigint, at int, place {_PLACE.format(kind=kind)}, words array<bigint>")
+    return texts.mapInArrow(emit, "variant bigint, at int, number bigint, words array<bigint>")
 
 
 def one_edit_apart(a: np.ndarray, b: np.ndarray) -> bool:
@@ -124,46 +147,47 @@ def one_edit_apart(a: np.ndarray, b: np.ndarray) -> bool:
     return bool(ahead + behind >= len(long) - 1)
 
 
-def _repeats(rows: DataFrame, lines: DataFrame, kind: str) -> DataFrame:
+def _repeats(rows: DataFrame, lines: DataFrame) -> DataFrame:
     """``place`` of each of the distinct ``lines`` that is within one edit of an earlier one."""
-    halves = lines.where("head is not null").select("key", "place", F.explode(F.array("head", "tail")).alias("half"))
+    halves = lines.select("key", "place", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low != high").select("half")
     near = halves.join(shared, "half", "left_semi").select("place").distinct()
-    variants = checkpointed(_variants(rows, near, kind))
-    emitted = variants.where("at >= 0").select("variant", "at", "place")
-    earliest = emitted.groupBy("variant", "at").agg(F.min("place").alias("other"))
-    replaced = emitted.join(earliest, ["variant", "at"]).where("other < place").select("place", "other")
-    whole = variants.where("at = -1").select("variant", F.col("place").alias("whole"))
-    left_out = emitted.join(whole, "variant").select(F.greatest("place", "whole").alias("place"), F.least("place", "whole").alias("other"))
+    near = checkpointed(near.orderBy("place").withColumn("number", F.monotonically_increasing_id()))  # rises with the place
+    variants = checkpointed(_variants(rows, near))
+    emitted = variants.where("at >= 0").select("variant", "at", "number")
+    earliest = emitted.groupBy("variant", "at").agg(F.min("number").alias("other"))
+    replaced = emitted.join(earliest, ["variant", "at"]).where("other < number").select("number", "other")
+    whole = variants.where("at = -1").select("variant", F.col("number").alias("whole"))
+    left_out = emitted.join(whole, "variant").select(F.greatest("number", "whole").alias("number"), F.least("number", "whole").alias("other"))
     pairs = replaced.union(left_out).distinct()
-    words = variants.where("at = -1").select("place", "words")
+    words = variants.where("at = -1").select("number", "words")
 
     @F.arrow_udf("boolean")
     def verified(a: pa.Array, b: pa.Array) -> pa.Array:
         return pa.array([one_edit_apart(own.values.to_numpy(), other.values.to_numpy()) for own, other in zip(a, b)], pa.bool_())
 
-    joined = pairs.join(words, "place").join(words.withColumnsRenamed({"place": "other", "words": "other_words"}), "other")
-    return joined.where(verified("words", "other_words")).select("place").distinct()
+    joined = pairs.join(words, "number").join(words.withColumnsRenamed({"number": "other", "words": "other_words"}), "other")
+    return near.join(joined.where(verified("words", "other_words")).select("number"), "number", "left_semi").select("place")
 
 
 def without_repeated_lines(documents: DataFrame) -> DataFrame:
     """``document`` (all columns, with the remaining lines as ``text``), ``n_lines`` and ``n_removed`` for each document."""
-    kind = documents.schema["doc_id"].dataType.simpleString()
     rows = documents.select("doc_id", row_key().alias("row"), "text")
-    firsts = _occurrences(rows).groupBy("key").agg(F.min("place").alias("place"), F.first("head").alias("head"), F.first("tail").alias("tail"))
-    firsts = checkpointed(firsts)
-    staying = firsts.select("place").join(_repeats(rows, firsts, kind), "place", "left_anti")
+    firsts = checkpointed(_occurrences(rows).groupBy("key").agg(F.min(F.struct("doc_id", "row", "line")).alias("place"), F.first("halves").alias("halves")))
+    staying = firsts.select("place").join(_repeats(rows, firsts), "place", "left_anti")
     staying = staying.groupBy("place.row").agg(F.collect_list("place.line").alias("staying"))
 
     @F.arrow_udf("struct<text: string, n_lines: int, n_removed: int>")
     def remaining(texts: pa.Array, staying: pa.Array) -> pa.Array:
-        out = []
-        for text, stay in zip(texts.to_pylist(), staying.to_pylist()):
-            lines = [] if text is None else text.split("\n")
-            words, numbers, first = line_words(text)
-            gone = set(numbers[np.diff(first, append=words.size) >= MIN_WORDS].tolist()).difference(stay or ())
-            kept = [line for k, line in enumerate(lines) if k not in gone] if gone else lines
-            out.append({"text": None if text is None else "\n".join(kept), "n_lines": len(lines), "n_removed": len(gone)})
+        out, texts, staying = [], texts.to_pylist(), staying.to_pylist()
+        for start, lines in _groups(texts):
+            own = lines.size >= MIN_WORDS
+            numbers, bounds = lines.line[own].tolist(), np.searchsorted(lines.text[own], np.arange(len(texts) - start + 1)).tolist()
+            for k in range(lines.texts):
+                text, gone = texts[start + k], set(numbers[bounds[k] : bounds[k + 1]]).difference(staying[start + k] or ())
+                split = [] if text is None else text.split("\n")
+                left = "\n".join([line for n, line in enumerate(split) if n not in gone]) if gone else text
+                out.append({"text": left, "n_lines": len(split), "n_removed": len(gone)})
         return pa.array(out, pa.struct([("text", pa.string()), ("n_lines", pa.int32()), ("n_removed", pa.int32())]))
 
     joined = documents.select(F.struct("*").alias("document"), row_key().alias("row")).join(staying, "row", "left")

@@ -47,22 +47,19 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
 
 
 class _LibraryEncoder:
-    """Encodes distinct words with the tokenizers library, all of their pieces in one call."""
+    """Encodes distinct pieces of text with the tokenizers library, all in one call."""
 
     def __init__(self, path: str):
-        self._split = WordPieces(path)
-        self._bare = self._split.library
-        suffix = self._split.model["end_of_word_suffix"]
+        self.pieces = WordPieces(path)
+        self._bare = self.pieces.library
+        suffix = self.pieces.model["end_of_word_suffix"]
         self._last = np.zeros(self._bare.get_vocab_size() + 1, dtype=bool)
-        self._last[[token for name, token in self._split.model["vocab"].items() if name.endswith(suffix)]] = True
+        self._last[[token for name, token in self.pieces.model["vocab"].items() if name.endswith(suffix)]] = True
         self._normalizer, self._pre_tokenizer = self._bare.normalizer, self._bare.pre_tokenizer
         self._bare.no_truncation()
         self._bare.no_padding()
 
-    def words(self, words: list[bytes]) -> list[bytes]:
-        return self._split.encode(words, self._pieces_ids)
-
-    def _pieces_ids(self, pieces: list[str]) -> list[bytes]:
+    def encode(self, pieces: list[str]) -> list[bytes]:
         self._bare.normalizer, self._bare.pre_tokenizer = None, pre_tokenizers.WhitespaceSplit()
         ids = np.array(self._bare.encode_batch_fast([" ".join(pieces)], add_special_tokens=False)[0].ids, dtype="<u4")
         self._bare.normalizer, self._bare.pre_tokenizer = self._normalizer, self._pre_tokenizer
@@ -73,17 +70,18 @@ class _LibraryEncoder:
 
 @functools.lru_cache(maxsize=2)
 def _encoder(path: str) -> WordIds:
-    return WordIds(_LibraryEncoder(path).words)
+    encoder = _LibraryEncoder(path)
+    return WordIds(encoder.pieces, encoder.encode)
 
 
 def _block(part: int, start: int, doc_ids: list, coded: list[np.ndarray]) -> dict:
     tokens = np.concatenate(coded)
-    ids, at, counts = np.unique(tokens, return_inverse=True, return_counts=True)
-    order = np.argsort(-counts, kind="stable")
-    number = np.empty(ids.size, dtype="<u4")
-    number[order] = np.arange(ids.size, dtype="<u4")
-    control, data = pack(number[at])
-    return {"part": part, "start": start, "n_tokens": tokens.size, "doc_ids": doc_ids, "lengths": [ids.size for ids in coded], "ranked": ids[order].astype("<u4").tobytes(), "control": control, "data": data}
+    counts = np.bincount(tokens)
+    ranked = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
+    number = np.empty(counts.size, dtype="<u4")
+    number[ranked] = np.arange(ranked.size, dtype="<u4")
+    control, data = pack(number[tokens])
+    return {"part": part, "start": start, "n_tokens": tokens.size, "doc_ids": doc_ids, "lengths": [ids.size for ids in coded], "ranked": ranked.astype("<u4").tobytes(), "control": control, "data": data}
 
 
 def write_tokens(documents: DataFrame, path: str, tokenizer: str, end_id: int = 2) -> None:

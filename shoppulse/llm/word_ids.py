@@ -1,4 +1,4 @@
-"""Token ids of whole texts from the ids of their words, each distinct word encoded once."""
+"""Token ids of whole texts from the ids of their pieces, each distinct piece encoded once."""
 
 from __future__ import annotations
 
@@ -6,24 +6,27 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 
-#: Characters whose words are looked up together, and bytes of memory for words already met.
-GROUP_CHARS = 4_000_000
-MEMORY = 150_000_000
+from .word_pieces import WordPieces
+
+#: Characters whose pieces are looked up together, and bytes of memory for pieces already met.
+GROUP_CHARS = 2_000_000
+MEMORY = 160_000_000
 _ENTRY = 200
 
 
 class WordIds:
-    """Encodes texts for tokenizers that never join what white space separates.
+    """Encodes texts, given the tokenizer's pieces and a function for the ids of distinct ones.
 
-    ``encode`` turns a list of distinct words (UTF-8) into their ids, each as the bytes of
-    unsigned 32-bit integers. Words stay known up to a memory bound; beyond it the table
-    starts again from the words in use, which changes speed but no result.
+    Pieces stay known within a memory bound: when half of it is full, a new table begins, and the
+    pieces of the old one that are met again move over.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], list[bytes]], memory: int = MEMORY):
+    def __init__(self, pieces: WordPieces, encode: Callable[[list[str]], list[bytes]], memory: int = MEMORY):
+        self._pieces = pieces
         self._encode = encode
         self._memory = memory
-        self._known: dict[bytes, bytes] = {}
+        self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
         self._used = 0
 
     def __call__(self, texts: Sequence[str | None]) -> Iterator[np.ndarray]:
@@ -36,17 +39,14 @@ class WordIds:
                 start, chars = end, 0
 
     def _group(self, texts: Sequence[str | None]) -> Iterator[np.ndarray]:
-        split = [(text or "").encode().split() for text in texts]
-        present: set[bytes] = set()
-        for words in split:
-            present.update(words)
-        missing = list(present.difference(self._known))
-        if self._used > self._memory:
-            self._known = {word: self._known[word] for word in present if word in self._known}
-            self._used = sum(len(word) + len(ids) + _ENTRY for word, ids in self._known.items())
-        for word, ids in zip(missing, self._encode(missing) if missing else (), strict=True):
-            self._known[word] = ids
-            self._used += len(word) + len(ids) + _ENTRY
+        split = [self._pieces.split(text or "") for text in texts]
+        missing = set().union(*split).difference(self._known)
+        new = {piece: self._older[piece] for piece in missing.intersection(self._older)}
+        new |= self._pieces.encode(list(missing.difference(new)), self._encode)
+        self._known |= new
+        self._used += sum(map(len, new)) + sum(map(len, new.values())) + _ENTRY * len(new)
         find = self._known.__getitem__
-        for words in split:
-            yield np.frombuffer(b"".join(map(find, words)), dtype="<u4")
+        for pieces in split:
+            yield np.frombuffer(b"".join(map(find, pieces)), dtype="<u4")
+        if self._used > self._memory / 2:
+            self._older, self._known, self._used = self._known, {}, 0

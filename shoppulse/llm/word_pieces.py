@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 import numpy as np
 import regex
@@ -36,42 +36,31 @@ class WordPieces:
         if self.model["type"] != "BPE" or steps != ["NFC", "Replace", "Lowercase"] or first["type"] != "Split":
             raise ValueError(f"{path} is not a tokenizer of lower-case words with word ends")
         self.library = Tokenizer.from_file(path)
-        self._find = regex.compile(first["pattern"]["Regex"] + r"|\n").findall
+        self._find = regex.compile(first["pattern"]["Regex"]).findall
         self._letters = _byte_letters()
+        self._back = {ord(letter): byte for byte, letter in self._letters.items()}
         self._special = {token["content"]: np.uint32(token["id"]).tobytes() for token in spec["added_tokens"]}
         names = "|".join(map(re.escape, sorted(self._special, key=len, reverse=True)))
         self._cut = re.compile(f"({names})" if names else "(?!)")
 
-    def encode(self, words: Sequence[bytes], pieces_ids: Callable[[list[str]], list[bytes]]) -> list[bytes]:
-        """The ids of each word, given a function for the ids of distinct pieces."""
-        texts = b"\n".join(words).decode().split("\n")
-        plain = [not self._cut.search(text) and _SHARED.fullmatch(text) is not None for text in texts]
-        split = self._split_plain([text for text, is_plain in zip(texts, plain) if is_plain])
-        other = [self._split_other(text) for text, is_plain in zip(texts, plain) if not is_plain]
-        distinct = list({piece for piece in split if piece != "\n"}.union(*other).difference(self._special))
-        ids = dict(zip(distinct, pieces_ids(distinct), strict=True)) | self._special
-        coded, own = [], []
-        for piece in split:
-            if piece == "\n":
-                coded.append(b"".join(own))
-                own = []
-            else:
-                own.append(ids[piece])
-        done, rest = iter(coded), iter(other)
-        return [next(done) if is_plain else b"".join([ids[piece] for piece in next(rest)]) for is_plain in plain]
-
-    def _split_plain(self, texts: list[str]) -> list[str]:
-        """The pieces of all words, each word closed by a line feed."""
-        found = self._find(unicodedata.normalize("NFC", "\n".join([*texts, ""])).lower())
-        return " ".join(found).encode().decode("latin-1").translate(self._letters | {10: "\n"}).split(" ") if found else []
-
-    def _split_other(self, text: str) -> list[str]:
-        """As the library splits; special tokens stay as they are."""
+    def split(self, text: str) -> list[str]:
+        """The pieces of a text in order, normalised; special tokens stay as they are."""
+        if _SHARED.fullmatch(text) and not self._cut.search(text):
+            return self._find(unicodedata.normalize("NFC", text).lower())
         out = []
         for k, part in enumerate(self._cut.split(text)):
             if k % 2:
                 out.append(part)
             elif part:
                 normal = self.library.normalizer.normalize_str(part)
-                out.extend(piece for piece, _ in self.library.pre_tokenizer.pre_tokenize_str(normal))
+                out.extend(piece.translate(self._back).encode("latin-1").decode() for piece, _ in self.library.pre_tokenizer.pre_tokenize_str(normal))
         return out
+
+    def encode(self, pieces: list[str], encode: Callable[[list[str]], list[bytes]]) -> dict[str, bytes]:
+        """The ids of distinct pieces, given a function for pieces in the vocabulary's letters."""
+        found = {piece: self._special[piece] for piece in pieces if piece in self._special}
+        for ascii_only in (True, False):  # translating is much faster without other letters
+            part = [piece for piece in pieces if piece.isascii() == ascii_only and piece not in found]
+            if part:
+                found.update(zip(part, encode(" ".join(part).encode().decode("latin-1").translate(self._letters).split(" ")), strict=True))
+        return found
