@@ -23,18 +23,23 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .hashing import mixed, word_hashes
-from .storage import checkpointed, row_key
+from .storage import checkpointed
 
 MIN_WORDS = 5
 WORDS_PER_EDIT = 10
+#: Up to so many lines (of about 40 bytes) that need variants are broadcast to their documents; beyond, both are shuffled.
+BROADCAST_LINES = 500_000
 _GROUP_CHARS = 2_000_000
 _BASE = 0x9E3779B97F4A7C15
 
 
+_SAME_DOCUMENT = "doc_id <=> own_id and digest <=> own_digest"
+
+
 @functools.lru_cache(maxsize=8)
 def _powers(base: int, bits: int) -> np.ndarray:
     factors = np.full(1 << bits, base, dtype=np.uint64)
@@ -101,7 +106,7 @@ def _halves(lines: Lines, own: np.ndarray) -> pa.Array:
 
 
 def _occurrences(rows: DataFrame) -> DataFrame:
-    """``doc_id``, ``row`` and ``line`` of each line long enough, its hash as ``key`` and those of its ``halves``."""
+    """``doc_id``, ``digest`` and ``line`` of each line long enough, its hash as ``key`` and those of its ``halves``."""
 
     @F.arrow_udf("array<struct<line: int, key: bigint, halves: array<bigint>>>")
     def listed(texts: pa.Array) -> pa.Array:
@@ -114,13 +119,21 @@ def _occurrences(rows: DataFrame) -> DataFrame:
         found = np.concatenate(owners)
         return pa.ListArray.from_arrays(np.searchsorted(found, np.arange(len(texts) + 1)).astype(np.int32), pa.concat_arrays(parts))
 
-    return rows.select("doc_id", "row", F.inline(listed("text")))
+    return rows.select("doc_id", "digest", F.inline(listed("text")))
+
+
+def _by_document(lines: DataFrame, listed: Column) -> DataFrame:
+    """What is ``listed`` of each line's ``place`` as ``lines`` of its document."""
+    named = lines.groupBy(F.col("place.doc_id").alias("own_id"), F.col("place.digest").alias("own_digest"))
+    return named.agg(F.sort_array(F.collect_list(listed)).alias("lines"))
 
 
 def _variants(rows: DataFrame, lines: DataFrame) -> DataFrame:
     """``variant``, ``at`` (the deleted word's position, -1 for the line itself), ``number`` and, beside -1, the ``words`` of each of the numbered ``lines``."""
-    wanted = lines.groupBy("place.row").agg(F.sort_array(F.collect_list(F.struct("place.line", "number"))).alias("lines"))
-    texts = rows.dropDuplicates(["row"]).join(wanted, "row").select("text", "lines")
+    wanted = _by_document(lines, F.struct("place.line", "number"))
+    if lines.count() <= BROADCAST_LINES:
+        wanted = F.broadcast(wanted)
+    texts = rows.join(wanted, F.expr(_SAME_DOCUMENT)).select("text", "lines")
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -149,9 +162,9 @@ def one_edit_apart(a: np.ndarray, b: np.ndarray) -> bool:
 
 def _repeats(rows: DataFrame, lines: DataFrame) -> DataFrame:
     """``place`` of each of the distinct ``lines`` that is within one edit of an earlier one."""
-    halves = lines.select("key", "place", F.explode("halves").alias("half"))
+    halves = lines.select("key", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low != high").select("half")
-    near = halves.join(shared, "half", "left_semi").select("place").distinct()
+    near = lines.select("key", "place").join(halves.join(shared, "half", "left_semi").select("key"), "key", "left_semi").select("place")
     near = checkpointed(near.orderBy("place").withColumn("number", F.monotonically_increasing_id()))  # rises with the place
     variants = checkpointed(_variants(rows, near))
     emitted = variants.where("at >= 0").select("variant", "at", "number")
@@ -172,10 +185,10 @@ def _repeats(rows: DataFrame, lines: DataFrame) -> DataFrame:
 
 def without_repeated_lines(documents: DataFrame) -> DataFrame:
     """``document`` (all columns, with the remaining lines as ``text``), ``n_lines`` and ``n_removed`` for each document."""
-    rows = documents.select("doc_id", row_key().alias("row"), "text")
-    firsts = checkpointed(_occurrences(rows).groupBy("key").agg(F.min(F.struct("doc_id", "row", "line")).alias("place"), F.first("halves").alias("halves")))
+    rows = documents.select("doc_id", F.xxhash64("text").alias("digest"), "text")
+    firsts = checkpointed(_occurrences(rows).groupBy("key").agg(F.min(F.struct("doc_id", "digest", "line")).alias("place"), F.first("halves").alias("halves")))
     staying = firsts.select("place").join(_repeats(rows, firsts), "place", "left_anti")
-    staying = staying.groupBy("place.row").agg(F.collect_list("place.line").alias("staying"))
+    staying = _by_document(staying, F.col("place.line"))
 
     @F.arrow_udf("struct<text: string, n_lines: int, n_removed: int>")
     def remaining(texts: pa.Array, staying: pa.Array) -> pa.Array:
@@ -190,6 +203,6 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
                 out.append({"text": left, "n_lines": len(split), "n_removed": len(gone)})
         return pa.array(out, pa.struct([("text", pa.string()), ("n_lines", pa.int32()), ("n_removed", pa.int32())]))
 
-    joined = documents.select(F.struct("*").alias("document"), row_key().alias("row")).join(staying, "row", "left")
-    done = joined.select("document", remaining("document.text", "staying").alias("left"))
+    joined = documents.select(F.struct("*").alias("document"), "doc_id", F.xxhash64("text").alias("digest")).join(staying, F.expr(_SAME_DOCUMENT), "left")
+    done = joined.select("document", remaining("document.text", "lines").alias("left"))
     return done.select(F.col("document").withField("text", F.col("left.text")).alias("document"), "left.n_lines", "left.n_removed")
