@@ -162,39 +162,46 @@ def _encoder(path: str) -> WordIds:
 
 @functools.lru_cache(maxsize=2)
 def _names(path: str) -> list[str | None]:
+    """Token names by id; the last entry stands for ids outside the vocabulary."""
     ids = Tokenizer.from_file(path).get_vocab(with_added_tokens=True)
-    names: list[str | None] = [None] * (max(ids.values()) + 1)
+    names: list[str | None] = [None] * (max(ids.values()) + 2)
     for name, token in ids.items():
         names[token] = name
     return names
 
 
-def encode(text: Column, tokenizer: str) -> Column:
-    """The token ids of a text column, as ``array<int>``; special tokens are not added."""
+def _encoded(texts: pa.Array, tokenizer: str) -> pa.Array:
+    found = list(_encoder(tokenizer)(texts.to_pylist()))
+    offsets = np.cumsum([0, *(ids.size for ids in found)]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, np.concatenate([*found, np.empty(0, dtype="<u4")]).astype(np.int32))
 
-    @F.arrow_udf("array<int>")
-    def token_ids(texts: pa.Array) -> pa.Array:
-        found = list(_encoder(tokenizer)(texts.to_pylist()))
-        offsets = np.concatenate([[0], np.cumsum([ids.size for ids in found], dtype=np.int64)]).astype(np.int32)
-        values = np.concatenate([*found, np.empty(0, dtype="<u4")]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
 
-    return token_ids(text)
+def _decoded(rows: pa.Array, tokenizer: str) -> pa.Array:
+    names = _names(tokenizer)
+    ids = rows.flatten().fill_null(-1).to_numpy()
+    ids = np.where((ids >= 0) & (ids < len(names)), ids, len(names) - 1)
+    ends = np.cumsum(rows.value_lengths().fill_null(0).to_numpy())
+    return pa.array([" ".join(filter(None, map(names.__getitem__, ids[start:end].tolist()))) for start, end in zip([0, *ends], ends)], pa.string())
 
 
-def decode(ids: Column, tokenizer: str) -> Column:
-    """The text of a column of token ids: token names joined by one space, special tokens included."""
+def encode(text: Column, tokenizer: str) -> Column:
+    """The token ids of a text column, as ``array<int>``; special tokens are not added."""
+    return F.arrow_udf(lambda texts: _encoded(texts, tokenizer), "array<int>")(text)
 
-    @F.arrow_udf("string")
-    def text(rows: pa.Array) -> pa.Array:
-        names = _names(tokenizer)
-        known = range(len(names))
-        return pa.array([" ".join([name for token in row or () if token in known and (name := names[token]) is not None]) for row in rows.to_pylist()], pa.string())
 
-    return text(ids)
+def decode(ids: Column, tokenizer: str) -> Column:
+    """The text of a column of token ids: token names joined by one space, special tokens included."""
+    return F.arrow_udf(lambda rows: _decoded(rows, tokenizer), "string")(ids)
 
 
 def encode_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
     """``documents`` with ``token_ids`` and ``decoded_text``, which replace columns of these names."""
-    coded = documents.withColumn("token_ids", encode(F.col("text"), tokenizer))
-    return coded.withColumn("decoded_text", decode(F.col("token_ids"), tokenizer))
+
+    @F.arrow_udf("struct<token_ids: array<int>, decoded_text: string>")
+    def coded(texts: pa.Array) -> pa.Array:
+        ids = _encoded(texts, tokenizer)
+        return pa.StructArray.from_arrays([ids, _decoded(ids, tokenizer)], ["token_ids", "decoded_text"])
+
+    done = documents.select(F.struct("*").alias("document"), coded("text").alias("coded"))
+    added = F.col("document").withField("token_ids", F.col("coded.token_ids")).withField("decoded_text", F.col("coded.decoded_text"))
+    return done.select(added.alias("document")).select("document.*")
