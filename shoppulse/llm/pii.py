@@ -25,6 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .sampling import some_rows
+
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[int, int, int]  # start, kind's number, end
 
@@ -37,7 +39,7 @@ _MAYBE = re.compile(r"[0-9@]")
 _NUMBER = re.compile(r"\+?[0-9](?:[\x20().-]{0,2}[0-9])+")
 _DIGITS = re.compile(r"[^0-9]+")
 
-#: Most documents that the potentials are learned from.
+#: About the most documents that the potentials are learned from.
 TRAINING_DOCUMENTS = 2000
 STEPS = 10
 _LABELS = 1 + len(KINDS)
@@ -208,15 +210,15 @@ def find(text: str, potentials: Potentials) -> tuple[list[Span], list[Span]]:
 
 
 def train(documents: DataFrame) -> Potentials:
-    """Potentials from at most ``TRAINING_DOCUMENTS`` texts with an @ or a +, chosen by a hash of their ids."""
+    """Potentials from about ``TRAINING_DOCUMENTS`` texts with an @ or a +."""
 
     def graphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [tokens(text, pattern_spans(text)) for text in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array([array.tobytes() for array in column], pa.binary()) for column in zip(*((own.features, own.labels, own.keys) for own in found))] if found else [pa.array([], pa.binary())] * 3, ["features", "labels", "keys"])
 
-    likely = documents.where(F.contains("text", F.lit("@")) | F.contains("text", F.lit("+"))).select("doc_id", "text")
-    chosen = likely.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS).select("text")
+    likely = documents.where(F.contains("text", F.lit("@")) | F.contains("text", F.lit("+")))
+    chosen = some_rows(likely.select("text"), TRAINING_DOCUMENTS)
     rows = chosen.mapInArrow(graphs, "features binary, labels binary, keys binary").collect()
     return fit([Tokens(np.empty((0, 2)), np.frombuffer(row.features).reshape(-1, FEATURES), np.frombuffer(row.labels, dtype=np.int64), np.frombuffer(row.keys, dtype=np.int64).reshape(-1, 2)) for row in rows])
 

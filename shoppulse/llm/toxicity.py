@@ -23,8 +23,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .hashing import NON_LETTERS, word_hashes
+from .sampling import some_rows
 
-#: Most texts that training reads: confirmed toxic ones and unlabelled ones.
+#: About the most texts that training reads: confirmed toxic ones and unlabelled ones.
 TOXIC_SAMPLE = 3000
 UNLABELLED_SAMPLE = 6000
 #: Most words that the model keeps. Toxic texts must have them so many times as often as unlabelled
@@ -103,15 +104,14 @@ def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) ->
     return Model(words, weights, float(bias))
 
 
-def _sample(rows: DataFrame, most: int) -> list[np.ndarray]:
-    """The distinct words of at most so many texts, chosen by a hash of their ids."""
+def _words(texts: DataFrame) -> list[np.ndarray]:
+    """The distinct words of a few thousand texts."""
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays([pa.array([words_of(text).tobytes() for text in batch["text"].to_pylist()], pa.binary())], ["words"])
 
-    chosen = rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).select("text")
-    return [np.frombuffer(row.words, dtype=np.uint64) for row in chosen.mapInArrow(words, "words binary").collect()]
+    return [np.frombuffer(row.words, dtype=np.uint64) for row in texts.select("text").mapInArrow(words, "words binary").collect()]
 
 
 def held_out(doc_id: Column) -> Column:
@@ -124,8 +124,8 @@ def train(documents: DataFrame, labels: DataFrame) -> Model:
     labels = labels.where(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
     texts = documents.select("doc_id", "text").where(~held_out(F.col("doc_id")))
-    toxic = texts.join(labels.where("toxic = 1"), "doc_id", "left_semi")
-    return fit(_sample(toxic, TOXIC_SAMPLE), _sample(texts, UNLABELLED_SAMPLE), prior)
+    toxic = F.broadcast(some_rows(labels.where("toxic = 1").select("doc_id"), TOXIC_SAMPLE))
+    return fit(_words(texts.join(toxic, "doc_id", "left_semi")), _words(some_rows(texts, UNLABELLED_SAMPLE)), prior)
 
 
 def score(text: Column, model: Model) -> Column:
