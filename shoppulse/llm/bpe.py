@@ -13,16 +13,21 @@ from __future__ import annotations
 
 import functools
 import heapq
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 from tokenizers import Tokenizer
 
 from .word_ids import WordIds
 from .word_pieces import WordPieces
 
+#: Documents that are coded at a time, and memory for pieces already met.
+SLICE = 500
+MEMORY = 80_000_000
 _NEVER = np.int64(1) << 60
 
 
@@ -157,7 +162,7 @@ class BpeEncoder:
 @functools.lru_cache(maxsize=2)
 def _encoder(path: str) -> WordIds:
     encoder = BpeEncoder(path)
-    return WordIds(encoder.pieces, encoder.encode)
+    return WordIds(encoder.pieces, encoder.encode, MEMORY)
 
 
 @functools.lru_cache(maxsize=2)
@@ -196,12 +201,13 @@ def decode(ids: Column, tokenizer: str) -> Column:
 
 def encode_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
     """``documents`` with ``token_ids`` and ``decoded_text``, which replace columns of these names."""
+    kept = documents.drop("token_ids", "decoded_text")
 
-    @F.arrow_udf("struct<token_ids: array<int>, decoded_text: string>")
-    def coded(texts: pa.Array) -> pa.Array:
-        ids = _encoded(texts, tokenizer)
-        return pa.StructArray.from_arrays([ids, _decoded(ids, tokenizer)], ["token_ids", "decoded_text"])
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, SLICE):
+                part = batch.slice(start, SLICE)
+                ids = _encoded(part["text"], tokenizer)
+                yield pa.RecordBatch.from_arrays([*part.columns, ids, _decoded(ids, tokenizer)], [*part.schema.names, "token_ids", "decoded_text"])
 
-    done = documents.select(F.struct("*").alias("document"), coded("text").alias("coded"))
-    added = F.col("document").withField("token_ids", F.col("coded.token_ids")).withField("decoded_text", F.col("coded.decoded_text"))
-    return done.select(added.alias("document")).select("document.*")
+    return kept.mapInArrow(coded, StructType([*kept.schema.fields, StructField("token_ids", ArrayType(IntegerType())), StructField("decoded_text", StringType())]))
