@@ -60,12 +60,15 @@ def dau_by_hour(first_launches: DataFrame, date: str) -> DataFrame:
 
 
 def device_dates(launches: DataFrame) -> DataFrame:
-    """One row per device: ``dates``, the sorted distinct local dates it launched on.
+    """One row per device: ``dates``, the distinct local dates it launched on, in calendar order.
+
+    Launches so far off that they have no calendar date add none; a device may have no date.
 
     A device's date set is bounded by the calendar, and ``collect_set`` is combined
     map-side, so a hot device costs no more than any other.
     """
-    return launches.groupBy("mid").agg(F.array_sort(F.collect_set("log_date")).alias("dates"))
+    dated = F.when(F.col("log_date").isNotNull(), F.struct(F.col("log_date").try_cast("date").alias("day"), "log_date"))
+    return launches.groupBy("mid").agg(F.array_sort(F.collect_set(dated))["log_date"].alias("dates"))
 
 
 def new_device_count(launches: DataFrame, date: str, include_later: bool = False) -> DataFrame:
@@ -89,8 +92,8 @@ def device_first_seen(launches: DataFrame) -> DataFrame:
     """Per device: first and last local date and the number of distinct active dates."""
     return device_dates(launches).select(
         "mid",
-        F.element_at("dates", 1).alias("first_date"),
-        F.element_at("dates", -1).alias("last_date"),
+        F.try_element_at("dates", F.lit(1)).alias("first_date"),
+        F.try_element_at("dates", F.lit(-1)).alias("last_date"),
         F.size("dates").cast("bigint").alias("active_days"),
     )
 
@@ -171,7 +174,7 @@ def device_retention(launches: DataFrame) -> DataFrame:
 
     day1/day7 are NULL when no launch at all has that date.
     """
-    per_device = device_dates(launches).select(
+    per_device = device_dates(launches).where(F.size("dates") > 0).select(
         F.element_at("dates", 1).alias("cohort_date"), "dates"
     )
 
@@ -240,7 +243,9 @@ def launch_lateness_profile(
     launches: DataFrame, offset_hours: int = LOCAL_UTC_OFFSET_HOURS
 ) -> DataFrame:
     """Launches per (local arrival date, lateness bucket); lateness = arrival - event time."""
-    delay_us = F.unix_micros("received_at") - F.col("ts") * F.lit(1000)
+    # Event times beyond the range of microseconds count as its ends, which lie in the same buckets.
+    most = F.lit(9_200_000_000_000_000)
+    delay_us = F.unix_micros("received_at") - F.greatest(F.least("ts", most), -most) * F.lit(1000)
     return launches.groupBy(
         timestamp_local_date(F.col("received_at"), offset_hours).alias("arrival_date"),
         lateness_bucket(delay_us).alias("bucket"),

@@ -33,7 +33,7 @@ def daily_totals(
     day = F.lit(date)
     devices = L.device_dates(launches).agg(
         F.count_if(F.array_contains("dates", day)).alias("dau"),
-        F.count_if(F.element_at("dates", 1) == day).alias("new_mid"),
+        F.count_if(F.try_element_at("dates", F.lit(1)) == day).alias("new_mid"),
     )
     parts = {
         "dau": devices.select(F.col("dau").cast(VALUE_TYPE).alias("value")),

@@ -4,12 +4,12 @@ Every row carries ``batch_id``: the arrival interval it belongs to. A micro-batc
 (an *epoch* of the stream) writes all of its rows to its own folder::
 
     epochs/epoch=E/...       rows written by micro-batch E (replaced if E runs again)
-    folded/upto=M/...        one snapshot folding every row with batch_id below M
+    folded/upto=M.E/...      one snapshot of the rows with batch_id below M of epochs up to E
 
 Writing epoch E replaces exactly its own folder, so a replayed micro-batch leaves
 the table as it was, and a crash before the write leaves no trace. Readers combine
-the newest complete folded snapshot with the rows at or after its bound; folding
-never changes what readers see. A backfill over a whole table is one epoch whose
+the newest complete folded snapshot with every row that it does not cover, so a row
+of an old interval that arrives in a later epoch still counts. A backfill over a whole table is one epoch whose
 rows span many intervals.
 """
 
@@ -72,13 +72,15 @@ class BatchTable:
         names = glob_parents(spark, os.path.join(self.epochs_path, "epoch=*", "_SUCCESS"))
         return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("epoch="))
 
+    def snapshots(self, spark: SparkSession) -> list[tuple[int, int]]:
+        """(M, E) of the complete folded snapshots, newest last: intervals below M of epochs up to E."""
+        names = [name for name in child_names(spark, self.folded_path) if name.startswith("upto=")]
+        complete = [n for n in names if exists(spark, os.path.join(self.folded_path, n, "_SUCCESS"))]
+        return sorted(tuple(map(int, n.split("=", 1)[1].split("."))) for n in complete)
+
     def folded_bound(self, spark: SparkSession) -> int | None:
         """Bound M of the newest complete folded snapshot, if any."""
-        bounds = []
-        for name in child_names(spark, self.folded_path):
-            if name.startswith("upto=") and exists(spark, os.path.join(self.folded_path, name, "_SUCCESS")):
-                bounds.append(int(name.split("=", 1)[1]))
-        return max(bounds) if bounds else None
+        return max((bound for bound, _ in self.snapshots(spark)), default=None)
 
     def _read(self, spark: SparkSession, path: str) -> DataFrame:
         schema = self.stored_schema()
@@ -89,10 +91,10 @@ class BatchTable:
         return df.select(*self.columns)
 
     def read_epochs(
-        self, spark: SparkSession, before: int | None = None, since: int | None = None,
+        self, spark: SparkSession, before: int | None = None, beyond: tuple[int, int] | None = None,
         below_epoch: int | None = None,
     ) -> DataFrame:
-        """Rows of the completed epochs, optionally bounded by batch id or epoch.
+        """Rows of the completed epochs, optionally bounded by batch id or epoch, or ``beyond`` a snapshot.
 
         All epochs are read as one dataset; the list of completed epochs (and the
         epoch bound) prunes folders, so a write cut off by a crash is never read.
@@ -108,31 +110,42 @@ class BatchTable:
             df = df.where(F.col("epoch") < F.lit(below_epoch))
         if before is not None:
             df = df.where(F.col("batch_id") < F.lit(before))
-        if since is not None:
-            df = df.where(F.col("batch_id") >= F.lit(since))
+        if beyond is not None:
+            df = df.where((F.col("batch_id") >= F.lit(beyond[0])) | (F.col("epoch") > F.lit(beyond[1])))
         return df.select(*self.columns)
 
     def read_rows(
         self, spark: SparkSession, before: int | None = None, below_epoch: int | None = None
     ) -> DataFrame:
-        """Rows visible to readers: the folded snapshot plus the rows after its bound."""
-        bound = self.folded_bound(spark)
-        if bound is None or (before is not None and before < bound):
+        """Rows visible to readers: a folded snapshot plus the rows it does not cover.
+
+        A micro-batch that reads the state of earlier ones (``below_epoch``) only uses a
+        snapshot without rows of its own or later epochs.
+        """
+        usable = [
+            (bound, through) for bound, through in self.snapshots(spark)
+            if (before is None or bound <= before) and (below_epoch is None or through < below_epoch)
+        ]
+        if not usable:
             return self.read_epochs(spark, before=before, below_epoch=below_epoch)
-        folded = self._read(spark, os.path.join(self.folded_path, f"upto={bound}"))
-        return folded.unionByName(self.read_epochs(spark, before=before, since=bound, below_epoch=below_epoch))
+        bound, through = usable[-1]
+        folded = self._read(spark, os.path.join(self.folded_path, f"upto={bound}.{through}"))
+        return folded.unionByName(
+            self.read_epochs(spark, before=before, beyond=(bound, through), below_epoch=below_epoch)
+        )
 
     def fold(self, spark: SparkSession, upto: int, combine: Combine) -> str:
         """Fold every row with batch_id below ``upto`` into one snapshot.
 
         ``combine`` maps rows (with ``batch_id``) to folded rows (with ``batch_id``),
-        and must give the same result when applied to its own output. A bound at or
-        below the newest snapshot's changes nothing.
+        and must give the same result when applied to its own output. Without a higher
+        bound or later epochs than the newest snapshot's, nothing changes.
         """
-        target = os.path.join(self.folded_path, f"upto={int(upto)}")
-        bound = self.folded_bound(spark)
-        if bound is not None and upto <= bound:
-            return os.path.join(self.folded_path, f"upto={bound}")
+        bound, through = max(self.snapshots(spark), default=(int(upto), -1))
+        upto, newest = max(int(upto), bound), max(self.epochs(spark), default=-1)
+        if (upto, newest) == (bound, through):
+            return os.path.join(self.folded_path, f"upto={bound}.{through}")
+        target = os.path.join(self.folded_path, f"upto={upto}.{newest}")
         rows = self.read_rows(spark, before=upto)
         writer = self._clustered(combine(rows)).write.mode("overwrite")
         if self.partition_by:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,13 +38,14 @@ def archive_lines(
     """Append accepted lines to the archive, one folder per local arrival date.
 
     Only the folders of the dates present are written (dynamic partition overwrite
-    within this write's own ``batch`` folder), so other days stay untouched and a
-    repeated write of the same batch replaces itself instead of doubling.
+    within this write's own ``batch`` folder), so other days stay untouched. Writing
+    again under the same ``batch_label`` replaces that batch instead of doubling it;
+    without a label every write adds lines.
     """
     rows = accepted.select(
         F.col("value").alias("line"),
         timestamp_local_date(F.col("received_at"), offset_hours).alias("arrival_date"),
-        F.lit(batch_label or "0").alias("batch"),
+        F.lit(batch_label or uuid.uuid4().hex).alias("batch"),
     )
     (
         rows.write.mode("overwrite")

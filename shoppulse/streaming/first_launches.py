@@ -32,7 +32,7 @@ from shoppulse.operators.launches import FIRST_LAUNCH_ORDER, keep_first
 from shoppulse.operators.logs import launches_with_copies, startup_candidates
 from shoppulse.schemas import FIRST_LAUNCH_COLUMNS, FIRST_LAUNCH_TABLE, LAUNCH_COLUMNS
 from shoppulse.sinks.batch_tables import BatchTable
-from shoppulse.streaming.runner import run_until_done, start_foreach_batch
+from shoppulse.streaming.runner import each_record_once, run_until_done, start_foreach_batch
 
 ADMISSIONS = T.StructType(
     [
@@ -192,19 +192,13 @@ def _stage_counts(launches: DataFrame, replayed: DataFrame, seconds: int) -> Dat
 def start_first_launch_stream(
     source: DataFrame, store: FirstLaunchStore, checkpoint: str, earlier: DataFrame | None = None,
     ttl_hours: float = SEEN_SET_TTL_HOURS, seconds: int = BATCH_SECONDS, processing_time: str | None = None,
-    delay: str = "1 hour",
 ):
     """Start the first-launch stream over a streaming DataFrame of raw app-log records."""
 
     def handler(batch_df: DataFrame, epoch_id: int) -> None:
         process_first_launch_batch(batch_df, epoch_id, store, earlier, ttl_hours, seconds)
 
-    # Copies of a record share its arrival time: within the delay they are dropped
-    # by key, later ones fall behind the watermark. Either way a redelivered record
-    # never reaches the admissions a second time.
-    deduplicated = source.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(
-        ["topic_partition", "record_offset"]
-    )
+    deduplicated = each_record_once(source, ["topic_partition", "record_offset"])
     return start_foreach_batch(deduplicated, handler, checkpoint, processing_time=processing_time)
 
 

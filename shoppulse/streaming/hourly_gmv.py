@@ -1,8 +1,8 @@
 """Order-value streams: running hourly totals with results and offsets saved together.
 
 ``run_hourly_gmv_stream`` starts from the consumer group's saved offsets (records
-before a partition's saved position are skipped), drops copies of a record within a
-watermark on publication time, and per micro-batch writes
+before a partition's saved position are skipped), drops copies of a record by its
+key, and per micro-batch writes
 
 1. the rejects with their reason,
 2. the batch's sums per (creation date, hour, arrival interval),
@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from shoppulse.functions.time import batch_id, batch_id_start
 from shoppulse.operators.orders import SUM_TYPE, order_candidates, watermarked_orders
 from shoppulse.sinks.batch_tables import BatchTable
-from shoppulse.streaming.runner import run_until_done, start_foreach_batch
+from shoppulse.streaming.runner import each_record_once, run_until_done, start_foreach_batch
 
 HOURLY_SUMS = T.StructType(
     [
@@ -113,14 +113,12 @@ def process_gmv_batch(batch: DataFrame, epoch_id: int, store: GmvStore, seconds:
 
 def run_hourly_gmv_stream(
     source: DataFrame, root: str, saved: DataFrame | None = None, group_id: str = "gmv_hourly",
-    topic: str = "order_info_changes", delay: str = "1 hour", seconds: int = 10,
+    topic: str = "order_info_changes", seconds: int = 10,
     processing_time: str | None = None,
 ) -> GmvStore:
     store = GmvStore(os.path.join(root, "store"))
     records = from_saved_offsets(source, saved, group_id, topic)
-    records = records.withWatermark("published_at", delay).dropDuplicatesWithinWatermark(
-        ["topic_partition", "record_offset"]
-    )
+    records = each_record_once(records, ["topic_partition", "record_offset"])
 
     def handler(batch_df: DataFrame, epoch_id: int) -> None:
         process_gmv_batch(batch_df, epoch_id, store, seconds)
@@ -179,20 +177,17 @@ def process_lateness_batch(
 
 
 def run_lateness_stream(
-    source: DataFrame, root: str, lateness_hours: float = 2.0, delay: str = "1 hour", seconds: int = 10,
+    source: DataFrame, root: str, lateness_hours: float = 2.0, seconds: int = 10,
     processing_time: str | None = None,
 ) -> LatenessStore:
     """Hourly order value with an opt-in lateness bound on creation time.
 
     An order counts only if its creation hour ends after the watermark: the largest
     creation time among orders of earlier arrival intervals minus the bound. Copies
-    of a record are dropped within a watermark on publication time, which copies
-    share, so the lateness rule itself sees every distinct order.
+    of a record are dropped by key before, so the rule sees every distinct order.
     """
     store = LatenessStore(os.path.join(root, "store"))
-    records = source.withWatermark("published_at", delay).dropDuplicatesWithinWatermark(
-        ["topic_partition", "record_offset"]
-    )
+    records = each_record_once(source, ["topic_partition", "record_offset"])
     lateness_us = int(lateness_hours * 3_600_000_000)
 
     def handler(batch_df: DataFrame, epoch_id: int) -> None:

@@ -1,7 +1,7 @@
 """Change-capture stream: new rows of the shop's order table become order messages.
 
-Entries delivered twice (same log position, identical rows) are dropped within a
-watermark on execution time; each micro-batch writes the messages of its insert
+Entries delivered twice (same log position, identical rows) are dropped by that
+position; each micro-batch writes the messages of its insert
 entries, keyed by (binlog_file, binlog_offset, row_index), to its own folder.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from shoppulse.operators.changes import insert_messages, order_insert_entries
 from shoppulse.sinks.batch_tables import BatchTable
-from shoppulse.streaming.runner import run_until_done, start_foreach_batch
+from shoppulse.streaming.runner import each_record_once, run_until_done, start_foreach_batch
 
 MESSAGES = T.StructType(
     [
@@ -38,13 +38,11 @@ def read_messages(spark: SparkSession, table: BatchTable) -> DataFrame:
 
 
 def run_order_insert_stream(
-    source: DataFrame, root: str, delay: str = "1 hour", processing_time: str | None = None
+    source: DataFrame, root: str, processing_time: str | None = None
 ) -> BatchTable:
     table = order_messages(os.path.join(root, "store"))
     # The filter commutes with dropping copies, so it runs first and keeps state small.
-    inserts = order_insert_entries(source).withWatermark("executed_at", delay).dropDuplicatesWithinWatermark(
-        ["binlog_file", "binlog_offset"]
-    )
+    inserts = each_record_once(order_insert_entries(source), ["binlog_file", "binlog_offset"])
 
     def handler(batch_df: DataFrame, epoch_id: int) -> None:
         msgs = insert_messages(batch_df).withColumn("batch_id", F.lit(epoch_id).cast("bigint"))

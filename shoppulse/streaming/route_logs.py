@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from shoppulse.operators.logs import topics_of, with_document
 from shoppulse.sinks.batch_tables import BatchTable
 from shoppulse.sinks.topics import archive_lines, read_archive
-from shoppulse.streaming.runner import run_until_done, start_foreach_batch
+from shoppulse.streaming.runner import each_record_once, run_until_done, start_foreach_batch
 
 ROUTED = T.StructType(
     [
@@ -55,11 +55,9 @@ class RouteStore:
         return read_archive(spark, self.archive_path)
 
 
-def deduplicated(records: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Drop copies of a record within a watermark on arrival time (copies share it)."""
-    return records.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(
-        ["topic_partition", "record_offset"]
-    )
+def deduplicated(records: DataFrame) -> DataFrame:
+    """Each record once, by its place in the topic."""
+    return each_record_once(records, ["topic_partition", "record_offset"])
 
 
 def process_route_batch(batch: DataFrame, epoch_id: int, store: RouteStore) -> None:

@@ -6,6 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 
+def each_record_once(records: DataFrame, keys: list[str]) -> DataFrame:
+    """Drops redelivered records by key, and no other record however late it arrives.
+
+    The keys already seen stay in the state store; sessions built by ``build_session`` keep
+    it on disk (RocksDB), so it may outgrow memory.
+    """
+    return records.dropDuplicates(keys)
+
+
 def start_foreach_batch(
     stream: DataFrame, handler, checkpoint: str, output_mode: str = "append",
     processing_time: str | None = None, query_name: str | None = None,

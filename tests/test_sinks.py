@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoppulse.sinks.batch_tables import BatchTable
+from shoppulse.sinks.topics import archive_lines, read_archive
+from tests.cases import BASE
 
 SCHEMA = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
 
@@ -51,3 +53,30 @@ def test_fold_is_transparent_and_idempotent(spark, scratch):
     table.fold(spark, 21, fold)
     assert summed(spark, table) == before
     assert table.folded_bound(spark) == 21
+
+
+def test_rows_of_folded_intervals_that_arrive_later_still_count(spark, scratch):
+    table = BatchTable(os.path.join(scratch, "t"), SCHEMA)
+    table.write_epoch(rows(spark, [("a", 1, 10)]), 0)
+    table.fold(spark, 20, lambda df: df)
+    table.write_epoch(rows(spark, [("a", 10, 11)]), 1)
+    assert summed(spark, table) == [("a", 11)]
+    table.fold(spark, 20, lambda df: df)
+    assert summed(spark, table) == [("a", 11)]
+
+
+def test_a_micro_batch_does_not_find_itself_in_a_snapshot(spark, scratch):
+    table = BatchTable(os.path.join(scratch, "t"), SCHEMA)
+    table.write_epoch(rows(spark, [("a", 1, 10)]), 0)
+    table.write_epoch(rows(spark, [("b", 2, 11)]), 1)
+    table.fold(spark, 20, lambda df: df)
+    assert [r.k for r in table.read_rows(spark, below_epoch=1).collect()] == ["a"]
+
+
+def test_archived_lines_are_added_to(spark, scratch):
+    lines = spark.createDataFrame([("x", BASE)], "value string, received_at timestamp")
+    archive_lines(lines, scratch)
+    archive_lines(lines, scratch)
+    archive_lines(lines, scratch, batch_label="again")
+    archive_lines(lines, scratch, batch_label="again")
+    assert read_archive(spark, scratch).count() == 3

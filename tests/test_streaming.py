@@ -1,6 +1,7 @@
 """Streams over several micro-batches: resume from the checkpoint, replay safely, fold."""
 
 import os
+from datetime import timedelta
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -189,3 +190,17 @@ def test_first_launch_stream_ignores_redelivered_records(spark, scratch):
     admissions = sorted((r.log_date, r.mid) for r in store.admission_rows(spark).collect())
     assert admissions == sorted(set(admissions))
     assert sorted(r.record_offset for r in store.first_launch_table(spark).collect()) == [0, 1, 3, 5, 7]
+
+
+def test_an_order_hours_behind_the_others_counts(spark, scratch):
+    src, root = os.path.join(scratch, "src"), os.path.join(scratch, "job")
+
+    def order(partition, hours, amount):
+        published = cases.BASE + timedelta(hours=hours)
+        payload = cases.order_payload("1", "2021-09-06 09:00:00", amount)
+        return spark.createDataFrame([(partition, 0, published, payload)], ORDER_TOPIC_RECORDS)
+
+    for hours, partition, amount in ((2, 0, "1.00"), (3, 1, "2.00"), (0, 2, "10.00")):
+        _append(order(partition, hours, amount), src)
+        store = SGMV.run_hourly_gmv_stream(spark.readStream.schema(ORDER_TOPIC_RECORDS).parquet(src), root)
+    assert [r.gmv for r in store.totals(spark).collect()] == [Decimal("13.00")]
