@@ -11,7 +11,6 @@ file says. Null and empty texts have no ids; ids outside the vocabulary decode t
 
 from __future__ import annotations
 
-import functools
 import heapq
 from collections.abc import Iterator
 
@@ -41,6 +40,7 @@ class BpeEncoder:
         self._ids = model["vocab"]
         self._load_merges([tuple(pair.split(" ")) if isinstance(pair, str) else tuple(pair) for pair in model["merges"]])
         self._load_words()
+        del model["merges"]
 
     def _load_merges(self, merges: list[tuple[str, str]]) -> None:
         ids, size = self._ids, max(self._ids.values()) + 1
@@ -159,13 +159,11 @@ class BpeEncoder:
         return found
 
 
-@functools.lru_cache(maxsize=2)
 def _encoder(path: str) -> WordIds:
     encoder = BpeEncoder(path)
     return WordIds(encoder.pieces, encoder.encode, MEMORY)
 
 
-@functools.lru_cache(maxsize=2)
 def _names(path: str) -> list[str | None]:
     """Token names by id; the last entry stands for ids outside the vocabulary."""
     ids = Tokenizer.from_file(path).get_vocab(with_added_tokens=True)
@@ -175,14 +173,13 @@ def _names(path: str) -> list[str | None]:
     return names
 
 
-def _encoded(texts: pa.Array, tokenizer: str) -> pa.Array:
-    found = list(_encoder(tokenizer)(texts.to_pylist()))
+def _encoded(texts: pa.Array, encoder: WordIds) -> pa.Array:
+    found = list(encoder(texts.to_pylist()))
     offsets = np.cumsum([0, *(ids.size for ids in found)]).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, np.concatenate([*found, np.empty(0, dtype="<u4")]).astype(np.int32))
 
 
-def _decoded(rows: pa.Array, tokenizer: str) -> pa.Array:
-    names = _names(tokenizer)
+def _decoded(rows: pa.Array, names: list[str | None]) -> pa.Array:
     ids = rows.flatten().fill_null(-1).to_numpy()
     ids = np.where((ids >= 0) & (ids < len(names)), ids, len(names) - 1)
     ends = np.cumsum(rows.value_lengths().fill_null(0).to_numpy())
@@ -191,12 +188,26 @@ def _decoded(rows: pa.Array, tokenizer: str) -> pa.Array:
 
 def encode(text: Column, tokenizer: str) -> Column:
     """The token ids of a text column, as ``array<int>``; special tokens are not added."""
-    return F.arrow_udf(lambda texts: _encoded(texts, tokenizer), "array<int>")(text)
+
+    @F.arrow_udf("array<int>")
+    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = _encoder(tokenizer)
+        for texts in batches:
+            yield _encoded(texts, encoder)
+
+    return token_ids(text)
 
 
 def decode(ids: Column, tokenizer: str) -> Column:
     """The text of a column of token ids: token names joined by one space, special tokens included."""
-    return F.arrow_udf(lambda rows: _decoded(rows, tokenizer), "string")(ids)
+
+    @F.arrow_udf("string")
+    def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        names = _names(tokenizer)
+        for rows in batches:
+            yield _decoded(rows, names)
+
+    return text(ids)
 
 
 def encode_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
@@ -204,10 +215,11 @@ def encode_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
     kept = documents.drop("token_ids", "decoded_text")
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, names = _encoder(tokenizer), _names(tokenizer)  # for this task only: idle workers hold no tables
         for batch in batches:
             for start in range(0, batch.num_rows, SLICE):
                 part = batch.slice(start, SLICE)
-                ids = _encoded(part["text"], tokenizer)
-                yield pa.RecordBatch.from_arrays([*part.columns, ids, _decoded(ids, tokenizer)], [*part.schema.names, "token_ids", "decoded_text"])
+                ids = _encoded(part["text"], encoder)
+                yield pa.RecordBatch.from_arrays([*part.columns, ids, _decoded(ids, names)], [*part.schema.names, "token_ids", "decoded_text"])
 
     return kept.mapInArrow(coded, StructType([*kept.schema.fields, StructField("token_ids", ArrayType(IntegerType())), StructField("decoded_text", StringType())]))

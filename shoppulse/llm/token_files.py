@@ -11,7 +11,6 @@ one come first. Null and empty texts consist of the end token alone.
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -68,7 +67,6 @@ class _LibraryEncoder:
         return [data[start:end] for start, end in zip([0, *ends], ends)]
 
 
-@functools.lru_cache(maxsize=2)
 def _encoder(path: str) -> WordIds:
     encoder = _LibraryEncoder(path)
     return WordIds(encoder.pieces, encoder.encode)
@@ -91,11 +89,12 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str, end_id: int =
     ending = np.array([end_id], dtype="<u4")
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(tokenizer)
         part, start, size, doc_ids, coded = TaskContext.get().partitionId(), 0, 0, [], []
         for batch in batches:
             into = batch.schema.field("doc_id").type
             shape = pa.schema([("part", pa.int32()), ("start", pa.int64()), ("n_tokens", pa.int64()), ("doc_ids", pa.list_(into)), ("lengths", pa.list_(pa.int32())), ("ranked", pa.binary()), ("control", pa.binary()), ("data", pa.binary())])
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), _encoder(tokenizer)(batch["text"].to_pylist())):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder(batch["text"].to_pylist())):
                 doc_ids.append(doc_id)
                 coded.append(np.concatenate([ids, ending]))
                 size += ids.size + 1
