@@ -71,9 +71,10 @@ def _plan(sized: DataFrame, weights: Sequence[float], share: float, max_epochs:
         """inline(aggregate(classes,
              named_struct('missing', target - whole * source_size, 'left', source_size, 'cuts', cast(array() as array<struct<length_class: int, cut: int>>)),
              (state, class) -> transform(array(aggregate(class.slices,
-                 named_struct('taken', 0L, 'cut', -1),
-                 (at, next) -> if(at.taken + next.size / 2D < coalesce(try_divide(state.missing * class.size, state.left), 0),
-                                  named_struct('taken', at.taken + next.size, 'cut', next.slice), at))),
+                 named_struct('taken', 0L, 'cut', -1, 'open', true),
+                 (at, next) -> if(at.open and at.taken + next.size / 2D < coalesce(try_divide(state.missing * class.size, state.left), 0),
+                                  named_struct('taken', at.taken + next.size, 'cut', next.slice, 'open', true),
+                                  named_struct('taken', at.taken, 'cut', at.cut, 'open', false)))),
                found -> named_struct('missing', state.missing - found.taken, 'left', state.left - class.size,
                                      'cuts', array_append(state.cuts, named_struct('length_class', class.length_class, 'cut', found.cut))))[0],
              state -> state.cuts))""",

@@ -30,7 +30,7 @@ MIN_WORDS = 20
 MAX_REPEATED = 0.3
 
 #: Standard deviations for log words, log word length, and the roots of symbols per character, repeated lines per word and repeated words per word.
-PRIOR = (1.5, 0.25, 0.2, 0.1, 0.2)
+PRIOR = (1.5, 0.25, 0.1, 0.1, 0.2)
 FLOOR = (0.3, 0.1, 0.12, 0.05, 0.12)
 #: Weight of the prior in rows, the part of a group that estimates rest on, steps, and the squared distance that rejects.
 PRIOR_ROWS = 50

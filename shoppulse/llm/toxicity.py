@@ -26,8 +26,8 @@ from .hashing import NON_LETTERS, word_hashes
 from .sampling import some_rows
 
 #: About the most texts that training reads: confirmed toxic ones and unlabelled ones.
-TOXIC_SAMPLE = 3000
-UNLABELLED_SAMPLE = 6000
+TOXIC_SAMPLE = 2000
+UNLABELLED_SAMPLE = 4000
 #: Most words that the model keeps. Toxic texts must have them so many times as often as unlabelled
 #: ones, which leaves out words that only tell a language, and by so many standard errors.
 WORDS = 400
@@ -109,7 +109,7 @@ def _words(texts: DataFrame) -> list[np.ndarray]:
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array([words_of(text).tobytes() for text in batch["text"].to_pylist()], pa.binary())], ["words"])
+            yield pa.RecordBatch.from_arrays([pa.array([words_of(text.as_py()).tobytes() for text in batch["text"]], pa.binary())], ["words"])
 
     return [np.frombuffer(row.words, dtype=np.uint64) for row in texts.select("text").mapInArrow(words, "words binary").collect()]
 
@@ -133,6 +133,6 @@ def score(text: Column, model: Model) -> Column:
 
     @F.arrow_udf("double")
     def scores(texts: pa.Array) -> pa.Array:
-        return pa.array([model.score(text) for text in texts.to_pylist()], pa.float64())
+        return pa.array([model.score(text.as_py()) for text in texts], pa.float64())
 
     return scores(text)
