@@ -35,7 +35,8 @@ BANDS, ROWS = 25, 5
 COORDINATES = BANDS * ROWS
 #: Darts expected for each document: enough to leave no coordinate empty in 19 of 20; the others are thrown again, twice as long.
 DARTS = COORDINATES * (np.log(COORDINATES) + 3)
-_GROUP = 300_000
+#: Shingles whose darts are thrown together.
+_GROUP = 100_000
 _UNIT = 2.0**-53
 
 
@@ -99,11 +100,11 @@ def _signed(documents: DataFrame) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, start, size, found = batch["text"].to_pylist(), 0, 0, []
-            for end, text in enumerate(texts, 1):
-                found.append(shingles(text))
+            start, size, found = 0, 0, []
+            for end, text in enumerate(batch["text"], 1):
+                found.append(shingles(text.as_py()))
                 size += found[-1][1].size
-                if size < _GROUP and end < len(texts):
+                if size < _GROUP and end < batch.num_rows:
                     continue
                 sizes = [own.size for _, own in found]
                 elements = np.concatenate([own for _, own in found])
