@@ -25,8 +25,8 @@ from .word_ids import WordIds
 from .word_pieces import WordPieces
 
 #: Documents that are coded at a time, and memory for pieces already met.
-SLICE = 500
-MEMORY = 80_000_000
+SLICE = 200
+MEMORY = 40_000_000
 _NEVER = np.int64(1) << 60
 
 
@@ -164,9 +164,9 @@ def _encoder(path: str) -> WordIds:
     return WordIds(encoder.pieces, encoder.encode, MEMORY)
 
 
-def _names(path: str) -> list[str | None]:
+def _names(tokenizer: Tokenizer) -> list[str | None]:
     """Token names by id; the last entry stands for ids outside the vocabulary."""
-    ids = Tokenizer.from_file(path).get_vocab(with_added_tokens=True)
+    ids = tokenizer.get_vocab(with_added_tokens=True)
     names: list[str | None] = [None] * (max(ids.values()) + 2)
     for name, token in ids.items():
         names[token] = name
@@ -203,7 +203,7 @@ def decode(ids: Column, tokenizer: str) -> Column:
 
     @F.arrow_udf("string")
     def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        names = _names(tokenizer)
+        names = _names(Tokenizer.from_file(tokenizer))
         for rows in batches:
             yield _decoded(rows, names)
 
@@ -215,11 +215,14 @@ def encode_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
     kept = documents.drop("token_ids", "decoded_text")
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, names = _encoder(tokenizer), _names(tokenizer)  # for this task only: idle workers hold no tables
+        pa.default_memory_pool().release_unused()  # what earlier tasks of this worker left
+        tables = BpeEncoder(tokenizer)  # for this task only: idle workers hold no tables
+        encoder, names = WordIds(tables.pieces, tables.encode, MEMORY), _names(tables.pieces.library)
         for batch in batches:
             for start in range(0, batch.num_rows, SLICE):
                 part = batch.slice(start, SLICE)
                 ids = _encoded(part["text"], encoder)
                 yield pa.RecordBatch.from_arrays([*part.columns, ids, _decoded(ids, names)], [*part.schema.names, "token_ids", "decoded_text"])
+        pa.default_memory_pool().release_unused()
 
     return kept.mapInArrow(coded, StructType([*kept.schema.fields, StructField("token_ids", ArrayType(IntegerType())), StructField("decoded_text", StringType())]))
