@@ -15,14 +15,25 @@ from shoppulse.llm.jobs import word_tokenizer
 from shoppulse.llm.storage import new_folder
 
 
+#: Documents that Spark hands to Python at a time; its own default would hold 10,000 texts in memory several times over.
+DOCUMENTS_AT_A_TIME = 1000
+
+
+def _few_at_a_time(spark: SparkSession) -> None:
+    """Holds for the session from now on, since a stage's plan runs only when its result is written."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", DOCUMENTS_AT_A_TIME)
+
+
 def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leaves out documents that are likelier toxic than not, by a model trained on the folder's labels."""
+    _few_at_a_time(spark)
     model = toxicity.train(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return docs.where(toxicity.score(F.col("text"), model) < 0.5)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Takes lines that repeat an earlier one out of the texts, and documents of which no word is left."""
+    _few_at_a_time(spark)
     done = line_dedup.without_repeated_lines(docs)
     emptied = (F.col("n_removed") > 0) & ~F.col("document.text").rlike(r"[^\x20\x09-\x0D]")
     return done.where(~F.coalesce(emptied, F.lit(False))).select("document.*")
@@ -30,6 +41,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps one document of each class of near duplicates."""
+    _few_at_a_time(spark)
     return near_dedup.without_near_duplicates(docs)
 
 
@@ -40,6 +52,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Adds each document's token ids, and the text that they decode to."""
+    _few_at_a_time(spark)
     return bpe.encode_documents(docs, word_tokenizer())
 
 

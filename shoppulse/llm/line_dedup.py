@@ -33,7 +33,7 @@ MIN_WORDS = 5
 WORDS_PER_EDIT = 10
 #: Up to so many lines (of about 40 bytes) that need variants are broadcast to their documents; beyond, both are shuffled.
 BROADCAST_LINES = 500_000
-_GROUP_CHARS = 2_000_000
+_GROUP_CHARS = 500_000
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -109,15 +109,18 @@ def _occurrences(rows: DataFrame) -> DataFrame:
     """``doc_id``, ``digest`` and ``line`` of each line long enough, its hash as ``key`` and those of its ``halves``."""
 
     @F.arrow_udf("array<struct<line: int, key: bigint, halves: array<bigint>>>")
-    def listed(texts: pa.Array) -> pa.Array:
-        parts, owners = [], []
-        for start, lines in _groups(texts.to_pylist()):
-            own = np.flatnonzero(lines.size >= MIN_WORDS)
-            fields = [pa.array(lines.line[own].astype(np.int32)), _long(lines.hashes(lines.first[own], lines.size[own])), _halves(lines, own)]
-            parts.append(pa.StructArray.from_arrays(fields, ["line", "key", "halves"]))
-            owners.append(start + lines.text[own])
-        found = np.concatenate(owners)
-        return pa.ListArray.from_arrays(np.searchsorted(found, np.arange(len(texts) + 1)).astype(np.int32), pa.concat_arrays(parts))
+    def listed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            parts, owners = [], []
+            for start, lines in _groups(texts.to_pylist()):
+                own = np.flatnonzero(lines.size >= MIN_WORDS)
+                fields = [pa.array(lines.line[own].astype(np.int32)), _long(lines.hashes(lines.first[own], lines.size[own])), _halves(lines, own)]
+                parts.append(pa.StructArray.from_arrays(fields, ["line", "key", "halves"]))
+                owners.append(start + lines.text[own])
+            found = np.concatenate(owners)
+            yield pa.ListArray.from_arrays(np.searchsorted(found, np.arange(len(texts) + 1)).astype(np.int32), pa.concat_arrays(parts))
+            del texts, parts, fields
+            pa.default_memory_pool().release_unused()  # idle workers would keep it
 
     return rows.select("doc_id", "digest", F.inline(listed("text")))
 
@@ -191,17 +194,20 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
     staying = _by_document(staying, F.col("place.line"))
 
     @F.arrow_udf("struct<text: string, n_lines: int, n_removed: int>")
-    def remaining(texts: pa.Array, staying: pa.Array) -> pa.Array:
-        out, texts, staying = [], texts.to_pylist(), staying.to_pylist()
-        for start, lines in _groups(texts):
-            own = lines.size >= MIN_WORDS
-            numbers, bounds = lines.line[own].tolist(), np.searchsorted(lines.text[own], np.arange(len(texts) - start + 1)).tolist()
-            for k in range(lines.texts):
-                text, gone = texts[start + k], set(numbers[bounds[k] : bounds[k + 1]]).difference(staying[start + k] or ())
-                split = [] if text is None else text.split("\n")
-                left = "\n".join([line for n, line in enumerate(split) if n not in gone]) if gone else text
-                out.append({"text": left, "n_lines": len(split), "n_removed": len(gone)})
-        return pa.array(out, pa.struct([("text", pa.string()), ("n_lines", pa.int32()), ("n_removed", pa.int32())]))
+    def remaining(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, staying in batches:
+            out, texts, staying = [], texts.to_pylist(), staying.to_pylist()
+            for start, lines in _groups(texts):
+                own = lines.size >= MIN_WORDS
+                numbers, bounds = lines.line[own].tolist(), np.searchsorted(lines.text[own], np.arange(len(texts) - start + 1)).tolist()
+                for k in range(lines.texts):
+                    text, gone = texts[start + k], set(numbers[bounds[k] : bounds[k + 1]]).difference(staying[start + k] or ())
+                    split = [] if text is None else text.split("\n")
+                    left = "\n".join([line for n, line in enumerate(split) if n not in gone]) if gone else text
+                    out.append({"text": left, "n_lines": len(split), "n_removed": len(gone)})
+            yield pa.array(out, pa.struct([("text", pa.string()), ("n_lines", pa.int32()), ("n_removed", pa.int32())]))
+            del texts, staying, out
+            pa.default_memory_pool().release_unused()
 
     joined = documents.select(F.struct("*").alias("document"), "doc_id", F.xxhash64("text").alias("digest")).join(staying, F.expr(_SAME_DOCUMENT), "left")
     done = joined.select("document", remaining("document.text", "lines").alias("left"))

@@ -112,6 +112,7 @@ def _signed(documents: DataFrame) -> DataFrame:
                 nodes = pa.array([digest if own.size else None for digest, own in found], pa.binary())
                 yield pa.RecordBatch.from_arrays([batch["doc_id"][start:end], batch["row"][start:end], nodes, pa.ListArray.from_arrays(np.arange(0, bands.size + 1, BANDS, dtype=np.int32), bands.ravel())], ["doc_id", "row", "node", "bands"])
                 start, size, found = end, 0, []
+        pa.default_memory_pool().release_unused()  # idle workers would keep it
 
     return kept.mapInArrow(sign, f"doc_id {kept.schema['doc_id'].dataType.simpleString()}, row struct<high: bigint, low: int>, node binary, bands array<bigint>")
 
@@ -120,8 +121,10 @@ def _shingle_sets(documents: DataFrame, nodes: DataFrame) -> DataFrame:
     """``node`` and its shingles as 32-bit hashes, for nodes with the ``row`` of one of their documents."""
 
     @F.arrow_udf("array<int>")
-    def hashes(texts: pa.Array) -> pa.Array:
-        return pa.array([shingles(text)[1].astype(np.uint32).view(np.int32) for text in texts.to_pylist()], pa.list_(pa.int32()))
+    def hashes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.array([shingles(text.as_py())[1].astype(np.uint32).view(np.int32) for text in texts], pa.list_(pa.int32()))
+        pa.default_memory_pool().release_unused()
 
     texts = documents.select(row_key().alias("row"), "text").join(nodes.select("row", "node"), "row")
     return texts.select("node", hashes("text").alias("shingles")).dropDuplicates(["node"])
