@@ -31,10 +31,10 @@ def order_insert_entries(
 
 def filter_order_inserts(entries: DataFrame, **table) -> DataFrame:
     """(binlog_file, binlog_offset, executed_at, row_count) of each order-insert entry."""
-    kept = distinct_records(order_insert_entries(entries, **table), _KEYS)
-    return kept.select(
+    kept = order_insert_entries(entries, **table).select(
         *_KEYS, "executed_at", _row_count().cast("int").alias("row_count")
     )
+    return distinct_records(kept, _KEYS)
 
 
 def _row_count():
@@ -96,7 +96,10 @@ def order_inserts_last_row_only(entries: DataFrame) -> DataFrame:
 
 def change_feed_volume(entries: DataFrame, offset_hours: int = LOCAL_UTC_OFFSET_HOURS) -> DataFrame:
     """Row-change entries and row images per (local day, database, table, operation)."""
-    rows = read_change_feed(entries).where(F.col("entry_type") == "ROWDATA")
+    rows = entries.where(F.col("entry_type") == "ROWDATA").select(
+        *_KEYS, "executed_at", "schema_name", "table_name", "event_type", _row_count().alias("row_count")
+    )
+    rows = distinct_records(rows, _KEYS)
     return rows.groupBy(
         timestamp_local_date(F.col("executed_at"), offset_hours).alias("exec_date"),
         "schema_name",
@@ -104,5 +107,5 @@ def change_feed_volume(entries: DataFrame, offset_hours: int = LOCAL_UTC_OFFSET_
         "event_type",
     ).agg(
         F.count(F.lit(1)).alias("entries"),
-        F.sum(_row_count()).cast("bigint").alias("row_count"),
+        F.sum("row_count").cast("bigint").alias("row_count"),
     )

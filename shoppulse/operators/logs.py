@@ -41,10 +41,10 @@ def read_app_logs(records: DataFrame) -> DataFrame:
 
 def app_log_rejects(records: DataFrame) -> DataFrame:
     """Records whose line is not a JSON object, with reason 'empty', 'not_object' or 'bad_json'."""
-    docs = with_document(distinct_records(records, _KEYS))
-    return docs.where(F.col("kind") != "object").select(
+    rejects = with_document(records).where(F.col("kind") != "object").select(
         *_KEYS, "received_at", "line", F.col("kind").alias("reason")
     )
+    return distinct_records(rejects, _KEYS)
 
 
 def topics_of(doc, sections=LOG_TOPICS):
@@ -175,7 +175,7 @@ def epoch_date_hour(records: DataFrame, offset_hours: int = LOCAL_UTC_OFFSET_HOU
 
 def topic_volume_by_hour(records: DataFrame, offset_hours: int = LOCAL_UTC_OFFSET_HOURS) -> DataFrame:
     """Routed rows per (local arrival date, arrival hour, topic)."""
-    routed = route_logs(records)
+    routed = distinct_records(route_logs(records, deduplicate=False).drop("value"), _KEYS)
     return (
         routed.groupBy(
             timestamp_local_date(F.col("received_at"), offset_hours).alias("arrival_date"),
@@ -192,7 +192,8 @@ def reject_counts(records: DataFrame, offset_hours: int = LOCAL_UTC_OFFSET_HOURS
     Two sources: 'app_log' (lines that are not JSON objects) and 'startup_log'
     (startup records that are not valid launches).
     """
-    lines = app_log_rejects(records).select(
+    bad_lines = with_document(records).where(F.col("kind") != "object")
+    lines = distinct_records(bad_lines.select(*_KEYS, "received_at", F.col("kind").alias("reason")), _KEYS).select(
         F.lit("app_log").alias("source"), "received_at", "reason"
     )
     cand = startup_candidates(records, offset_hours).where(F.col("reason").isNotNull())

@@ -93,10 +93,9 @@ def resume_from_offsets(records: DataFrame, saved: DataFrame, group_id: str, top
     starts = saved.where((F.col("group_id") == F.lit(group_id)) & (F.col("topic") == F.lit(topic))).select(
         "topic_partition", F.col("next_offset").alias("_start")
     )
-    recs = records.dropDuplicates(_POS)
-    joined = recs.join(F.broadcast(starts), "topic_partition", "left")
+    joined = records.join(F.broadcast(starts), "topic_partition", "left")
     kept = joined.where(F.col("_start").isNull() | (F.col("record_offset") >= F.col("_start")))
-    return kept.drop("_start")
+    return kept.drop("_start").dropDuplicates(_POS)
 
 
 def commit_offsets(

@@ -6,6 +6,8 @@ depend on the order in which records are read.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -69,16 +71,17 @@ def orders_with_copies(records: DataFrame) -> DataFrame:
     return cand.where(F.col("reason").isNull()).select(*ORDER_COLUMNS)
 
 
-def parse_orders(records: DataFrame, strict: bool = False) -> DataFrame:
-    """Valid orders, one per record (copies removed after parsing, on the small rows).
+def parse_orders(records: DataFrame, strict: bool = False, columns: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
+    """Valid orders, one per record, with the record's key and the given ``columns``.
 
-    With ``strict`` an invalid order message raises instead of being set aside.
+    Copies are removed after parsing, and only these columns are shuffled for it. With ``strict`` an invalid order message raises instead of being set aside.
     """
     if strict:
         from shoppulse.operators.logs import raise_on_rejects
 
         raise_on_rejects(order_rejects(records), "order message")
-    return distinct_records(orders_with_copies(records), _KEYS)
+    kept = _KEYS + [name for name in columns if name not in _KEYS]
+    return distinct_records(orders_with_copies(records).select(*kept), _KEYS)
 
 
 def order_rejects(records: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from shoppulse.operators import logs
 from shoppulse.operators import offsets as OFF
 from shoppulse.operators import orders as O
 from shoppulse.plans import reports as R
-from shoppulse.schemas import FIRST_LAUNCH_COLUMNS
+from shoppulse.schemas import FIRST_LAUNCH_COLUMNS, ORDER_COLUMNS
 from shoppulse.session import new_work_dir
 from shoppulse.sinks.topics import archive_lines, read_archive, read_topics, write_topics
 from shoppulse.sources.tables import read_table, read_table_stream
@@ -231,13 +231,14 @@ def _order_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "order_topic_records")
 
 
-def _orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return O.parse_orders(_order_records(spark, tables_dir))
+def _orders(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Valid orders with the ``columns`` that a job needs, so that no others are shuffled."""
+    return O.parse_orders(_order_records(spark, tables_dir), columns=columns)
 
 
 def parse_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid order messages as typed rows."""
-    return _orders(spark, tables_dir)
+    return _orders(spark, tables_dir, *ORDER_COLUMNS)
 
 
 def order_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -252,42 +253,42 @@ def order_date_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hourly_gmv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order value per creation date and hour."""
-    return O.hourly_gmv(_orders(spark, tables_dir))
+    return O.hourly_gmv(_orders(spark, tables_dir, "create_date", "create_hour", "total_amount"))
 
 
 def gmv_by_date(spark: SparkSession, tables_dir: str, date: str = ORDER_REPORT_DATE) -> DataFrame:
     """Order value of ``date``."""
-    return O.gmv_by_date(_orders(spark, tables_dir), date)
+    return O.gmv_by_date(_orders(spark, tables_dir, "create_date", "total_amount"), date)
 
 
 def gmv_by_hour(spark: SparkSession, tables_dir: str, date: str = ORDER_REPORT_DATE) -> DataFrame:
     """Order value of ``date`` per hour."""
-    return O.gmv_by_hour(_orders(spark, tables_dir), date)
+    return O.gmv_by_hour(_orders(spark, tables_dir, "create_date", "create_hour", "total_amount"), date)
 
 
 def gmv_all_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order value and count per creation date."""
-    return O.gmv_all_dates(_orders(spark, tables_dir))
+    return O.gmv_all_dates(_orders(spark, tables_dir, "create_date", "total_amount"))
 
 
 def gmv_by_province(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order value and count per creation date and province."""
-    return O.gmv_by_province(_orders(spark, tables_dir))
+    return O.gmv_by_province(_orders(spark, tables_dir, "create_date", "province_id", "total_amount"))
 
 
 def repeated_order_inserts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders carried by more than one message."""
-    return O.repeated_order_inserts(_orders(spark, tables_dir))
+    return O.repeated_order_inserts(_orders(spark, tables_dir, "id", "published_at", "total_amount"))
 
 
 def order_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate order-value percentiles per creation date."""
-    return O.order_amount_quantiles(_orders(spark, tables_dir))
+    return O.order_amount_quantiles(_orders(spark, tables_dir, "create_date", "total_amount"))
 
 
 def order_lateness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order messages per publication day and delay bucket."""
-    return O.order_lateness_profile(_orders(spark, tables_dir))
+    return O.order_lateness_profile(_orders(spark, tables_dir, "published_at", "create_time"))
 
 
 # -- change feed -----------------------------------------------------------------------------
@@ -367,7 +368,7 @@ def commit_offsets(spark: SparkSession, tables_dir: str, group_id: str = GMV_GRO
 
 def daily_totals(spark: SparkSession, tables_dir: str, date: str = REPORT_DATE) -> DataFrame:
     """Headline rows for ``date``: active devices, new devices, order value."""
-    return R.daily_totals(_launch_copies(spark, tables_dir), _orders(spark, tables_dir), date)
+    return R.daily_totals(_launch_copies(spark, tables_dir), _orders(spark, tables_dir, "create_date", "total_amount"), date)
 
 
 def dau_today_vs_yesterday(spark: SparkSession, tables_dir: str, date: str = REPORT_DATE) -> DataFrame:
@@ -377,7 +378,7 @@ def dau_today_vs_yesterday(spark: SparkSession, tables_dir: str, date: str = REP
 
 def gmv_today_vs_yesterday(spark: SparkSession, tables_dir: str, date: str = ORDER_REPORT_DATE) -> DataFrame:
     """Hourly order value of ``date`` and the day before."""
-    return R.gmv_today_vs_yesterday(_orders(spark, tables_dir), date)
+    return R.gmv_today_vs_yesterday(_orders(spark, tables_dir, "create_date", "create_hour", "total_amount"), date)
 
 
 def hours_to_map(spark: SparkSession, tables_dir: str, date: str = REPORT_DATE) -> DataFrame:
@@ -500,7 +501,7 @@ def archive_raw_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_orders_per_batch(spark: SparkSession, tables_dir: str, lateness_hours: float = 2.0) -> DataFrame:
     """Orders dropped per 10-second publication batch by the lateness bound of the order-value stream."""
-    return O.late_orders_per_batch(_orders(spark, tables_dir), int(lateness_hours * 3_600_000_000))
+    return O.late_orders_per_batch(_orders(spark, tables_dir, "published_at", "create_time"), int(lateness_hours * 3_600_000_000))
 
 
 def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

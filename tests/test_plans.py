@@ -43,3 +43,22 @@ def test_stored_first_launch_table_prunes_dates(spark, data_root, scratch):
     rows = store.launches.read_rows(spark).where(F.col("log_date") == "2026-04-03")
     filters = re.search(r"PartitionFilters: \[([^\]]*)\]", plan_of(rows)).group(1)
     assert re.search(r"\(log_date#\d+ = ", filters)
+
+
+def shuffled_by(df):
+    """Names of the columns whose values the plan's shuffles use as keys."""
+    return set(re.findall(r"(\w+)#\d+", " ".join(re.findall(r"hashpartitioning\((.*?), \d+\)", plan_of(df)))))
+
+
+def test_copies_are_removed_on_needed_columns_only(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    keys = {"topic_partition", "record_offset"}
+    assert shuffled_by(catalog.hourly_gmv(spark, tables)) == keys | {"create_date", "create_hour", "total_amount"}
+    assert not {"line", "value"} & shuffled_by(catalog.topic_volume_by_hour(spark, tables))
+    assert not {"line", "payload"} & shuffled_by(catalog.reject_summary(spark, tables))
+    assert "row_images" not in plan_of(catalog.change_feed_volume(spark, tables)).split("Exchange")[1]
+
+
+def test_rejected_lines_are_found_before_the_shuffle(spark, data_root):
+    plan = plan_of(catalog.app_log_rejects(spark, os.path.join(data_root, "sf0.001")))
+    assert plan.index("Exchange hashpartitioning") < plan.index("Generate explode")
