@@ -172,22 +172,31 @@ def event_time_us(orders: DataFrame) -> Column:
 
 
 def watermarked_orders(
-    orders: DataFrame, lateness_us: int, seconds: int = BATCH_SECONDS, prior_max_us: int | None = None
+    orders: DataFrame, lateness_us: int, seconds: int = BATCH_SECONDS, earlier: DataFrame | None = None
 ) -> DataFrame:
     """Orders with their publication batch and the watermark in force before that batch.
 
     The watermark before batch b is the largest event time of the orders in earlier
-    batches (and ``prior_max_us``, the largest seen by earlier runs) minus the
-    lateness bound; NULL before anything was seen. The running maximum is taken over
-    a per-batch summary, one row per batch interval.
+    batches minus the lateness bound; NULL before anything was seen. ``earlier`` has the
+    largest event time ``max_event_us`` by ``batch_id`` of orders read before, also those
+    of the same batches. The running maximum is taken over one row per batch within each
+    day, and over one row per day across days.
     """
     o = orders.withColumn("_b", batch_id(F.col("published_at"), seconds)).withColumn("_event_us", event_time_us(orders))
-    per_batch = o.groupBy("_b").agg(F.max("_event_us").alias("_mx"))
-    earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    running = F.max("_mx").over(earlier)
-    if prior_max_us is not None:
-        running = F.greatest(running, F.lit(prior_max_us))
-    marks = per_batch.select("_b", "_mx", (running - F.lit(lateness_us)).alias("_watermark"))
+    seen = o.select("_b", F.col("_event_us").alias("_mx"))
+    if earlier is not None:
+        seen = seen.union(earlier.select("batch_id", "max_event_us"))
+    per_batch = seen.groupBy("_b").agg(F.max("_mx").alias("_mx"))
+    per_batch = per_batch.withColumn("_day", F.floor(F.col("_b") * F.lit(seconds) / F.lit(86_400)))
+    within = Window.partitionBy("_day").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    across = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = per_batch.groupBy("_day").agg(F.max("_mx").alias("_day_mx")).select(
+        "_day", F.max("_day_mx").over(across).alias("_before")
+    )
+    running = F.greatest(F.col("_within"), F.col("_before"))
+    marks = per_batch.withColumn("_within", F.max("_mx").over(within)).join(days, "_day").select(
+        "_b", (running - F.lit(lateness_us)).alias("_watermark")
+    )
     return o.join(marks, "_b")
 
 

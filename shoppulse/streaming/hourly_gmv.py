@@ -136,7 +136,7 @@ MAX_EVENT = T.StructType([T.StructField("max_event_us", T.LongType())])
 
 
 class LatenessStore:
-    """Tables of the lateness-bounded stream: counted sums, drops and the event-time high mark."""
+    """Tables of the lateness-bounded stream: counted sums, drops and each interval's latest event time."""
 
     def __init__(self, root: str):
         self.sums = BatchTable(os.path.join(root, "hourly_sums"), HOURLY_SUMS)
@@ -146,19 +146,18 @@ class LatenessStore:
     def totals(self, spark: SparkSession) -> DataFrame:
         return fold_sums(self.sums.read_rows(spark)).select("create_date", "create_hour", "gmv")
 
-    def prior_max(self, spark: SparkSession, epoch_id: int) -> int | None:
-        """Largest event time seen by earlier epochs (one number)."""
-        row = self.marks.read_rows(spark, below_epoch=epoch_id).agg(F.max("max_event_us").alias("m")).collect()
-        return row[0]["m"] if row else None
+    def earlier_marks(self, spark: SparkSession, epoch_id: int) -> DataFrame:
+        """Largest event time that earlier epochs saw in each arrival interval (``batch_id``)."""
+        return self.marks.read_rows(spark, below_epoch=epoch_id)
 
 
 def process_lateness_batch(
     batch: DataFrame, epoch_id: int, store: LatenessStore, lateness_us: int, seconds: int
 ) -> None:
-    """Apply the watermark rule per arrival interval, seeded by earlier epochs' high mark."""
+    """Apply the watermark rule per arrival interval, also to intervals that earlier epochs began."""
     spark = batch.sparkSession
     orders = order_candidates(batch).where(F.col("reason").isNull()).drop("reason", "payload").distinct()
-    marked = watermarked_orders(orders, lateness_us, seconds, store.prior_max(spark, epoch_id)).persist()
+    marked = watermarked_orders(orders, lateness_us, seconds, store.earlier_marks(spark, epoch_id)).persist()
     try:
         hour_start = F.col("_event_us") - F.pmod(F.col("_event_us"), F.lit(3_600_000_000))
         on_time = F.col("_watermark").isNull() | (hour_start + F.lit(3_600_000_000) > F.col("_watermark"))
@@ -170,8 +169,8 @@ def process_lateness_batch(
             batch_id_start(F.col("_b"), seconds).alias("batch_start"), "dropped_orders", F.col("_b").alias("batch_id")
         )
         store.dropped.write_epoch(dropped, epoch_id)
-        high = marked.agg(F.max("_event_us").alias("max_event_us")).where(F.col("max_event_us").isNotNull())
-        store.marks.write_epoch(high.withColumn("batch_id", F.lit(epoch_id).cast("bigint")), epoch_id)
+        high = marked.groupBy(F.col("_b").alias("batch_id")).agg(F.max("_event_us").alias("max_event_us"))
+        store.marks.write_epoch(high, epoch_id)
     finally:
         marked.unpersist()
 

@@ -204,3 +204,18 @@ def test_an_order_hours_behind_the_others_counts(spark, scratch):
         _append(order(partition, hours, amount), src)
         store = SGMV.run_hourly_gmv_stream(spark.readStream.schema(ORDER_TOPIC_RECORDS).parquet(src), root)
     assert [r.gmv for r in store.totals(spark).collect()] == [Decimal("13.00")]
+
+
+def test_lateness_does_not_depend_on_where_micro_batches_are_cut(spark, scratch):
+    src, root = os.path.join(scratch, "src"), os.path.join(scratch, "job")
+    orders = cases.order_records(spark, [
+        (0, 0, 0, "1", "2021-09-06 10:30:00", "1.00"),
+        (0, 0, 1, "2", "2021-09-06 06:30:00", "2.00"),  # same interval, so the first order does not close its hour
+        (1, 0, 2, "3", "2021-09-06 06:40:00", "4.00"),
+    ])
+    for offset in range(3):
+        _append(orders.where(F.col("record_offset") == offset), src)
+        stream = spark.readStream.schema(ORDER_TOPIC_RECORDS).parquet(src)
+        store = SGMV.run_lateness_stream(stream, root, lateness_hours=3)
+    assert {r.create_hour: r.gmv for r in store.totals(spark).collect()} == {"10": Decimal("1.00"), "06": Decimal("2.00")}
+    assert [r.dropped_orders for r in store.dropped.read_rows(spark).collect()] == [1]
