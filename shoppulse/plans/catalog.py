@@ -413,7 +413,7 @@ def read_result_table(spark: SparkSession, tables_dir: str, date: str = REPORT_D
     """One date of the stored first-launch table, read back with its declared types."""
     store = _first_launch_store(spark, tables_dir)
     rows = store.launches.read_rows(spark).where(F.col("log_date") == F.lit(date))
-    return L.keep_first(rows, ["log_date", "mid"], [F.col("batch_id").desc()]).select(*FIRST_LAUNCH_COLUMNS)
+    return SFL.latest_rows(rows)
 
 
 def compact_first_launch_batches(

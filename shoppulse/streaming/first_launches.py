@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from shoppulse.config import BATCH_SECONDS, SEEN_SET_TTL_HOURS
 from shoppulse.functions.time import batch_id, batch_id_start
 from shoppulse.operators import admissions as A
-from shoppulse.operators.launches import FIRST_LAUNCH_ORDER, keep_first
+from shoppulse.operators.launches import FIRST_LAUNCH_ORDER, first_launch_order, keep_first
 from shoppulse.operators.logs import launches_with_copies, startup_candidates
 from shoppulse.schemas import FIRST_LAUNCH_COLUMNS, FIRST_LAUNCH_TABLE, LAUNCH_COLUMNS
 from shoppulse.sinks.batch_tables import BatchTable
@@ -71,9 +71,17 @@ def first_launch_batch_table(root: str) -> BatchTable:
     return BatchTable(root, _STORED_LAUNCH, ["log_date"])
 
 
+def latest_batch(rows: DataFrame) -> DataFrame:
+    """Stored rows, one per (log_date, mid): the first launch of its latest batch.
+
+    Micro-batches that split an arrival interval may each have stored a launch of it.
+    """
+    return keep_first(rows, ["log_date", "mid"], [F.col("batch_id").desc(), *first_launch_order()])
+
+
 def latest_rows(rows: DataFrame) -> DataFrame:
-    """Per (log_date, mid), the row of the latest batch."""
-    return keep_first(rows, ["log_date", "mid"], [F.col("batch_id").desc()]).select(*FIRST_LAUNCH_COLUMNS)
+    """Per (log_date, mid), the first launch of the latest batch."""
+    return latest_batch(rows).select(*FIRST_LAUNCH_COLUMNS)
 
 
 class FirstLaunchStore:
@@ -108,11 +116,7 @@ class FirstLaunchStore:
 
     def fold_launches(self, spark: SparkSession, upto_batch: int) -> str:
         """Fold the per-batch upserts below ``upto_batch`` into one snapshot (latest per pair)."""
-
-        def latest(rows: DataFrame) -> DataFrame:
-            return keep_first(rows, ["log_date", "mid"], [F.col("batch_id").desc()])
-
-        return self.launches.fold(spark, upto_batch, latest)
+        return self.launches.fold(spark, upto_batch, latest_batch)
 
 
 def process_first_launch_batch(
@@ -133,12 +137,17 @@ def process_first_launch_batch(
         )
         launches = candidates.where(F.col("reason").isNull()).select(*LAUNCH_COLUMNS)
         reduced = A.batched_first_launches(launches, seconds)
-        state = _prior_state(spark, store, epoch_id, launches, earlier, ttl_hours, seconds)
+        state, own = _prior_state(spark, store, epoch_id, launches, earlier, ttl_hours, seconds)
         replayed = A.replay_admissions(reduced, state, ttl_hours, seconds).persist()
         try:
             admitted = replayed.where("admitted")
             # 1. upsert the first-launch table (one folder per epoch, partitioned by date)
-            store.launches.write_epoch(admitted.withColumn("admitted_at", F.col("batch_start")), epoch_id)
+            upserts = admitted
+            if own is not None:  # an interval that earlier epochs began may go on with an earlier launch
+                same = own.select("log_date", "mid", F.col("admitted_at").alias("batch_start"))
+                again = replayed.where("not admitted").join(same, ["log_date", "mid", "batch_start"], "left_semi")
+                upserts = admitted.unionByName(again)
+            store.launches.write_epoch(upserts.withColumn("admitted_at", F.col("batch_start")), epoch_id)
             # 2. record the admissions
             store.admissions.write_epoch(
                 admitted.select("log_date", "mid", F.col("batch_start").alias("admitted_at"), "batch_id"),
@@ -158,22 +167,23 @@ def process_first_launch_batch(
 def _prior_state(
     spark: SparkSession, store: FirstLaunchStore, epoch_id: int, launches: DataFrame,
     earlier: DataFrame | None, ttl_hours: float, seconds: int,
-) -> DataFrame | None:
-    """Admissions made before this micro-batch for its dates, latest session only.
+) -> tuple[DataFrame | None, DataFrame | None]:
+    """Admissions made before this micro-batch for its dates: latest session only, and all of the store.
 
-    None when there is no earlier state at all (the first micro-batch of a run).
+    None and None when there is no earlier state at all (the first micro-batch of a run).
     """
     has_prior = any(e < epoch_id for e in store.admissions.epochs(spark))
     has_prior = has_prior or store.admissions.folded_bound(spark) is not None
     if not has_prior and earlier is None:
-        return None
+        return None, None
     # The dates of one micro-batch are few (bounded by the calendar); as a literal
     # list they prune the admissions table to those date folders.
     dates = [r.log_date for r in launches.select("log_date").distinct().collect()]
-    state = store.admissions.read_rows(spark, below_epoch=epoch_id).select("log_date", "mid", "admitted_at")
+    own = store.admissions.read_rows(spark, below_epoch=epoch_id).select("log_date", "mid", "admitted_at")
+    state = own = own.where(F.col("log_date").isin(dates))
     if earlier is not None:
         state = state.unionByName(earlier.select("log_date", "mid", "admitted_at"))
-    return A.live_admissions(state.where(F.col("log_date").isin(dates)), ttl_hours, seconds)
+    return A.live_admissions(state.where(F.col("log_date").isin(dates)), ttl_hours, seconds), own
 
 
 def _stage_counts(launches: DataFrame, replayed: DataFrame, seconds: int) -> DataFrame:

@@ -219,3 +219,14 @@ def test_lateness_does_not_depend_on_where_micro_batches_are_cut(spark, scratch)
         store = SGMV.run_lateness_stream(stream, root, lateness_hours=3)
     assert {r.create_hour: r.gmv for r in store.totals(spark).collect()} == {"10": Decimal("1.00"), "06": Decimal("2.00")}
     assert [r.dropped_orders for r in store.dropped.read_rows(spark).collect()] == [1]
+
+
+def test_first_launches_do_not_depend_on_where_micro_batches_are_cut(spark, scratch):
+    records = cases.three_batch_records(spark)
+    src, root = os.path.join(scratch, "src"), os.path.join(scratch, "job")
+    for b in range(3):
+        batch = records.where(F.col("received_at") >= cases.received(b, 0)).where(F.col("received_at") < cases.received(b + 1, 0))
+        for offset in sorted({r.record_offset for r in batch.collect()}, reverse=True):  # one record at a time, last first
+            _append(batch.where(F.col("record_offset") == offset), src)
+            store = SFL.run_first_launch_stream(spark.readStream.schema(APP_LOG_RECORDS).parquet(src), root)
+    assert sorted(r.record_offset for r in store.first_launch_table(spark).collect()) == [0, 1, 3, 5, 7]
