@@ -6,10 +6,12 @@ shingle, each with an arrival time. The earliest dart of each coordinate makes t
 two documents agree in a coordinate with the probability of their weighted Jaccard similarity,
 and time goes into the darts rather than into shingles times coordinates.
 
-Documents of equal words collapse first. The others are joined with two leaders of each bucket
-they share a band with, a similarity of the shingle sets themselves decides each link, and linked
-documents form classes. A bucket of any size thus costs two links a document, never all pairs;
-that each of the 25 bands draws its own leaders keeps a class together.
+Documents of equal words collapse first. The others are compared with two leaders of each bucket
+they share a band with, one of them the document that meets most others, such as the original of
+many variants. The similarity of the shingle sets themselves decides each link, and linked documents
+form classes. Where a bucket then still holds several classes, all its pairs across classes are
+compared too, so no link that would join two classes is missed. Pairs within a class never are:
+a large group of near copies costs two comparisons a document and band.
 
 Texts of fewer than five words count as one shingle. Null and empty texts are no duplicates of
 each other. Rows that share a ``doc_id`` are separate documents; those without one join classes,
@@ -37,6 +39,8 @@ COORDINATES = BANDS * ROWS
 DARTS = COORDINATES * (np.log(COORDINATES) + 3)
 #: Shingles whose darts are thrown together.
 _GROUP = 100_000
+#: Members of a large bucket that one task compares with as many others.
+BLOCK = 1000
 _UNIT = 2.0**-53
 
 
@@ -95,7 +99,7 @@ def _bands(signature: np.ndarray) -> np.ndarray:
 
 
 def _signed(documents: DataFrame) -> DataFrame:
-    """``doc_id`` and ``row`` with ``node`` (the digest of the words, null without words) and ``bands``."""
+    """``doc_id`` and ``row`` with ``node`` (the digest of the words, null without words), ``bands`` and ``size`` (distinct shingles)."""
     kept = documents.select("doc_id", row_key().alias("row"), "text")
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,11 +114,11 @@ def _signed(documents: DataFrame) -> DataFrame:
                 elements = np.concatenate([own for _, own in found])
                 bands = _bands(signatures(np.repeat(np.arange(len(found)), sizes), elements, np.ones(elements.size), len(found)))
                 nodes = pa.array([digest if own.size else None for digest, own in found], pa.binary())
-                yield pa.RecordBatch.from_arrays([batch["doc_id"][start:end], batch["row"][start:end], nodes, pa.ListArray.from_arrays(np.arange(0, bands.size + 1, BANDS, dtype=np.int32), bands.ravel())], ["doc_id", "row", "node", "bands"])
+                yield pa.RecordBatch.from_arrays([batch["doc_id"][start:end], batch["row"][start:end], nodes, pa.ListArray.from_arrays(np.arange(0, bands.size + 1, BANDS, dtype=np.int32), bands.ravel()), pa.array(sizes, pa.int32())], ["doc_id", "row", "node", "bands", "size"])
                 start, size, found = end, 0, []
         pa.default_memory_pool().release_unused()  # idle workers would keep it
 
-    return kept.mapInArrow(sign, f"doc_id {kept.schema['doc_id'].dataType.simpleString()}, row struct<high: bigint, low: int>, node binary, bands array<bigint>")
+    return kept.mapInArrow(sign, f"doc_id {kept.schema['doc_id'].dataType.simpleString()}, row struct<high: bigint, low: int>, node binary, bands array<bigint>, size int")
 
 
 def _shingle_sets(documents: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -149,26 +153,57 @@ def components(links: DataFrame) -> DataFrame:
             return roots
 
 
-def _links(documents: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
-    """Pairs ``a``-``b`` of nodes that are similar enough, two candidates for each node and band."""
-    banded = nodes.select("node", F.explode("bands").alias("band"))
-    leaders = banded.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first != last")
-    met = banded.join(leaders, "band").select("node", F.explode(F.array("first", "last")).alias("leader")).where("node != leader")
-    pairs = checkpointed(met.select(F.greatest("node", "leader").alias("a"), F.least("node", "leader").alias("b")).distinct())
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = checkpointed(_shingle_sets(documents, nodes.join(ends, "node")))
+def _linked(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Those of the ``a``-``b`` pairs whose shingle sets are similar enough."""
     joined = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("own")), "a")
     joined = joined.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("other")), "b")
-    return joined.where(_similarity(F.col("own"), F.col("other")) >= similarity).select("a", "b")
+    return joined.where(_similarity(F.col("own"), F.col("other")) >= similarity).drop("own", "other")
+
+
+def _pairs_across(members: DataFrame, similarity: float) -> DataFrame:
+    """``a``-``b`` pairs of members of a ``band`` with different roots (``a_root``, ``b_root``), where sizes allow the similarity.
+
+    One of each pair is outside the band's largest class, so that only those meet all others.
+    """
+    parts = members.groupBy("band", "root").agg(F.count("*").alias("part"))
+    bands = parts.groupBy("band").agg(F.max_by("root", F.struct("part", "root")).alias("main"), F.sum("part").alias("count"), F.min("root").alias("low"), F.max("root").alias("high"))
+    mixed_bands = members.join(bands.where("low != high").drop("low", "high"), "band").withColumn("last", F.expr(f"cast(count div {BLOCK} as int)"))
+    own, every = F.expr("cast(pmod(xxhash64(node), last + 1) as int)"), F.explode(F.sequence(F.lit(0), "last"))
+    outside = mixed_bands.where("root != main").withColumn("row", own).select("band", "row", every.alias("column"), F.col("node").alias("a"), F.col("root").alias("a_root"), F.col("size").alias("a_size"))
+    others = mixed_bands.withColumn("column", own).select("band", every.alias("row"), "column", F.col("node").alias("b"), F.col("root").alias("b_root"), F.col("size").alias("b_size"), "main")
+    once = "a_root != b_root and (b_root = main or a < b)"
+    alike = F.least("a_size", "b_size") / F.greatest("a_size", "b_size") >= similarity
+    same = [outside[name] == others[name] for name in ("band", "row", "column")]
+    return outside.join(others, [*same, F.expr(once), alike]).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), F.when(F.col("a") < F.col("b"), F.col("a_root")).otherwise(F.col("b_root")).alias("a_root"), F.when(F.col("a") < F.col("b"), F.col("b_root")).otherwise(F.col("a_root")).alias("b_root")).distinct()
+
+
+def _roots(documents: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
+    """``node`` and the ``root`` of its class, for all nodes."""
+    banded = nodes.select("node", "size", F.explode("bands").alias("band"))
+    crowds = banded.groupBy("band").agg(F.count("*").alias("crowd")).where("crowd > 1")
+    members = checkpointed(banded.join(crowds, "band"))
+    ranked = members.join(members.groupBy("node").agg(F.sum("crowd").alias("met")), "node")
+    leaders = checkpointed(ranked.groupBy("band").agg(F.max_by("node", F.struct("met", "node")).alias("hub"), F.min("node").alias("first")))
+    led = members.join(leaders, "band")
+    met = led.select("node", F.explode(F.array("hub", "first")).alias("leader")).where("node != leader")
+    pairs = checkpointed(met.select(F.greatest("node", "leader").alias("a"), F.least("node", "leader").alias("b")).distinct())
+    sets = checkpointed(_shingle_sets(documents, nodes.join(members.select("node").distinct(), "node")))
+    roots = components(_linked(pairs, sets, similarity))
+    rooted = checkpointed(nodes.select("node").join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root")))
+    rest = led.where("node != hub and node != first").select("node", "size", "band").join(rooted, "node")
+    across = checkpointed(_pairs_across(checkpointed(rest), similarity))
+    if across.isEmpty():
+        return rooted
+    joined = components(_linked(across, sets, similarity).select(F.col("a_root").alias("a"), F.col("b_root").alias("b")))
+    return rooted.join(joined.select(F.col("node").alias("root"), F.col("root").alias("top")), "root", "left").select("node", F.coalesce("top", "root").alias("root"))
 
 
 def _classes(documents: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
     """All documents with their ``node``, and for each node the class's smallest ``doc_id`` and the ``row`` that has it."""
     signed = checkpointed(_signed(documents.select("doc_id", "text")))
-    nodes = signed.where("node is not null").groupBy("node").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("best"), F.first("bands").alias("bands"))
-    nodes = checkpointed(nodes.select("node", "best", "best.row", "bands"))
-    roots = components(_links(documents, nodes, similarity))
-    rooted = nodes.select("node", "best").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    nodes = signed.where("node is not null").groupBy("node").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("best"), F.first("bands").alias("bands"), F.first("size").alias("size"))
+    nodes = checkpointed(nodes.select("node", "best", "best.row", "bands", "size"))
+    rooted = nodes.select("node", "best").join(_roots(documents, nodes, similarity), "node")
     best = rooted.groupBy("root").agg(F.min("best").alias("best"))
     return signed.select("doc_id", "node"), rooted.select("node", "root").join(best, "root").select("node", "best.doc_id", "best.row")
 

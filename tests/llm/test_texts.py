@@ -115,6 +115,26 @@ def test_near_duplicates_form_classes(documents):
     assert sorted(left) == sorted({v for v in expected.values()})
 
 
+def test_variants_of_one_original_form_one_class(documents):
+    original = prose(0, 400).split()
+    rows = [(0, " ".join(original))]
+    for k in range(1, 1201):
+        words, pick = list(original), random.Random(k)
+        for part in range(6):  # 30 of 396 shingles change: 0.86 like the original, about 0.75 like each other
+            words[part * 65 + pick.randrange(5, 60)] = f"new{k}x{part}"
+        rows.append((k, " ".join(words)))
+    assert {r.class_id for r in near_dedup.near_duplicates(documents(rows)).collect()} == {0}
+
+
+def test_buckets_of_several_classes_give_all_pairs_across(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK", 3)
+    roots = [0] * 8 + [8] * 5 + [13, 14]
+    rows = [(band, bytes([k]), bytes([root]), 10) for band in (1, 2) for k, root in enumerate(roots)]
+    found = near_dedup._pairs_across(spark.createDataFrame(rows, "band bigint, node binary, root binary, size int"), 0.8).collect()
+    expected = [(a, b, roots[a], roots[b]) for b in range(15) for a in range(b) if roots[a] != roots[b]]
+    assert sorted((r.a[0], r.b[0], r.a_root[0], r.b_root[0]) for r in found) == sorted(expected)
+
+
 def test_signatures_estimate_weighted_similarity():
     pick = np.random.default_rng(0)
     elements, a = pick.integers(0, 2**63, 300).astype(np.uint64), pick.uniform(0.2, 6, 300)
