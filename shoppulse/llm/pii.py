@@ -199,7 +199,7 @@ def fit(documents: list[Tokens]) -> Potentials:
 def find(text: str, potentials: Potentials) -> tuple[list[Span], list[Span]]:
     """The patterns' spans, and those together with what the random field adds."""
     spans = pattern_spans(text)
-    if not spans:
+    if not spans and not _NUMBER.search(text):
         return spans, spans
     own = tokens(text, spans)
     if (own.labels >= 0).all():

@@ -171,6 +171,17 @@ def test_repeated_personal_data_is_labelled_alike(documents):
     assert "0171 5550123" in [text[s.start : s.end] for s in row.spans] and len(row.spans) < 5
 
 
+def test_oddly_spaced_card_numbers_are_found_alone(documents):
+    # Made-up contact details and the card number that is published for tests.
+    cards = ["4111 1111 1111 1111", "5500-0000-0000-0004", "340000000000009"]
+    training = [(k, f"Call +49 171 555{k:04d} or a{k}@example.org, card {cards[k % 3]}, about {k}{k}7 items of {20000 + k}, order {10**12 + 7 * k}") for k in range(200)]
+    potentials = pii.train(documents(training))
+    for text in ("Paid by 4111  1111  1111  1111 today", "Paid by 4111. 1111. 1111. 1111 today"):
+        base, spans = pii.find(text, potentials)
+        assert not base and [(pii.KINDS[kind], text[start:end]) for start, kind, end in spans] == [("card", text[8:-6])]
+    assert pii.find("Order 88120031 of 2026-04-03, 12 items", potentials) == ([], [])
+
+
 @pytest.mark.parametrize("text", ["a@b.c_d@e.f", "@x.y z@", "1.2.3.4.5.6.7.8 999.1.1.1", "4111 1111 1111 1111 4111-1111", "+1 (234) 567-8901 +12", "1" * 5000])
 def test_patterns_match_plain_expressions(text):
     plain = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"]
