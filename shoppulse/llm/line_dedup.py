@@ -11,8 +11,8 @@ Only lines of ``WORDS_PER_EDIT`` words or more may differ. One edit leaves the f
 of a line alone, so only lines that share such a half with another line emit variants, which loses
 no pair.
 
-Lines come in the order of ``doc_id`` (null first), text and line. Lines of fewer than
-``MIN_WORDS`` words always stay. Rows that are equal in ``doc_id`` and ``text`` count as one
+Lines come in the order of ``doc_id`` (null first), text and line. Lines without
+words always stay. Rows that are equal in ``doc_id`` and ``text`` count as one
 document and keep the same lines. Null texts stay null.
 """
 
@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 from .hashing import mixed, word_hashes
 from .storage import checkpointed
 
-MIN_WORDS = 5
 WORDS_PER_EDIT = 10
 #: Up to so many lines (of about 40 bytes) that need variants are broadcast to their documents; beyond, both are shuffled.
 BROADCAST_LINES = 500_000
@@ -106,14 +105,14 @@ def _halves(lines: Lines, own: np.ndarray) -> pa.Array:
 
 
 def _occurrences(rows: DataFrame) -> DataFrame:
-    """``doc_id``, ``digest`` and ``line`` of each line long enough, its hash as ``key`` and those of its ``halves``."""
+    """``doc_id``, ``digest`` and ``line`` of each line with words, its hash as ``key`` and those of its ``halves``."""
 
     @F.arrow_udf("array<struct<line: int, key: bigint, halves: array<bigint>>>")
     def listed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             parts, owners = [], []
             for start, lines in _groups(texts.to_pylist()):
-                own = np.flatnonzero(lines.size >= MIN_WORDS)
+                own = np.arange(lines.size.size)
                 fields = [pa.array(lines.line[own].astype(np.int32)), _long(lines.hashes(lines.first[own], lines.size[own])), _halves(lines, own)]
                 parts.append(pa.StructArray.from_arrays(fields, ["line", "key", "halves"]))
                 owners.append(start + lines.text[own])
@@ -198,8 +197,7 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
         for texts, staying in batches:
             out, texts, staying = [], texts.to_pylist(), staying.to_pylist()
             for start, lines in _groups(texts):
-                own = lines.size >= MIN_WORDS
-                numbers, bounds = lines.line[own].tolist(), np.searchsorted(lines.text[own], np.arange(len(texts) - start + 1)).tolist()
+                numbers, bounds = lines.line.tolist(), np.searchsorted(lines.text, np.arange(len(texts) - start + 1)).tolist()
                 for k in range(lines.texts):
                     text, gone = texts[start + k], set(numbers[bounds[k] : bounds[k + 1]]).difference(staying[start + k] or ())
                     split = [] if text is None else text.split("\n")

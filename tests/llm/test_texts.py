@@ -60,16 +60,16 @@ def test_token_files_hold_documents_in_order(spark, documents, tokenizer, scratc
 
 
 def kept_lines(texts):
-    """By definition: a long enough line stays unless an earlier one is equal or one word away."""
+    """By definition: a line with words stays unless an earlier one is equal or, if both are long enough, one word away."""
     seen, out = [], []
     for text in texts:
         lines = []
         for line in text.split("\n"):
             words = line.lower().split()
             near = [w for w in seen if w == words or min(len(w), len(words)) >= 10 and line_dedup.one_edit_apart(np.array(w), np.array(words))]
-            if len(words) < 5 or not near:
+            if not words or not near:
                 lines.append(line)
-            if len(words) >= 5:
+            if words:
                 seen.append(words)
         out.append("\n".join(lines))
     return out
@@ -92,6 +92,12 @@ def test_lines_one_word_apart_go(documents):
     assert [row.document.text for row in done] == kept_lines(texts)
 
 
+def test_short_lines_go_if_they_repeat(documents):
+    rows = [(1, "Read more\n\n漢字漢字漢字\nonce"), (2, "read  more\n\n漢字漢字漢字\nread less")]
+    done = line_dedup.without_repeated_lines(documents(rows)).orderBy("document.doc_id").collect()
+    assert [(r.document.text, r.n_removed) for r in done] == [(rows[0][1], 0), ("\nread less", 2)]
+
+
 def test_lines_of_odd_rows(documents):
     line = prose(1, 12)
     rows = [(1, line), (1, line), (None, line), (2, None), (3, ""), (4, "\n\n")]
