@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, licenses, line_dedup, mixing, near_dedup, pii, quality, storage, token_files, toxicity, vector_search
+from . import bpe, licenses, line_dedup, mixing, near_dedup, packing, pii, quality, storage, token_files, toxicity, vector_search
 
 
 def word_tokenizer() -> str:
@@ -15,6 +15,11 @@ def word_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def byte_tokenizer() -> str:
+    """The byte-level tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -37,6 +42,13 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
+    rows = packing.packed(_table(spark, folder, "documents"), byte_tokenizer())
+    length = (F.octet_length("ids") / 4).cast("bigint").alias("length")
+    return rows.select("doc_id", "piece", "start", length, F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the training mix takes from each document, beside its source's target."""
     mix = mixing.mixed(_table(spark, folder, "documents"))
