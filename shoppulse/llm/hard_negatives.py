@@ -6,9 +6,10 @@ near enough to teach something, not so near that its label is in doubt.
 
 Vectors lie in blocks, each with a tree. One more component gives all vectors of a block the same
 length, which leaves inner products with anchors as they are and turns them into distances. A node
-covers its vectors within a radius of its centre, so it also bounds their scores. The search opens
-the nodes with the highest bound first, passes over those outside every window, and computes the
-scores of the vectors in the leaves exactly. The best of all blocks are merged in the end.
+covers its vectors within a radius of its centre, so it also bounds their scores. The search goes
+down level by level, passes over nodes outside every window, and computes the scores in the leaves
+exactly, highest bound first, until no other leaf can hold a better one. The best of all blocks are
+merged in the end.
 
 Components are scaled and rounded down to integers first, so scores are exact. Rows without an id,
 a label or a vector, or with a null or non-finite component, take no part; repeated rows count
@@ -17,7 +18,6 @@ once; shorter vectors count as filled up with zeros. Other columns are not read.
 
 from __future__ import annotations
 
-import heapq
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -33,20 +33,20 @@ from .storage import checkpointed
 BLOCK_VECTORS = 8192
 BLOCK_ANCHORS = 4096
 #: Nodes of so many vectors are not split; children cover this share of their parent's radius.
-_LEAF = 128
-_SHRINK = 0.875
-#: Vectors whose scores are computed together.
-_STEP = 1024
+_LEAF = 256
+_SHRINK = 0.92
+#: Vectors whose scores are computed first; each further step takes twice as many.
+_STEP = 2048
 
 
 @dataclass
 class Node:
-    """Vectors ``start`` to ``end`` of a tree, all within ``radius`` of the first."""
+    """Vectors ``start`` to ``end`` of a tree, all within ``radius`` of the first, and its children's numbers."""
 
     start: int
     end: int
     radius: float
-    children: np.ndarray | None = None  # numbers of nodes
+    children: range = range(0)
 
 
 class CoverTree:
@@ -63,7 +63,11 @@ class CoverTree:
         exact = squares.max() < 2**52  # then sums of products fit in the 53 bits of a double
         self.vectors = vectors[self.order].astype(float if exact else np.int64)
         self._starts = np.array([node.start for node in self.nodes])
+        self.sizes = np.array([node.end for node in self.nodes]) - self._starts
+        self._centres = self.vectors[self._starts]
         self._radii = np.array([node.radius for node in self.nodes]) * (1 + 1e-9) + (0 if exact else 1e-7 * math.sqrt(squares.max()))
+        self._first = np.array([node.children.start for node in self.nodes])
+        self._count = np.array([len(node.children) for node in self.nodes])
 
     def _split(self, node: Node, raised: np.ndarray) -> None:
         """Gives each vector to the first centre that covers it; vectors that none covers become centres."""
@@ -75,61 +79,65 @@ class CoverTree:
             self.order[start : start + covered.size] = covered
             self.nodes.append(Node(start, start + covered.size, float(far[near].max())))
             start, left = start + covered.size, left[~near]
-        node.children = np.arange(first, len(self.nodes))
+        node.children = range(first, len(self.nodes))
 
     def bounds(self, nodes: np.ndarray, anchor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Least and greatest score that a vector of each node can have; one more covers rounding."""
-        middle = self.vectors[self._starts[nodes]] @ anchor
+        middle = self._centres[nodes] @ anchor
         reach = self._radii[nodes] * math.sqrt(float(anchor @ anchor)) + 1
         return middle - reach, middle + reach
 
+    def leaves(self, anchor: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Leaves that can hold a score within a window, with their bounds from above, highest first."""
+        level, found, bounds = np.array([0]), [], []
+        while level.size:
+            least, most = self.bounds(level, anchor)
+            inside = ((most[:, None] >= lows) & (least[:, None] <= highs)).any(axis=1)
+            level, most = level[inside], most[inside]
+            count = self._count[level]
+            found.append(level[count == 0])
+            bounds.append(most[count == 0])
+            level = _ranges(self._first[level], count)
+        leaves, most = np.concatenate(found), np.concatenate(bounds)
+        order = np.argsort(-most)
+        return leaves[order], most[order]
+
+    def rows(self, nodes: np.ndarray) -> np.ndarray:
+        """Places of the nodes' vectors in the tree's order."""
+        return _ranges(self._starts[nodes], self.sizes[nodes])
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges, one range after the other."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
 
 def best_in_windows(tree: CoverTree, ids: np.ndarray, allowed: np.ndarray, anchor: np.ndarray, lows: np.ndarray, highs: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each window of scores, ids and scores of its k best ``allowed`` vectors, ties to smaller ids.
 
     ``ids`` and ``allowed`` follow the tree's order.
     """
-    best = [(np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)) for _ in lows]
-    floors = lows.astype(float)  # what a vector must reach to enter each window's best
-
-    def wanted(least: np.ndarray, most: np.ndarray) -> np.ndarray:
-        return ((most[:, None] >= floors) & (least[:, None] <= highs)).any(axis=1)
-
-    def push(nodes: np.ndarray) -> None:
-        least, most = tree.bounds(nodes, anchor)
-        for at in np.flatnonzero(wanted(least, most)):
-            heapq.heappush(waiting, (-most[at], int(nodes[at]), least[at]))
-
-    waiting: list[tuple[float, int, float]] = []
-    push(np.array([0]))
-    while waiting:
-        parts, size = [], 0
-        while waiting and size < _STEP:
-            most, number, least = heapq.heappop(waiting)
-            if -most < floors.min():
-                waiting.clear()
-            elif wanted(np.array([least]), np.array([-most]))[0]:
-                node = tree.nodes[number]
-                if node.children is not None:
-                    push(node.children)
-                else:
-                    parts.append(np.arange(node.start, node.end))
-                    size += node.end - node.start
-        if not parts:
-            continue
-        rows = np.concatenate(parts)
+    leaves, most = tree.leaves(anchor, lows, highs)
+    sizes = np.cumsum(tree.sizes[leaves])
+    best_ids, best = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)  # falling, all windows together
+    done, step = 0, _STEP
+    starts = ends = np.zeros(len(lows), dtype=np.int64)
+    while done < leaves.size:
+        upto = int(np.searchsorted(sizes, (sizes[done - 1] if done else 0) + step)) + 1
+        rows = tree.rows(leaves[done:upto])
         rows = rows[allowed[rows]]
         scores = (tree.vectors[rows] @ anchor).astype(np.int64)
-        for window, (low, high) in enumerate(zip(floors, highs)):
-            inside = np.flatnonzero((scores >= low) & (scores <= high))
-            if inside.size:
-                found_ids = np.concatenate([best[window][0], ids[rows[inside]]])
-                found = np.concatenate([best[window][1], scores[inside]])
-                top = np.lexsort((found_ids, -found))[:k]
-                best[window] = found_ids[top], found[top]
-                if top.size == k:
-                    floors[window] = max(floors[window], found[top[-1]])
-    return best
+        inside = (scores >= lows.min()) & (scores <= highs.max())
+        best_ids, best = np.concatenate([best_ids, ids[rows[inside]]]), np.concatenate([best, scores[inside]])
+        order = np.lexsort((best_ids, -best))
+        best_ids, best = best_ids[order], best[order]
+        starts = np.searchsorted(-best, -highs)
+        ends = np.minimum(starts + k, np.searchsorted(-best, -lows, side="right"))
+        done, step = upto, 2 * step
+        full = ends - starts == k
+        if done < leaves.size and full.all() and best[ends - 1].min() > most[done]:
+            break
+    return [(best_ids[start:end], best[start:end]) for start, end in zip(starts, np.maximum(starts, ends))]
 
 
 def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:

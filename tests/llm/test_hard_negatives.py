@@ -47,5 +47,5 @@ def test_trees_cover_all_vectors_and_bound_their_scores(scale):
     for node, low, high in zip(tree.nodes, least, most):
         scores = vectors[tree.order[node.start : node.end]] @ anchor
         assert low <= scores.min() and scores.max() <= high
-        if node.children is not None:
+        if node.children:
             assert sum(tree.nodes[k].end - tree.nodes[k].start for k in node.children) == node.end - node.start
