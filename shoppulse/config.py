@@ -27,6 +27,9 @@ LOG_TOPICS = (
 APP_LOG_TOPIC = "app_raw_log"
 ORDER_TOPIC = "order_info_changes"
 
+# The consumer group that sums order value.
+GMV_GROUP = "gmv_hourly"
+
 # The shop's order table in the change feed.
 ORDER_SCHEMA_NAME = "shopdb"
 ORDER_TABLE_NAME = "order_info"

@@ -98,17 +98,8 @@ def resume_from_offsets(records: DataFrame, saved: DataFrame, group_id: str, top
     return kept.drop("_start").dropDuplicates(_POS)
 
 
-def commit_offsets(
-    saved: DataFrame, consumed: DataFrame, group_id: str, topic: str
-) -> DataFrame:
-    """The saved table after consuming ``consumed``: next offset = largest offset + 1 per partition.
-
-    Saved rows of other groups, topics or partitions are kept unchanged; saving the
-    same records twice gives the same table.
-    """
-    new = consumed.groupBy("topic_partition").agg((F.max("record_offset") + 1).alias("next_offset")).select(
-        F.lit(group_id).alias("group_id"), F.lit(topic).alias("topic"), "topic_partition", "next_offset"
-    )
-    base = saved.select("group_id", "topic", "topic_partition", "next_offset")
-    kept = base.join(new.select("group_id", "topic", "topic_partition"), ["group_id", "topic", "topic_partition"], "left_anti")
+def with_new_positions(saved: DataFrame, new: DataFrame) -> DataFrame:
+    """The saved positions with those of ``new`` in their place (``group_id``, ``topic``, ``topic_partition``, ``next_offset``)."""
+    keys = ["group_id", "topic", "topic_partition"]
+    kept = saved.select(*keys, "next_offset").join(new, keys, "left_anti")
     return kept.unionByName(new)

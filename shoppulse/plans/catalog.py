@@ -6,12 +6,13 @@ date have defaults inside the sample data's span; pass your own for other data.
 
 from __future__ import annotations
 
+import math
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoppulse.config import APP_LOG_TOPIC, BATCH_SECONDS, ORDER_TOPIC
+from shoppulse.config import APP_LOG_TOPIC, BATCH_SECONDS, GMV_GROUP, ORDER_TOPIC
 from shoppulse.functions.time import batch_id_start
 from shoppulse.operators import admissions as A
 from shoppulse.operators import changes as CH
@@ -33,7 +34,6 @@ from shoppulse.streaming import route_logs as SRL
 REPORT_DATE = "2026-04-03"
 ORDER_REPORT_DATE = "2026-04-05"
 COMPACTION_CUTOFF = "2026-04-15 00:00:00+08:00"
-GMV_GROUP = "gmv_hourly"
 
 
 def _app_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -358,9 +358,11 @@ def redelivered_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def commit_offsets(spark: SparkSession, tables_dir: str, group_id: str = GMV_GROUP) -> DataFrame:
-    """Saved positions after the group consumed the whole order topic."""
+    """Saved positions after the group's stream has read the whole order topic, as it saved them."""
     saved = read_table(spark, tables_dir, "consumer_offsets")
-    return OFF.commit_offsets(saved, _order_records(spark, tables_dir), group_id, ORDER_TOPIC)
+    source = read_table_stream(spark, tables_dir, "order_topic_records")
+    store = SGMV.run_hourly_gmv_stream(source, _work(spark, "offsets"), saved, group_id)
+    return OFF.with_new_positions(saved, store.next_offsets(spark))
 
 
 # -- reports -------------------------------------------------------------------------------------
@@ -394,9 +396,8 @@ def _work(spark: SparkSession, purpose: str) -> str:
 
 
 def _interval_of(instant: str, seconds: int = BATCH_SECONDS) -> int:
-    """Index of the arrival interval holding ``instant`` (ISO text with offset)."""
-    moment = datetime.fromisoformat(instant)
-    return int(moment.timestamp()) // seconds
+    """Index of the first arrival interval that starts at ``instant`` (ISO text with offset) or later."""
+    return math.ceil(datetime.fromisoformat(instant).timestamp() / seconds)
 
 
 def _first_launch_store(spark: SparkSession, tables_dir: str):
@@ -453,9 +454,9 @@ def stream_order_inserts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SOI.read_messages(spark, table)
 
 
-def _gmv_store(spark: SparkSession, tables_dir: str, saved: DataFrame | None = None):
+def _gmv_store(spark: SparkSession, tables_dir: str) -> SGMV.GmvStore:
     source = read_table_stream(spark, tables_dir, "order_topic_records")
-    return SGMV.run_hourly_gmv_stream(source, _work(spark, "hourly_gmv"), saved=saved, group_id=GMV_GROUP)
+    return SGMV.run_hourly_gmv_stream(source, _work(spark, "hourly_gmv"))
 
 
 def stream_hourly_gmv(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -463,16 +464,23 @@ def stream_hourly_gmv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _gmv_store(spark, tables_dir).totals(spark)
 
 
+def stream_gmv_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly order value per consumer group, each from its saved offsets on."""
+    saved = read_table(spark, tables_dir, "consumer_offsets")
+    source = read_table_stream(spark, tables_dir, "order_topic_records")
+    return SGMV.run_gmv_stream_by_group(source, _work(spark, "gmv_by_group"), saved).totals_by_group(spark)
+
+
 def accumulate_gmv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored hourly totals: each batch's sums added without double counting replays."""
     return _gmv_store(spark, tables_dir).totals(spark)
 
 
 def compact_gmv_batches(spark: SparkSession, tables_dir: str, cutoff: str = COMPACTION_CUTOFF) -> DataFrame:
-    """Fold the stream's per-batch hourly sums before ``cutoff`` into one snapshot and read it."""
-    store = _gmv_store(spark, tables_dir)
-    path = store.fold(spark, _interval_of(cutoff))
-    return spark.read.schema(store.sums.stored_schema()).parquet(path).select("create_date", "create_hour", "gmv")
+    """The stream's hourly sums of batches before ``cutoff``, folded to one row an hour in a table written anew."""
+    upto = _interval_of(cutoff)
+    folded = _gmv_store(spark, tables_dir).fold(spark, upto, _work(spark, "hourly_gmv_folded"))
+    return folded.sums.rows(spark).where(F.col("batch_id") < upto).select("create_date", "create_hour", "gmv")
 
 
 def stream_hourly_gmv_with_lateness(

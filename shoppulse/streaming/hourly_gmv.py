@@ -1,15 +1,16 @@
-"""Order-value streams: running hourly totals with results and offsets saved together.
+"""Order-value streams: running hourly totals, with sums and positions that count as one.
 
-``run_hourly_gmv_stream`` starts from the consumer group's saved offsets (records
-before a partition's saved position are skipped), drops copies of a record by its
-key, and per micro-batch writes
+``start_hourly_gmv_stream`` reads the order topic for one consumer group, from the group's saved
+offsets on. Each micro-batch writes, in this order,
 
-1. the rejects with their reason,
-2. the batch's sums per (creation date, hour, arrival interval),
-3. the next offsets per partition -- last,
+1. the rejected messages with their reason,
+2. its sums per (creation date, hour, arrival interval),
+3. the offsets it has read, per group, topic and partition.
 
-each to the micro-batch's own folder. Totals are the sum over all folders, so a
-replayed micro-batch, which rewrites its folder, is never counted twice.
+Sums count only together with the offsets of their micro-batch, so both become visible with the
+last write. A micro-batch that runs again after it is a no-op. Records that an earlier micro-batch
+has read are known by its offsets, also to a new checkpoint: deliveries repeat, and jobs start
+afresh, without counting an order twice. See :class:`shoppulse.sinks.group_batches.GroupBatches`.
 
 ``run_lateness_stream`` is the opt-in bounded variant: a watermark on creation time
 closes an hour once the watermark passes its end, and later orders are dropped and
@@ -23,108 +24,112 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
+from shoppulse.config import BATCH_SECONDS, GMV_GROUP, ORDER_TOPIC
 from shoppulse.functions.time import batch_id, batch_id_start
 from shoppulse.operators.orders import SUM_TYPE, order_candidates, watermarked_orders
 from shoppulse.sinks.batch_tables import BatchTable
-from shoppulse.streaming.runner import each_record_once, run_until_done, start_foreach_batch
+from shoppulse.sinks.group_batches import GroupBatches
+from shoppulse.streaming.runner import checkpoint_id, each_record_once, run_until_done, start_foreach_batch
 
-HOURLY_SUMS = T.StructType(
-    [
-        T.StructField("create_date", T.StringType()),
-        T.StructField("create_hour", T.StringType()),
-        T.StructField("gmv", T.DecimalType(28, 2)),
-    ]
-)
-OFFSETS = T.StructType(
-    [T.StructField("topic_partition", T.IntegerType()), T.StructField("next_offset", T.LongType())]
-)
-ORDER_REJECTS = T.StructType(
-    [
-        T.StructField("topic_partition", T.IntegerType()),
-        T.StructField("record_offset", T.LongType()),
-        T.StructField("payload", T.StringType()),
-        T.StructField("reason", T.StringType()),
-    ]
-)
+HOURLY_SUMS = "create_date string, create_hour string, batch_id bigint, gmv decimal(28,2)"
+ORDER_REJECTS = "topic_partition int, record_offset bigint, payload string, reason string"
 
 
 class GmvStore:
-    def __init__(self, root: str):
-        self.sums = BatchTable(os.path.join(root, "hourly_sums"), HOURLY_SUMS)
-        self.offsets = BatchTable(os.path.join(root, "offsets"), OFFSETS)
-        self.rejects = BatchTable(os.path.join(root, "rejects"), ORDER_REJECTS)
+    """Sums, rejects and read offsets of every group, as Parquet tables under one folder.
+
+    ``group_id`` is the group whose totals are asked for.
+    """
+
+    def __init__(self, root: str, group_id: str = GMV_GROUP):
+        self.group_id = group_id
+        self.sums = GroupBatches(root, "hourly_sums", HOURLY_SUMS)
+        self.rejects = GroupBatches(root, "rejects", ORDER_REJECTS)
+
+    def totals_by_group(self, spark: SparkSession) -> DataFrame:
+        """Order value per group, creation date and hour, over all saved micro-batches."""
+        return self.sums.rows(spark).groupBy("group_id", "create_date", "create_hour").agg(F.sum("gmv").cast(SUM_TYPE).alias("gmv"))
 
     def totals(self, spark: SparkSession) -> DataFrame:
-        """Stored hourly totals: the sum of every batch's sums."""
-        return fold_sums(self.sums.read_rows(spark)).select("create_date", "create_hour", "gmv")
+        """Order value per creation date and hour of the store's group."""
+        return self.totals_by_group(spark).where(F.col("group_id") == F.lit(self.group_id)).drop("group_id")
 
     def next_offsets(self, spark: SparkSession) -> DataFrame:
-        """Latest saved next offset per partition."""
-        rows = self.offsets.read_rows(spark)
-        return rows.groupBy("topic_partition").agg(F.max_by("next_offset", "batch_id").alias("next_offset"))
+        """Where each group goes on: ``group_id``, ``topic``, ``topic_partition`` and ``next_offset``."""
+        return self.sums.next_offsets(spark)
 
-    def fold(self, spark: SparkSession, upto_batch: int) -> str:
-        return self.sums.fold(spark, upto_batch, fold_sums)
+    def fold(self, spark: SparkSession, upto: int, target: str) -> GmvStore:
+        """Writes the store anew to the folder ``target``, with one sum per hour for intervals below ``upto``.
 
+        Later intervals and all read offsets stay as they are, so a stream may go on with the new
+        store, and its totals are the same.
+        """
+        folded = GmvStore(target, self.group_id)
+        interval = F.when(F.col("batch_id") >= F.lit(upto), F.col("batch_id")).otherwise(F.lit(upto - 1)).alias("batch_id")
+        sums = self.sums.rows(spark).groupBy("group_id", "create_date", "create_hour", interval).agg(F.sum("gmv").cast(SUM_TYPE).alias("gmv"))
+        folded.sums.replace_all(sums, self.sums.read_offsets(spark))
+        return folded
 
-def fold_sums(rows: DataFrame) -> DataFrame:
-    """Per (date, hour): the sum of the rows, tagged with their largest batch id."""
-    return rows.groupBy("create_date", "create_hour").agg(
-        F.sum("gmv").cast(SUM_TYPE).alias("gmv"), F.max("batch_id").alias("batch_id")
-    )
+
+def process_gmv_batch(
+    batch: DataFrame, epoch_id: int, store: GmvStore, run: str = "0", group_id: str = GMV_GROUP,
+    topic: str = ORDER_TOPIC, saved: DataFrame | None = None, seconds: int = BATCH_SECONDS,
+) -> None:
+    """Handles one micro-batch of order records for one group (see the module's docstring)."""
+    spark = batch.sparkSession
+    if store.sums.is_saved(spark, run, epoch_id):
+        return
+    marked = store.sums.marked(batch, group_id, topic, saved)
+    candidates = order_candidates(marked.where("is_new")).persist()
+    try:
+        keys = ("topic_partition", "record_offset")
+        rejects = candidates.where(F.col("reason").isNotNull()).select(*keys, "payload", "reason").dropDuplicates(keys)
+        store.rejects.write(rejects, run, epoch_id, group_id)
+        orders = candidates.where(F.col("reason").isNull()).select(*keys, "published_at", "create_date", "create_hour", "total_amount").distinct()
+        interval = batch_id(F.col("published_at"), seconds).alias("batch_id")
+        sums = orders.groupBy("create_date", "create_hour", interval).agg(F.sum("total_amount").cast(SUM_TYPE).alias("gmv"))
+        store.sums.write(sums, run, epoch_id, group_id)
+        store.sums.save_offsets(marked, run, epoch_id, group_id, topic, saved)
+    finally:
+        candidates.unpersist()
 
 
-def from_saved_offsets(records: DataFrame, saved: DataFrame | None, group_id: str, topic: str) -> DataFrame:
-    """Skip records before the group's saved next offset of their partition.
+def start_hourly_gmv_stream(
+    source: DataFrame, store: GmvStore, checkpoint: str, saved: DataFrame | None = None, group_id: str = GMV_GROUP,
+    topic: str = ORDER_TOPIC, seconds: int = BATCH_SECONDS, processing_time: str | None = None, query_name: str | None = None,
+) -> StreamingQuery:
+    """Starts the stream for one group and returns its query, to watch, wait for or stop.
 
-    The saved offsets hold one row per partition (unique per group, topic and
-    partition), a size fixed by the topic's partition count, so they are broadcast.
+    ``saved`` has the positions of consumer groups from before the store (``group_id``, ``topic``,
+    ``topic_partition``, ``next_offset``); partitions without one are read from their start.
     """
-    if saved is None:
-        return records
-    starts = saved.where((F.col("group_id") == F.lit(group_id)) & (F.col("topic") == F.lit(topic))).select(
-        "topic_partition", F.col("next_offset").alias("_start")
-    )
-    joined = records.join(F.broadcast(starts), "topic_partition", "left")
-    return joined.where(F.col("_start").isNull() | (F.col("record_offset") >= F.col("_start"))).drop("_start")
 
+    def handler(batch_df: DataFrame, epoch_id: int) -> None:
+        run = checkpoint_id(batch_df.sparkSession, checkpoint)
+        process_gmv_batch(batch_df, epoch_id, store, run, group_id, topic, saved, seconds)
 
-def process_gmv_batch(batch: DataFrame, epoch_id: int, store: GmvStore, seconds: int) -> None:
-    candidates = order_candidates(batch).persist()
-    try:
-        epoch = F.lit(epoch_id).cast("bigint").alias("batch_id")
-        store.rejects.write_epoch(
-            candidates.where(F.col("reason").isNotNull()).select(
-                "topic_partition", "record_offset", "payload", "reason", epoch
-            ),
-            epoch_id,
-        )
-        valid = candidates.where(F.col("reason").isNull())
-        sums = valid.groupBy(
-            "create_date", "create_hour", batch_id(F.col("published_at"), seconds).alias("batch_id")
-        ).agg(F.sum("total_amount").cast(SUM_TYPE).alias("gmv"))
-        store.sums.write_epoch(sums, epoch_id)
-        offsets = batch.groupBy("topic_partition").agg((F.max("record_offset") + 1).alias("next_offset"))
-        store.offsets.write_epoch(offsets.select("topic_partition", "next_offset", epoch), epoch_id)
-    finally:
-        candidates.unpersist()
+    return start_foreach_batch(source, handler, checkpoint, processing_time=processing_time, query_name=query_name)
 
 
 def run_hourly_gmv_stream(
-    source: DataFrame, root: str, saved: DataFrame | None = None, group_id: str = "gmv_hourly",
-    topic: str = "order_info_changes", seconds: int = 10,
-    processing_time: str | None = None,
+    source: DataFrame, root: str, saved: DataFrame | None = None, group_id: str = GMV_GROUP,
+    topic: str = ORDER_TOPIC, seconds: int = BATCH_SECONDS, checkpoint: str | None = None,
 ) -> GmvStore:
-    store = GmvStore(os.path.join(root, "store"))
-    records = from_saved_offsets(source, saved, group_id, topic)
-    records = each_record_once(records, ["topic_partition", "record_offset"])
+    """Processes everything available in ``source`` and returns the written store."""
+    store = GmvStore(os.path.join(root, "store"), group_id)
+    checkpoint = checkpoint or os.path.join(root, "checkpoint")
+    run_until_done(start_hourly_gmv_stream(source, store, checkpoint, saved, group_id, topic, seconds))
+    return store
 
-    def handler(batch_df: DataFrame, epoch_id: int) -> None:
-        process_gmv_batch(batch_df, epoch_id, store, seconds)
 
-    query = start_foreach_batch(records, handler, os.path.join(root, "checkpoint"), processing_time=processing_time)
-    if processing_time is None:
+def run_gmv_stream_by_group(source: DataFrame, root: str, saved: DataFrame, topic: str = ORDER_TOPIC) -> GmvStore:
+    """The same for every group that has a saved position on ``topic``, each with a stream of its own."""
+    store = GmvStore(os.path.join(root, "store"))
+    groups = saved.where(F.col("topic") == F.lit(topic)).select("group_id").distinct().collect()  # a few names
+    checkpoints = {row.group_id: os.path.join(root, "checkpoints", row.group_id.encode().hex()) for row in groups}
+    for query in [start_hourly_gmv_stream(source, store, path, saved, group, topic) for group, path in checkpoints.items()]:
         run_until_done(query)
     return store
 
@@ -133,18 +138,25 @@ DROPPED = T.StructType(
     [T.StructField("batch_start", T.TimestampType()), T.StructField("dropped_orders", T.LongType())]
 )
 MAX_EVENT = T.StructType([T.StructField("max_event_us", T.LongType())])
+LATENESS_SUMS = T.StructType(
+    [
+        T.StructField("create_date", T.StringType()),
+        T.StructField("create_hour", T.StringType()),
+        T.StructField("gmv", T.DecimalType(28, 2)),
+    ]
+)
 
 
 class LatenessStore:
     """Tables of the lateness-bounded stream: counted sums, drops and each interval's latest event time."""
 
     def __init__(self, root: str):
-        self.sums = BatchTable(os.path.join(root, "hourly_sums"), HOURLY_SUMS)
+        self.sums = BatchTable(os.path.join(root, "hourly_sums"), LATENESS_SUMS)
         self.dropped = BatchTable(os.path.join(root, "dropped"), DROPPED)
         self.marks = BatchTable(os.path.join(root, "event_marks"), MAX_EVENT)
 
     def totals(self, spark: SparkSession) -> DataFrame:
-        return fold_sums(self.sums.read_rows(spark)).select("create_date", "create_hour", "gmv")
+        return self.sums.read_rows(spark).groupBy("create_date", "create_hour").agg(F.sum("gmv").cast(SUM_TYPE).alias("gmv"))
 
     def earlier_marks(self, spark: SparkSession, epoch_id: int) -> DataFrame:
         """Largest event time that earlier epochs saw in each arrival interval (``batch_id``)."""
@@ -176,8 +188,7 @@ def process_lateness_batch(
 
 
 def run_lateness_stream(
-    source: DataFrame, root: str, lateness_hours: float = 2.0, seconds: int = 10,
-    processing_time: str | None = None,
+    source: DataFrame, root: str, lateness_hours: float = 2.0, seconds: int = BATCH_SECONDS,
 ) -> LatenessStore:
     """Hourly order value with an opt-in lateness bound on creation time.
 
@@ -192,7 +203,5 @@ def run_lateness_stream(
     def handler(batch_df: DataFrame, epoch_id: int) -> None:
         process_lateness_batch(batch_df, epoch_id, store, lateness_us, seconds)
 
-    query = start_foreach_batch(records, handler, os.path.join(root, "checkpoint"), processing_time=processing_time)
-    if processing_time is None:
-        run_until_done(query)
+    run_until_done(start_foreach_batch(records, handler, os.path.join(root, "checkpoint")))
     return store

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+import os
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -15,6 +18,11 @@ def each_record_once(records: DataFrame, keys: list[str]) -> DataFrame:
     return records.dropDuplicates(keys)
 
 
+def checkpoint_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gives a stream with a new checkpoint, and keeps when it resumes."""
+    return json.loads(spark.read.text(os.path.join(checkpoint, "metadata")).first().value)["id"]
+
+
 def start_foreach_batch(
     stream: DataFrame, handler, checkpoint: str, output_mode: str = "append",
     processing_time: str | None = None, query_name: str | None = None,

@@ -4,9 +4,10 @@ import os
 from datetime import timedelta
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
-from shoppulse.schemas import APP_LOG_RECORDS, ORDER_TOPIC_RECORDS
+from shoppulse.schemas import APP_LOG_RECORDS, CONSUMER_OFFSETS, ORDER_TOPIC_RECORDS
 from shoppulse.streaming import first_launches as SFL
 from shoppulse.streaming import hourly_gmv as SGMV
 from shoppulse.streaming import route_logs as SRL
@@ -77,11 +78,13 @@ def test_hourly_gmv_stream_counts_each_record_once(spark, scratch):
     offsets = {r.topic_partition: r.next_offset for r in store.next_offsets(spark).collect()}
     assert offsets == {0: 3, 1: 3}
     # The last micro-batch processed again (as after a crash before its commit) with its own input.
-    last_epoch = max(r.batch_id for r in store.offsets.read_rows(spark).collect())
-    SGMV.process_gmv_batch(second, last_epoch, store, 10)
+    last = store.sums.read_offsets(spark).orderBy(F.desc("epoch")).first()
+    SGMV.process_gmv_batch(second, last.epoch, store, last.run)
     assert {(r.create_date, r.create_hour): r.gmv for r in store.totals(spark).collect()} == expected
-    store.fold(spark, 163093201)
-    store.fold(spark, 163093201)
+    for k in range(2):
+        store = store.fold(spark, 163093201, os.path.join(scratch, f"folded{k}"))
+        assert {(r.create_date, r.create_hour): r.gmv for r in store.totals(spark).collect()} == expected
+    SGMV.process_gmv_batch(recs, 9, store, "new")  # the folded store still knows what was read
     assert {(r.create_date, r.create_hour): r.gmv for r in store.totals(spark).collect()} == expected
 
 
@@ -230,3 +233,44 @@ def test_first_launches_do_not_depend_on_where_micro_batches_are_cut(spark, scra
             _append(batch.where(F.col("record_offset") == offset), src)
             store = SFL.run_first_launch_stream(spark.readStream.schema(APP_LOG_RECORDS).parquet(src), root)
     assert sorted(r.record_offset for r in store.first_launch_table(spark).collect()) == [0, 1, 3, 5, 7]
+
+
+def test_a_new_checkpoint_goes_on_from_the_saved_offsets(spark, scratch):
+    src, root = os.path.join(scratch, "src"), os.path.join(scratch, "job")
+    saved = spark.createDataFrame([("gmv_hourly", "order_info_changes", 0, 1, cases.BASE)], CONSUMER_OFFSETS)
+    orders = cases.order_records(spark)
+    parts = [orders.where("topic_partition = 0 and record_offset < 2"), orders.where("topic_partition = 0"), orders]
+    for number, part in enumerate(parts):  # partition 1 comes late, and every checkpoint is lost
+        _append(part, src)
+        stream = spark.readStream.schema(ORDER_TOPIC_RECORDS).option("maxFilesPerTrigger", 1).parquet(src)
+        store = SGMV.run_hourly_gmv_stream(stream, root, saved if number == 0 else None, checkpoint=os.path.join(scratch, f"checkpoint{number}"))
+    assert {r.create_hour: r.gmv for r in store.totals(spark).collect()} == {"00": Decimal("0.30"), "09": Decimal("100.50"), "23": Decimal("1.00")}
+
+
+def test_sums_without_saved_offsets_do_not_count(spark, scratch, monkeypatch):
+    store, orders = SGMV.GmvStore(scratch), cases.order_records(spark)
+
+    def lost(*_args):
+        raise OSError("made up for the test: the executor is gone")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(store.sums, "save_offsets", lost)
+        with pytest.raises(OSError):
+            SGMV.process_gmv_batch(orders, 0, store)
+    assert store.totals(spark).count() == 0
+    for _ in range(2):
+        SGMV.process_gmv_batch(orders, 0, store)
+        assert store.totals(spark).agg(F.sum("gmv")).first()[0] == Decimal("201.80")
+
+
+def test_groups_start_where_each_left_off(spark, scratch):
+    src = os.path.join(scratch, "src")
+    _append(cases.order_records(spark), src)
+    topic = "order_info_changes"
+    saved = spark.createDataFrame(
+        [("all", topic, 0, 0, cases.BASE), ("some", topic, 0, 2, cases.BASE), ("some", topic, 1, 3, cases.BASE), ("none", "other", 0, 0, cases.BASE)],
+        CONSUMER_OFFSETS,
+    )
+    store = SGMV.run_gmv_stream_by_group(spark.readStream.schema(ORDER_TOPIC_RECORDS).parquet(src), scratch + "/job", saved)
+    sums = {r.group_id: r.gmv for r in store.totals_by_group(spark).groupBy("group_id").agg(F.sum("gmv").alias("gmv")).collect()}
+    assert sums == {"all": Decimal("201.80"), "some": Decimal("50.25")}
