@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoppulse.config import LOCAL_UTC_OFFSET_HOURS, ORDER_SCHEMA_NAME, ORDER_TABLE_NAME
@@ -53,8 +53,9 @@ def _last_wins_map(columns):
     )
 
 
-def _image_map(after):
-    return _last_wins_map(after)
+def image_map(columns: Column) -> Column:
+    """A row image as a map of column names to values."""
+    return _last_wins_map(columns)
 
 
 def insert_messages(entries: DataFrame) -> DataFrame:
@@ -64,7 +65,7 @@ def insert_messages(entries: DataFrame) -> DataFrame:
     ""); ``order_id`` is the value of column ``id``.
     """
     rows = entries.select(*_KEYS, F.posexplode("row_images").alias("row_index", "image"))
-    image = _image_map(F.col("image.after"))
+    image = image_map(F.col("image.after"))
     return rows.select(
         *_KEYS,
         F.col("row_index").cast("int").alias("row_index"),

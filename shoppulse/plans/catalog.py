@@ -28,6 +28,7 @@ from shoppulse.sources.tables import read_table, read_table_stream
 from shoppulse.streaming import dau_counts as SDAU
 from shoppulse.streaming import first_launches as SFL
 from shoppulse.streaming import hourly_gmv as SGMV
+from shoppulse.streaming import live_jobs, order_lines, replica
 from shoppulse.streaming import order_inserts as SOI
 from shoppulse.streaming import route_logs as SRL
 
@@ -454,6 +455,27 @@ def stream_order_inserts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SOI.read_messages(spark, table)
 
 
+def stream_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order line sold with its order's buyer, province and time, joined by a stream."""
+    source = read_table_stream(spark, tables_dir, "db_change_entries")
+    return order_lines.read_order_lines(spark, order_lines.run_order_line_stream(source, _work(spark, "order_lines")))
+
+
+def replicate_shop_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current rows of every table of the shop database, copied through its change feed."""
+    source = read_table_stream(spark, tables_dir, "db_change_entries")
+    return replica.run_replication(source, _work(spark, "replica")).tables(spark)
+
+
+def run_live_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of the four continuous jobs has read, set aside and stored, run side by side."""
+    app_log, changes, orders = (read_table_stream(spark, tables_dir, name) for name in ("app_log_records", "db_change_entries", "order_topic_records"))
+    jobs = live_jobs.LiveJobs(app_log, changes, orders, _work(spark, "live_jobs"))
+    jobs.start()
+    jobs.wait()
+    return jobs.report(spark)
+
+
 def _gmv_store(spark: SparkSession, tables_dir: str) -> SGMV.GmvStore:
     source = read_table_stream(spark, tables_dir, "order_topic_records")
     return SGMV.run_hourly_gmv_stream(source, _work(spark, "hourly_gmv"))

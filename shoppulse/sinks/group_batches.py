@@ -1,112 +1,33 @@
-"""Results of a topic's consumer groups, saved as one with the offsets they come from.
+"""Results of a topic's consumer groups, which count once the offsets they come from are saved.
 
-Plain Parquet tables, partitioned by the stream's run (its checkpoint), micro-batch and group::
-
-    <root>/<name>/run=R/epoch=E/group_id=G/...     rows of a micro-batch
-    <root>/read_offsets/run=R/epoch=E/...          the offset range read from each partition, written last
-
-Rows count once their micro-batch has its offsets; what a crash left before that is written again
-by the next attempt. The offsets also tell which records were read before, so no record key needs
-to be kept: the state grows with micro-batches and partitions, not with records. Micro-batches may come
-in any order, if none brings records from within the offset range of another for the first time.
+A plain Parquet table, partitioned by the stream's run (its checkpoint), micro-batch and group.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoppulse.sinks.files import exists
-
-_BATCH = "run string, epoch bigint"
-_OFFSETS = "group_id string, topic string, topic_partition int, from_offset bigint, until_offset bigint, next_offset bigint"
-_START = -(2**63)
-
-
-def _of_group(group_id: str, topic: str) -> Column:
-    return (F.col("group_id") == F.lit(group_id)) & (F.col("topic") == F.lit(topic))
-
-
-def _before(saved: DataFrame, group_id: str, topic: str) -> DataFrame:
-    """A group's saved positions as ranges that end there."""
-    positions = saved.where(_of_group(group_id, topic))
-    start, none = F.lit(_START).cast("bigint").alias("from_offset"), F.lit(None).cast("bigint").alias("next_offset")
-    return positions.select("group_id", "topic", "topic_partition", start, F.col("next_offset").alias("until_offset"), none)
+from shoppulse.sinks.read_offsets import ReadOffsets, batch_path
 
 
 class GroupBatches:
-    """One table of results with the columns in ``schema``; the tables under one root share their offsets."""
-
-    def __init__(self, root: str, name: str, schema: str):
-        self.schema = schema
-        self.path = os.path.join(root, name)
-        self.offsets_path = os.path.join(root, "read_offsets")
+    """The table ``name`` under ``root`` with the columns in ``schema``; ``read`` decides which rows count."""
 
-    @staticmethod
-    def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-        return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
-
-    def read_offsets(self, spark: SparkSession) -> DataFrame:
-        """The offset ranges of all saved micro-batches."""
-        return self._read(spark, self.offsets_path, f"{_OFFSETS}, {_BATCH}")
-
-    def is_saved(self, spark: SparkSession, run: str, epoch_id: int) -> bool:
-        """Whether the micro-batch has its offsets (one file), and so needs no second run."""
-        offsets = self.read_offsets(spark)
-        return not offsets.where((F.col("run") == F.lit(run)) & (F.col("epoch") == F.lit(epoch_id))).isEmpty()
-
-    def next_offsets(self, spark: SparkSession) -> DataFrame:
-        """Where each group goes on: ``group_id``, ``topic``, ``topic_partition`` and ``next_offset``."""
-        offsets = self.read_offsets(spark).where(F.col("next_offset").isNotNull())
-        return offsets.groupBy("group_id", "topic", "topic_partition").agg(F.max("next_offset").alias("next_offset"))
+    def __init__(self, root: str, name: str, schema: str, read: ReadOffsets):
+        self.path, self.schema, self.read = os.path.join(root, name), schema, read
 
     def rows(self, spark: SparkSession) -> DataFrame:
         """``group_id`` and the rows of all saved micro-batches."""
-        rows = self._read(spark, self.path, f"{self.schema}, {_BATCH}, group_id string")
-        saved = self.read_offsets(spark).select("run", "epoch", "group_id").distinct()
+        schema = f"{self.schema}, run string, epoch bigint, group_id string"
+        rows = spark.read.schema(schema).parquet(self.path) if exists(spark, self.path) else spark.createDataFrame([], schema)
+        saved = self.read.ranges(spark).select("run", "epoch", "group_id").distinct()
         return rows.join(saved, ["run", "epoch", "group_id"], "left_semi").select("group_id", *StructType.fromDDL(self.schema).names)
 
-    def marked(self, batch: DataFrame, group_id: str, topic: str, saved: DataFrame | None = None) -> DataFrame:
-        """``batch`` with ``is_new``: whether the group has yet to read the record, from its position in ``saved`` on."""
-        read = self.read_offsets(batch.sparkSession).where(_of_group(group_id, topic)).select("topic_partition", "from_offset", "until_offset")
-        if saved is not None:
-            read = read.union(_before(saved, group_id, topic).select("topic_partition", "from_offset", "until_offset"))
-        bounds = batch.groupBy("topic_partition").agg(F.min("record_offset").alias("least"), F.max("record_offset").alias("most"))
-        met = read.join(F.broadcast(bounds), "topic_partition").where("until_offset > least and from_offset <= most")
-        ranges = met.groupBy("topic_partition").agg(F.collect_list(F.struct("from_offset", "until_offset")).alias("_read"))
-        offset = F.col("record_offset")
-        inside = F.exists("_read", lambda part: (offset >= part["from_offset"]) & (offset < part["until_offset"]))
-        joined = batch.join(F.broadcast(ranges), "topic_partition", "left")
-        return joined.withColumn("is_new", ~F.coalesce(inside, F.lit(False))).drop("_read")
-
-    @staticmethod
-    def _batch(path: str, run: str, epoch_id: int) -> str:
-        return os.path.join(path, f"run={run}", f"epoch={epoch_id}")
-
-    def write(self, rows: DataFrame, run: str, epoch_id: int, group_id: str) -> None:
-        """Writes a micro-batch's rows, which count after ``save_offsets``."""
-        named = rows.withColumn("group_id", F.lit(group_id))
-        named.write.mode("overwrite").partitionBy("group_id").parquet(self._batch(self.path, run, epoch_id))
-
-    def save_offsets(self, marked: DataFrame, run: str, epoch_id: int, group_id: str, topic: str, saved: DataFrame | None = None) -> None:
-        """Saves the ranges of new records in a marked micro-batch; from then on its rows count.
-
-        The group's first micro-batch also keeps where it started.
-        """
-        new = F.when(F.col("is_new"), F.col("record_offset"))
-        named = (F.lit(group_id).alias("group_id"), F.lit(topic).alias("topic"), "topic_partition")
-        ranges = marked.groupBy("topic_partition").agg(
-            F.min(new).alias("from_offset"), (F.max(new) + 1).alias("until_offset"), (F.max("record_offset") + 1).alias("next_offset")
-        ).select(*named, "from_offset", "until_offset", "next_offset")
-        if saved is not None and self.read_offsets(marked.sparkSession).where(_of_group(group_id, topic)).isEmpty():
-            ranges = ranges.unionByName(_before(saved, group_id, topic))
-        ranges.repartition(1).write.mode("overwrite").parquet(self._batch(self.offsets_path, run, epoch_id))
-
-    def replace_all(self, rows: DataFrame, offsets: DataFrame) -> None:
-        """Fills an empty table with rows and offsets of another, as one micro-batch for each group's rows."""
-        run, epoch = "folded", 0
-        rows.write.partitionBy("group_id").parquet(self._batch(self.path, run, epoch))
-        offsets.drop("run", "epoch").coalesce(1).write.parquet(self._batch(self.offsets_path, run, epoch))
+    def write(self, rows: DataFrame, run: str, epoch_id: int) -> None:
+        """Writes the rows of a micro-batch, each with its ``group_id``, in place of an earlier attempt's."""
+        rows.write.mode("overwrite").partitionBy("group_id").parquet(batch_path(self.path, run, epoch_id))

@@ -6,10 +6,10 @@ rejects table with their reason), reduced per arrival interval to one launch per
 
 1. the admitted rows are upserted into the first-launch table,
 2. the admissions are recorded,
-3. the consumed offsets are saved -- last.
+3. the offsets it has read are saved -- last.
 
-State is read only from earlier epochs, so a replayed micro-batch computes and
-rewrites exactly what it wrote before. The same replay operator drives the batch
+State is read only from earlier micro-batches, so one that runs again after a crash
+computes and rewrites exactly what it wrote before. The same replay operator drives the batch
 backfill, so a single micro-batch holding a whole table gives the same table as a
 stream cut into ten-second intervals.
 
@@ -24,6 +24,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from shoppulse.config import BATCH_SECONDS, SEEN_SET_TTL_HOURS
 from shoppulse.functions.time import batch_id, batch_id_start
@@ -32,7 +33,8 @@ from shoppulse.operators.launches import FIRST_LAUNCH_ORDER, first_launch_order,
 from shoppulse.operators.logs import launches_with_copies, startup_candidates
 from shoppulse.schemas import FIRST_LAUNCH_COLUMNS, FIRST_LAUNCH_TABLE, LAUNCH_COLUMNS
 from shoppulse.sinks.batch_tables import BatchTable
-from shoppulse.streaming.runner import each_record_once, run_until_done, start_foreach_batch
+from shoppulse.sinks.read_offsets import ReadOffsets
+from shoppulse.streaming.runner import run_until_done, start_foreach_batch, start_reading_once
 
 ADMISSIONS = T.StructType(
     [
@@ -41,9 +43,6 @@ ADMISSIONS = T.StructType(
         T.StructField("log_date", T.StringType()),
     ]
 )
-OFFSETS = T.StructType(
-    [T.StructField("topic_partition", T.IntegerType()), T.StructField("next_offset", T.LongType())]
-)
 STARTUP_REJECTS = T.StructType(
     [
         T.StructField("topic_partition", T.IntegerType()),
@@ -91,7 +90,7 @@ class FirstLaunchStore:
         self.root = root
         self.launches = first_launch_batch_table(os.path.join(root, "first_launches"))
         self.admissions = BatchTable(os.path.join(root, "admissions"), ADMISSIONS, ["log_date"])
-        self.offsets = BatchTable(os.path.join(root, "offsets"), OFFSETS)
+        self.read = ReadOffsets(os.path.join(root, "read_offsets"))
         self.rejects = BatchTable(os.path.join(root, "rejects"), STARTUP_REJECTS)
         self.stages = BatchTable(os.path.join(root, "stage_counts"), STAGE_COUNTS)
 
@@ -157,9 +156,6 @@ def process_first_launch_batch(
             store.stages.write_epoch(stages, epoch_id)
         finally:
             replayed.unpersist()
-        # 3. save the consumed offsets last
-        offsets = records.groupBy("topic_partition").agg((F.max("record_offset") + 1).alias("next_offset"))
-        store.offsets.write_epoch(offsets.withColumn("batch_id", F.lit(epoch_id).cast("bigint")), epoch_id)
     finally:
         candidates.unpersist()
 
@@ -202,14 +198,14 @@ def _stage_counts(launches: DataFrame, replayed: DataFrame, seconds: int) -> Dat
 def start_first_launch_stream(
     source: DataFrame, store: FirstLaunchStore, checkpoint: str, earlier: DataFrame | None = None,
     ttl_hours: float = SEEN_SET_TTL_HOURS, seconds: int = BATCH_SECONDS, processing_time: str | None = None,
-):
+    query_name: str | None = None,
+) -> StreamingQuery:
     """Start the first-launch stream over a streaming DataFrame of raw app-log records."""
 
-    def handler(batch_df: DataFrame, epoch_id: int) -> None:
-        process_first_launch_batch(batch_df, epoch_id, store, earlier, ttl_hours, seconds)
+    def handler(batch_df: DataFrame, number: int) -> None:
+        process_first_launch_batch(batch_df, number, store, earlier, ttl_hours, seconds)
 
-    deduplicated = each_record_once(source, ["topic_partition", "record_offset"])
-    return start_foreach_batch(deduplicated, handler, checkpoint, processing_time=processing_time)
+    return start_reading_once(source, store.read, handler, checkpoint, processing_time, query_name)
 
 
 def run_first_launch_stream(

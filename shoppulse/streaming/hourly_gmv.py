@@ -10,7 +10,7 @@ offsets on. Each micro-batch writes, in this order,
 Sums count only together with the offsets of their micro-batch, so both become visible with the
 last write. A micro-batch that runs again after it is a no-op. Records that an earlier micro-batch
 has read are known by its offsets, also to a new checkpoint: deliveries repeat, and jobs start
-afresh, without counting an order twice. See :class:`shoppulse.sinks.group_batches.GroupBatches`.
+afresh, without counting an order twice. See :mod:`shoppulse.sinks.read_offsets`.
 
 ``run_lateness_stream`` is the opt-in bounded variant: a watermark on creation time
 closes an hour once the watermark passes its end, and later orders are dropped and
@@ -31,7 +31,8 @@ from shoppulse.functions.time import batch_id, batch_id_start
 from shoppulse.operators.orders import SUM_TYPE, order_candidates, watermarked_orders
 from shoppulse.sinks.batch_tables import BatchTable
 from shoppulse.sinks.group_batches import GroupBatches
-from shoppulse.streaming.runner import checkpoint_id, each_record_once, run_until_done, start_foreach_batch
+from shoppulse.sinks.read_offsets import ReadOffsets
+from shoppulse.streaming.runner import run_of, run_until_done, start_foreach_batch, start_reading_once
 
 HOURLY_SUMS = "create_date string, create_hour string, batch_id bigint, gmv decimal(28,2)"
 ORDER_REJECTS = "topic_partition int, record_offset bigint, payload string, reason string"
@@ -45,8 +46,9 @@ class GmvStore:
 
     def __init__(self, root: str, group_id: str = GMV_GROUP):
         self.group_id = group_id
-        self.sums = GroupBatches(root, "hourly_sums", HOURLY_SUMS)
-        self.rejects = GroupBatches(root, "rejects", ORDER_REJECTS)
+        self.read = ReadOffsets(os.path.join(root, "read_offsets"))
+        self.sums = GroupBatches(root, "hourly_sums", HOURLY_SUMS, self.read)
+        self.rejects = GroupBatches(root, "rejects", ORDER_REJECTS, self.read)
 
     def totals_by_group(self, spark: SparkSession) -> DataFrame:
         """Order value per group, creation date and hour, over all saved micro-batches."""
@@ -58,7 +60,7 @@ class GmvStore:
 
     def next_offsets(self, spark: SparkSession) -> DataFrame:
         """Where each group goes on: ``group_id``, ``topic``, ``topic_partition`` and ``next_offset``."""
-        return self.sums.next_offsets(spark)
+        return self.read.next_offsets(spark)
 
     def fold(self, spark: SparkSession, upto: int, target: str) -> GmvStore:
         """Writes the store anew to the folder ``target``, with one sum per hour for intervals below ``upto``.
@@ -69,7 +71,8 @@ class GmvStore:
         folded = GmvStore(target, self.group_id)
         interval = F.when(F.col("batch_id") >= F.lit(upto), F.col("batch_id")).otherwise(F.lit(upto - 1)).alias("batch_id")
         sums = self.sums.rows(spark).groupBy("group_id", "create_date", "create_hour", interval).agg(F.sum("gmv").cast(SUM_TYPE).alias("gmv"))
-        folded.sums.replace_all(sums, self.sums.read_offsets(spark))
+        folded.sums.write(sums, "folded", 0)
+        self.read.copy_to(spark, folded.read, "folded")
         return folded
 
 
@@ -79,19 +82,20 @@ def process_gmv_batch(
 ) -> None:
     """Handles one micro-batch of order records for one group (see the module's docstring)."""
     spark = batch.sparkSession
-    if store.sums.is_saved(spark, run, epoch_id):
+    number = store.read.number(spark, run, epoch_id)
+    if number is None:
         return
-    marked = store.sums.marked(batch, group_id, topic, saved)
+    marked, group = store.read.marked(batch, group_id, topic, saved), F.lit(group_id).alias("group_id")
     candidates = order_candidates(marked.where("is_new")).persist()
     try:
         keys = ("topic_partition", "record_offset")
-        rejects = candidates.where(F.col("reason").isNotNull()).select(*keys, "payload", "reason").dropDuplicates(keys)
-        store.rejects.write(rejects, run, epoch_id, group_id)
+        rejects = candidates.where(F.col("reason").isNotNull()).select(group, *keys, "payload", "reason").dropDuplicates(keys)
+        store.rejects.write(rejects, run, epoch_id)
         orders = candidates.where(F.col("reason").isNull()).select(*keys, "published_at", "create_date", "create_hour", "total_amount").distinct()
         interval = batch_id(F.col("published_at"), seconds).alias("batch_id")
-        sums = orders.groupBy("create_date", "create_hour", interval).agg(F.sum("total_amount").cast(SUM_TYPE).alias("gmv"))
-        store.sums.write(sums, run, epoch_id, group_id)
-        store.sums.save_offsets(marked, run, epoch_id, group_id, topic, saved)
+        sums = orders.groupBy(group, "create_date", "create_hour", interval).agg(F.sum("total_amount").cast(SUM_TYPE).alias("gmv"))
+        store.sums.write(sums, run, epoch_id)
+        store.read.save(marked, run, epoch_id, number, group_id, topic, saved)
     finally:
         candidates.unpersist()
 
@@ -106,9 +110,10 @@ def start_hourly_gmv_stream(
     ``topic_partition``, ``next_offset``); partitions without one are read from their start.
     """
 
+    run = run_of(checkpoint)
+
     def handler(batch_df: DataFrame, epoch_id: int) -> None:
-        run = checkpoint_id(batch_df.sparkSession, checkpoint)
-        process_gmv_batch(batch_df, epoch_id, store, run, group_id, topic, saved, seconds)
+        process_gmv_batch(batch_df, epoch_id, store, run(batch_df.sparkSession), group_id, topic, saved, seconds)
 
     return start_foreach_batch(source, handler, checkpoint, processing_time=processing_time, query_name=query_name)
 
@@ -154,6 +159,7 @@ class LatenessStore:
         self.sums = BatchTable(os.path.join(root, "hourly_sums"), LATENESS_SUMS)
         self.dropped = BatchTable(os.path.join(root, "dropped"), DROPPED)
         self.marks = BatchTable(os.path.join(root, "event_marks"), MAX_EVENT)
+        self.read = ReadOffsets(os.path.join(root, "read_offsets"))
 
     def totals(self, spark: SparkSession) -> DataFrame:
         return self.sums.read_rows(spark).groupBy("create_date", "create_hour").agg(F.sum("gmv").cast(SUM_TYPE).alias("gmv"))
@@ -197,11 +203,10 @@ def run_lateness_stream(
     of a record are dropped by key before, so the rule sees every distinct order.
     """
     store = LatenessStore(os.path.join(root, "store"))
-    records = each_record_once(source, ["topic_partition", "record_offset"])
     lateness_us = int(lateness_hours * 3_600_000_000)
 
-    def handler(batch_df: DataFrame, epoch_id: int) -> None:
-        process_lateness_batch(batch_df, epoch_id, store, lateness_us, seconds)
+    def handler(batch_df: DataFrame, number: int) -> None:
+        process_lateness_batch(batch_df, number, store, lateness_us, seconds)
 
-    run_until_done(start_foreach_batch(records, handler, os.path.join(root, "checkpoint")))
+    run_until_done(start_reading_once(source, store.read, handler, os.path.join(root, "checkpoint")))
     return store

@@ -12,10 +12,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from shoppulse.operators.changes import insert_messages, order_insert_entries
 from shoppulse.sinks.batch_tables import BatchTable
-from shoppulse.streaming.runner import each_record_once, run_until_done, start_foreach_batch
+from shoppulse.sinks.read_offsets import ReadOffsets
+from shoppulse.streaming.runner import run_until_done, start_reading_once
 
 MESSAGES = T.StructType(
     [
@@ -28,27 +30,33 @@ MESSAGES = T.StructType(
 )
 
 
-def order_messages(store_root: str) -> BatchTable:
-    return BatchTable(os.path.join(store_root, "order_messages"), MESSAGES)
+class MessageStore:
+    """The order messages, and the places in the change feed that were read."""
 
+    def __init__(self, root: str):
+        self.messages = BatchTable(os.path.join(root, "order_messages"), MESSAGES)
+        self.read = ReadOffsets(os.path.join(root, "read_offsets"), "binlog_file", "binlog_offset")
 
-def read_messages(spark: SparkSession, table: BatchTable) -> DataFrame:
-    rows = table.read_rows(spark)
+
+def read_messages(spark: SparkSession, store: MessageStore) -> DataFrame:
+    rows = store.messages.read_rows(spark)
     return rows.dropDuplicates(["binlog_file", "binlog_offset", "row_index"]).select(*MESSAGES.fieldNames())
 
 
-def run_order_insert_stream(
-    source: DataFrame, root: str, processing_time: str | None = None
-) -> BatchTable:
-    table = order_messages(os.path.join(root, "store"))
-    # The filter commutes with dropping copies, so it runs first and keeps state small.
-    inserts = each_record_once(order_insert_entries(source), ["binlog_file", "binlog_offset"])
+def start_order_insert_stream(
+    source: DataFrame, store: MessageStore, checkpoint: str, processing_time: str | None = None, query_name: str | None = None
+) -> StreamingQuery:
+    """Start capturing order rows from a streaming DataFrame of change entries."""
+
+    def handler(batch_df: DataFrame, number: int) -> None:
+        inserts = order_insert_entries(batch_df).dropDuplicates(["binlog_file", "binlog_offset"])
+        store.messages.write_epoch(insert_messages(inserts).withColumn("batch_id", F.lit(number).cast("bigint")), number)
+
+    return start_reading_once(source, store.read, handler, checkpoint, processing_time, query_name)
 
-    def handler(batch_df: DataFrame, epoch_id: int) -> None:
-        msgs = insert_messages(batch_df).withColumn("batch_id", F.lit(epoch_id).cast("bigint"))
-        table.write_epoch(msgs, epoch_id)
 
-    query = start_foreach_batch(inserts, handler, os.path.join(root, "checkpoint"), processing_time=processing_time)
-    if processing_time is None:
-        run_until_done(query)
-    return table
+def run_order_insert_stream(source: DataFrame, root: str) -> MessageStore:
+    """Process everything available in ``source`` and return the written store."""
+    store = MessageStore(os.path.join(root, "store"))
+    run_until_done(start_order_insert_stream(source, store, os.path.join(root, "checkpoint")))
+    return store

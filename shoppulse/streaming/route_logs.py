@@ -1,9 +1,8 @@
 """Log routing stream: quarantine non-JSON lines, fan out to log topics, archive by day.
 
-Copies of a record (same partition and offset, identical row) are dropped by a
-streaming de-duplication bounded by a watermark on arrival time, so state stays
-small; each micro-batch then writes its own folders (rejects, topics, archive),
-and a replayed micro-batch rewrites exactly those folders.
+Each micro-batch writes its own folders (rejects, topics, archive) and then the offsets it has
+read, by which later deliveries of the same records are known. One that a crash cut off rewrites
+exactly its own folders.
 """
 
 from __future__ import annotations
@@ -13,11 +12,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from shoppulse.operators.logs import topics_of, with_document
 from shoppulse.sinks.batch_tables import BatchTable
+from shoppulse.sinks.read_offsets import ReadOffsets
 from shoppulse.sinks.topics import archive_lines, read_archive
-from shoppulse.streaming.runner import each_record_once, run_until_done, start_foreach_batch
+from shoppulse.streaming.runner import run_until_done, start_reading_once
 
 ROUTED = T.StructType(
     [
@@ -43,6 +44,7 @@ class RouteStore:
         self.topics = BatchTable(os.path.join(root, "topics"), ROUTED, ["topic"])
         self.rejects = BatchTable(os.path.join(root, "rejects"), LINE_REJECTS)
         self.archive_path = os.path.join(root, "archive")
+        self.read = ReadOffsets(os.path.join(root, "read_offsets"))
 
     def routed(self, spark: SparkSession) -> DataFrame:
         """Everything written to the topic outputs, once per (topic, record)."""
@@ -55,13 +57,8 @@ class RouteStore:
         return read_archive(spark, self.archive_path)
 
 
-def deduplicated(records: DataFrame) -> DataFrame:
-    """Each record once, by its place in the topic."""
-    return each_record_once(records, ["topic_partition", "record_offset"])
-
-
 def process_route_batch(batch: DataFrame, epoch_id: int, store: RouteStore) -> None:
-    docs = with_document(batch).persist()
+    docs = with_document(batch.dropDuplicates(["topic_partition", "record_offset"])).persist()
     try:
         epoch = F.lit(epoch_id).cast("bigint").alias("batch_id")
         store.rejects.write_epoch(
@@ -84,15 +81,19 @@ def process_route_batch(batch: DataFrame, epoch_id: int, store: RouteStore) -> N
         docs.unpersist()
 
 
-def run_route_stream(source: DataFrame, root: str, processing_time: str | None = None) -> RouteStore:
-    store = RouteStore(os.path.join(root, "store"))
+def start_route_stream(
+    source: DataFrame, store: RouteStore, checkpoint: str, processing_time: str | None = None, query_name: str | None = None
+) -> StreamingQuery:
+    """Start routing a streaming DataFrame of raw app-log records."""
 
-    def handler(batch_df: DataFrame, epoch_id: int) -> None:
-        process_route_batch(batch_df, epoch_id, store)
+    def handler(batch_df: DataFrame, number: int) -> None:
+        process_route_batch(batch_df, number, store)
 
-    query = start_foreach_batch(
-        deduplicated(source), handler, os.path.join(root, "checkpoint"), processing_time=processing_time
-    )
-    if processing_time is None:
-        run_until_done(query)
+    return start_reading_once(source, store.read, handler, checkpoint, processing_time, query_name)
+
+
+def run_route_stream(source: DataFrame, root: str) -> RouteStore:
+    """Process everything available in ``source`` and return the written store."""
+    store = RouteStore(os.path.join(root, "store"))
+    run_until_done(start_route_stream(source, store, os.path.join(root, "checkpoint")))
     return store

@@ -2,25 +2,25 @@
 
 from __future__ import annotations
 
+import functools
 import json
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shoppulse.sinks.read_offsets import ReadOffsets
 
-def each_record_once(records: DataFrame, keys: list[str]) -> DataFrame:
-    """Drops redelivered records by key, and no other record however late it arrives.
 
-    The keys already seen stay in the state store; sessions built by ``build_session`` keep
-    it on disk (RocksDB), so it may outgrow memory.
-    """
-    return records.dropDuplicates(keys)
+def run_of(checkpoint: str) -> Callable[[SparkSession], str]:
+    """A function for the id that Spark gives a stream with a new checkpoint, and keeps when it resumes."""
 
+    @functools.cache
+    def run(spark: SparkSession) -> str:
+        return json.loads(spark.read.text(os.path.join(checkpoint, "metadata")).first().value)["id"]
 
-def checkpoint_id(spark: SparkSession, checkpoint: str) -> str:
-    """The id that Spark gives a stream with a new checkpoint, and keeps when it resumes."""
-    return json.loads(spark.read.text(os.path.join(checkpoint, "metadata")).first().value)["id"]
+    return run
 
 
 def start_foreach_batch(
@@ -50,6 +50,28 @@ def start_foreach_batch(
     return writer.start()
 
 
+def start_reading_once(
+    stream: DataFrame, read: ReadOffsets, handler, checkpoint: str, processing_time: str | None = None, query_name: str | None = None,
+) -> StreamingQuery:
+    """Start ``stream`` with ``handler(new_records, number)``, which gets no record of an earlier micro-batch again.
+
+    ``number`` counts micro-batches over all checkpoints. A micro-batch cut off by a crash comes
+    again with the same number; copies within one micro-batch are left to the handler.
+    """
+
+    run_id = run_of(checkpoint)
+
+    def once(batch_df, epoch_id):
+        run = run_id(batch_df.sparkSession)
+        number = read.number(batch_df.sparkSession, run, epoch_id)
+        if number is not None:
+            marked = read.marked(batch_df)
+            handler(marked.where("is_new").drop("is_new"), number)
+            read.save(marked, run, epoch_id, number)
+
+    return start_foreach_batch(stream, once, checkpoint, processing_time=processing_time, query_name=query_name)
+
+
 def run_until_done(query: StreamingQuery, timeout_s: float | None = None) -> StreamingQuery:
     """Wait for an ``availableNow`` query to finish; raise its error if it failed."""
     query.awaitTermination(timeout_s)
