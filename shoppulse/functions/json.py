@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 # Characters JSON treats as white space around a value.
 JSON_WHITESPACE = " \t\r\n"
 
-# A JSON number, true, false or null, written on its own.
-_JSON_SCALAR = r"^(true|false|null|-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?)$"
-
 # Variant types that hold whole numbers.
 _INTEGRAL_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
@@ -29,8 +26,18 @@ def strip_json_whitespace(text: Column) -> Column:
 
 
 def parse_document(text: Column) -> Column:
-    """The text parsed as a VARIANT, or NULL when it is not valid JSON."""
-    return F.try_parse_json(text)
+    """The whole text parsed as a VARIANT, or NULL when it is not valid JSON.
+
+    Spark's parser stops after the first value, whatever follows. So the text is parsed as one of
+    two elements of an array, and the other, its own hash, must come right after it.
+    """
+    mark = F.xxhash64(text)
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    whole = F.transform(
+        F.array(parsed),
+        lambda pair: F.when(F.try_variant_get(pair, F.lit("$[1]"), "bigint") == mark, F.variant_get(pair, F.lit("$[0]"), "variant")),
+    )
+    return whole[0]
 
 
 def with_parsed(df: DataFrame, text_col: str, alias: str = "doc") -> DataFrame:
@@ -40,28 +47,25 @@ def with_parsed(df: DataFrame, text_col: str, alias: str = "doc") -> DataFrame:
     the optimizer treats as a boundary: later filters and projections read the
     parsed value instead of having the parse copied into each of them, which would
     re-parse a long line once per extracted field.
+
+    An object may repeat a key; its last value counts. Spark allows that by a setting, which stays
+    on for the session, since a plan runs only later.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return df.select("*", F.explode(F.array(parse_document(F.col(text_col)))).alias(alias))
 
 
 def document_kind(text: Column, doc: Column) -> Column:
     """Classify a text as 'object', 'empty', 'not_object' or 'bad_json'.
 
-    ``doc`` must be ``parse_document(text)``. A text is an object when it parses and,
-    without surrounding white space, starts with ``{`` and ends with ``}``; the end
-    check rejects valid JSON followed by trailing text.
+    ``doc`` must be ``parse_document(text)``.
     """
     trimmed = strip_json_whitespace(text)
-    first = F.substring(trimmed, 1, 1)
-    last = F.substring(trimmed, -1, 1)
     return (
         F.when(trimmed == "", F.lit("empty"))
         .when(doc.isNull(), F.lit("bad_json"))
-        .when((first == "{") & (last == "}"), F.lit("object"))
-        .when((first == "[") & (last == "]"), F.lit("not_object"))
-        .when((first == '"') & (last == '"') & (F.length(trimmed) >= 2), F.lit("not_object"))
-        .when(trimmed.rlike(_JSON_SCALAR), F.lit("not_object"))
-        .otherwise(F.lit("bad_json"))
+        .when(F.substring(trimmed, 1, 1) == "{", F.lit("object"))
+        .otherwise(F.lit("not_object"))
     )
 
 
@@ -110,6 +114,18 @@ def integer_value(doc: Column, path: str, sql_type: str = "bigint") -> Column:
     return F.when(ok, raw.try_cast(sql_type))
 
 
+def texts_where(doc: Column, path: str, kind: str, value: str, name: str) -> Column:
+    """The non-empty strings called ``name`` in those objects of an array whose ``kind`` is ``value``."""
+    elements = F.coalesce(F.try_variant_get(doc, F.lit(path), "array<variant>"), F.array().cast("array<variant>"))
+
+    def string(element: Column, key: str) -> Column:
+        found = F.try_variant_get(element, F.lit(f"$.{key}"), "variant")
+        return F.when(F.schema_of_variant(found) == "STRING", F.try_variant_get(found, F.lit("$"), "string"))
+
+    named = F.filter(elements, lambda element: (string(element, kind) == value) & (string(element, name) != ""))
+    return F.transform(named, lambda element: string(element, name))
+
+
 def optional_integer(doc: Column, path: str, sql_type: str = "bigint") -> tuple[Column, Column]:
     """(value, ok) for an integer that may be absent or null, which gives 0.
 

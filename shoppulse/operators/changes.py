@@ -58,19 +58,20 @@ def image_map(columns: Column) -> Column:
     return _last_wins_map(columns)
 
 
-def insert_messages(entries: DataFrame) -> DataFrame:
+def insert_messages(entries: DataFrame, *kept: str) -> DataFrame:
     """One JSON message per inserted row of already-filtered insert entries.
 
     ``value`` maps every after-column name to its value as given (a NULL column is
-    ""); ``order_id`` is the value of column ``id``.
+    ""); ``order_id`` is the value of column ``id``. ``kept`` names columns of the entry to keep.
     """
-    rows = entries.select(*_KEYS, F.posexplode("row_images").alias("row_index", "image"))
+    rows = entries.select(*_KEYS, *kept, F.posexplode("row_images").alias("row_index", "image"))
     image = image_map(F.col("image.after"))
     return rows.select(
         *_KEYS,
         F.col("row_index").cast("int").alias("row_index"),
         F.element_at(image, F.lit("id")).alias("order_id"),
         F.to_json(image).alias("value"),
+        *kept,
     )
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shoppulse.config import APP_LOG_TOPIC, BATCH_SECONDS, GMV_GROUP, ORDER_TOPIC
 from shoppulse.functions.time import batch_id_start
 from shoppulse.operators import admissions as A
+from shoppulse.operators import behaviour as B
 from shoppulse.operators import changes as CH
 from shoppulse.operators import launches as L
 from shoppulse.operators import logs
@@ -28,7 +29,7 @@ from shoppulse.sources.tables import read_table, read_table_stream
 from shoppulse.streaming import dau_counts as SDAU
 from shoppulse.streaming import first_launches as SFL
 from shoppulse.streaming import hourly_gmv as SGMV
-from shoppulse.streaming import live_jobs, order_lines, replica
+from shoppulse.streaming import daily_reports, live_jobs, order_lines, replica
 from shoppulse.streaming import order_inserts as SOI
 from shoppulse.streaming import route_logs as SRL
 
@@ -187,6 +188,21 @@ def label_today_yesterday(spark: SparkSession, tables_dir: str, date: str = REPO
     return L.label_today_yesterday(_first_launches(spark, tables_dir), date)
 
 
+def device_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each device's visits: page views with no pause of more than 30 minutes."""
+    return B.device_sessions(_app_log(spark, tables_dir))
+
+
+def item_display_response(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many devices saw each item in the app, and how many then acted on it."""
+    return B.item_display_response(_app_log(spark, tables_dir))
+
+
+def active_user_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of each day's signed-in users also ordered that day, and for how much."""
+    return B.active_user_conversion(_launch_copies(spark, tables_dir), _orders(spark, tables_dir, "create_date", "user_id", "total_amount"))
+
+
 # -- first-launch stream state, replayed over the whole table ---------------------------
 
 
@@ -467,6 +483,13 @@ def replicate_shop_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replica.run_replication(source, _work(spark, "replica")).tables(spark)
 
 
+def shop_reports_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active devices, new devices and order value for every date, from raw logs and the change feed."""
+    reports = daily_reports.DailyReports(_work(spark, "daily_reports"))
+    reports.run(read_table_stream(spark, tables_dir, "app_log_records"), read_table_stream(spark, tables_dir, "db_change_entries"))
+    return reports.report(spark)
+
+
 def run_live_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each of the four continuous jobs has read, set aside and stored, run side by side."""
     app_log, changes, orders = (read_table_stream(spark, tables_dir, name) for name in ("app_log_records", "db_change_entries", "order_topic_records"))

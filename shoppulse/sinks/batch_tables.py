@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoppulse.sinks.files import child_names, exists, glob_parents
+from shoppulse.sinks.files import child_names, exists, glob_parents, make_folder
 
 Combine = Callable[[DataFrame], DataFrame]
 
@@ -67,6 +67,11 @@ class BatchTable:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(os.path.join(self.epochs_path, f"epoch={int(epoch_id)}"))
 
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """The rows as a streaming source: each micro-batch once it is written."""
+        make_folder(spark, self.epochs_path)
+        return spark.readStream.schema(self.stored_schema()).parquet(self.epochs_path)
+
     def epochs(self, spark: SparkSession) -> list[int]:
         """Epochs whose write completed (their folder holds the _SUCCESS marker)."""
         names = glob_parents(spark, os.path.join(self.epochs_path, "epoch=*", "_SUCCESS"))

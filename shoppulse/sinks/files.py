@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Makes a folder that may already exist."""
+    fs, p = _fs_and_path(spark, path)
+    fs.mkdirs(p)
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path``; empty when it does not exist."""
     fs, p = _fs_and_path(spark, path)

@@ -28,15 +28,29 @@ MESSAGES = T.StructType(
         T.StructField("value", T.StringType()),
     ]
 )
+#: Rows that one change entry can insert, as places in the order topic.
+_ROWS_AN_ENTRY = 2**20
 
 
 class MessageStore:
     """The order messages, and the places in the change feed that were read."""
 
     def __init__(self, root: str):
-        self.messages = BatchTable(os.path.join(root, "order_messages"), MESSAGES)
+        self.messages = BatchTable(os.path.join(root, "order_messages"), T.StructType([*MESSAGES.fields, T.StructField("executed_at", T.TimestampType())]))
         self.read = ReadOffsets(os.path.join(root, "read_offsets"), "binlog_file", "binlog_offset")
 
+    def topic_stream(self, spark: SparkSession) -> DataFrame:
+        """The messages as they are written, with the columns of the order topic.
+
+        A log file is a partition, by the number at its name's end, and entry and row give the offset.
+        """
+        number = F.regexp_extract("binlog_file", "([0-9]*)$", 1)
+        return self.messages.stream(spark).select(
+            F.coalesce(number.try_cast("int"), F.lit(0)).alias("topic_partition"),
+            (F.col("binlog_offset") * _ROWS_AN_ENTRY + F.col("row_index")).alias("record_offset"),
+            F.col("executed_at").alias("published_at"), F.col("value").alias("payload"),
+        )
+
 
 def read_messages(spark: SparkSession, store: MessageStore) -> DataFrame:
     rows = store.messages.read_rows(spark)
@@ -50,7 +64,8 @@ def start_order_insert_stream(
 
     def handler(batch_df: DataFrame, number: int) -> None:
         inserts = order_insert_entries(batch_df).dropDuplicates(["binlog_file", "binlog_offset"])
-        store.messages.write_epoch(insert_messages(inserts).withColumn("batch_id", F.lit(number).cast("bigint")), number)
+        messages = insert_messages(inserts, "executed_at").withColumn("batch_id", F.lit(number).cast("bigint"))
+        store.messages.write_epoch(messages, number)
 
     return start_reading_once(source, store.read, handler, checkpoint, processing_time, query_name)
 

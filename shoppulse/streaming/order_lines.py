@@ -67,7 +67,7 @@ def read_order_lines(spark: SparkSession, path: str) -> DataFrame:
     if not exists(spark, path):
         return spark.createDataFrame([], _WIDE)
     matches = spark.read.schema(f"{_WIDE}, order_file string, order_offset bigint, order_row int").parquet(path)
-    return keep_first(matches, LINE_KEYS, [F.col(name) for name in _ORDER_PLACE]).drop(*_ORDER_PLACE)
+    return keep_first(matches, LINE_KEYS, [F.col(name) for name in _ORDER_PLACE]).drop(*_ORDER_PLACE, "run", "epoch")
 
 
 def run_order_line_stream(source: DataFrame, root: str) -> str:

@@ -25,6 +25,7 @@ ROUTED = T.StructType(
         T.StructField("topic_partition", T.IntegerType()),
         T.StructField("record_offset", T.LongType()),
         T.StructField("value", T.StringType()),
+        T.StructField("received_at", T.TimestampType()),
         T.StructField("topic", T.StringType()),
     ]
 )
@@ -53,6 +54,11 @@ class RouteStore:
             "topic", "topic_partition", "record_offset", "value"
         )
 
+    def topic_stream(self, spark: SparkSession, topic: str) -> DataFrame:
+        """The lines of one topic as they are written, with the columns of the raw app log."""
+        lines = self.topics.stream(spark).where(F.col("topic") == F.lit(topic))
+        return lines.select("topic_partition", "record_offset", "received_at", F.col("value").alias("line"))
+
     def archive(self, spark: SparkSession) -> DataFrame:
         return read_archive(spark, self.archive_path)
 
@@ -69,7 +75,7 @@ def process_route_batch(batch: DataFrame, epoch_id: int, store: RouteStore) -> N
         )
         objects = docs.where(F.col("kind") == "object")
         routed = objects.select(
-            "topic_partition", "record_offset", F.col("line").alias("value"),
+            "topic_partition", "record_offset", F.col("line").alias("value"), "received_at",
             F.explode(topics_of(F.col("doc"))).alias("topic"), epoch,
         )
         store.topics.write_epoch(routed, epoch_id)
