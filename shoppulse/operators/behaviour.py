@@ -86,6 +86,25 @@ def item_display_response(records: DataFrame, item_type: str = ITEM_TYPE) -> Dat
     )
 
 
+def app_error_digest(records: DataFrame) -> DataFrame:
+    """Errors, devices and time span per app version and first line of the message.
+
+    A line ends at a line feed, a carriage return, or the two characters that phones send for one.
+    """
+    doc = F.col("doc")
+
+    def string(path: str) -> Column:
+        return F.when(J.is_string(doc, path), J.text(doc, path))
+
+    headline = F.regexp_extract(string("$.err.msg"), r"(?s)^(.*?)(\n|\r|\\n|\z)", 1)
+    lines = with_document(records).where((F.col("kind") == "object") & J.present(doc, "$.err"))
+    errors = lines.select(*_KEYS, "received_at", string("$.common.vc").alias("vc"), headline.alias("headline"), F.nullif(string("$.common.mid"), F.lit("")).alias("mid")).distinct()
+    per_device = errors.groupBy("vc", "headline", "mid").agg(F.count(F.lit(1)).alias("errors"), F.min("received_at").alias("first"), F.max("received_at").alias("last"))
+    return per_device.groupBy("vc", "headline").agg(
+        F.sum("errors").alias("errors"), F.count("mid").alias("devices"), F.min("first").alias("first_received"), F.max("last").alias("last_received")
+    )
+
+
 def active_user_conversion(launches: DataFrame, orders: DataFrame) -> DataFrame:
     """Per local date: signed-in users of the app, those who also ordered that day, and their orders.
 

@@ -99,8 +99,8 @@ def device_first_seen(launches: DataFrame) -> DataFrame:
 
 
 def dau_all_dates(launches: DataFrame) -> DataFrame:
-    """(log_date, dau) for every date with a launch."""
-    pairs = launches.select("log_date", "mid").distinct()
+    """(log_date, dau) for every date with a launch; launches too far off to have a date count for none."""
+    pairs = launches.where(F.col("log_date").isNotNull()).select("log_date", "mid").distinct()
     return pairs.groupBy("log_date").agg(F.count(F.lit(1)).alias("dau"))
 
 

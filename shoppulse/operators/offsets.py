@@ -11,13 +11,6 @@ from shoppulse.config import BATCH_SECONDS
 _POS = ["topic_partition", "record_offset"]
 
 
-def read_topic(records: DataFrame, topic: str, time_col: str, value_col: str) -> DataFrame:
-    """Topic records as (topic, topic_partition, record_offset, <time_col>, value), once each."""
-    return records.dropDuplicates(_POS).select(
-        F.lit(topic).alias("topic"), *_POS, time_col, F.col(value_col).alias("value")
-    )
-
-
 def offset_ranges(
     records: DataFrame, time_col: str, seconds: int = BATCH_SECONDS
 ) -> DataFrame:

@@ -29,7 +29,7 @@ from shoppulse.sources.tables import read_table, read_table_stream
 from shoppulse.streaming import dau_counts as SDAU
 from shoppulse.streaming import first_launches as SFL
 from shoppulse.streaming import hourly_gmv as SGMV
-from shoppulse.streaming import daily_reports, live_jobs, order_lines, replica
+from shoppulse.streaming import daily_reports, live_jobs, order_lines, replica, topic_messages
 from shoppulse.streaming import order_inserts as SOI
 from shoppulse.streaming import route_logs as SRL
 
@@ -198,6 +198,11 @@ def item_display_response(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.item_display_response(_app_log(spark, tables_dir))
 
 
+def app_error_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The app's error reports by version and headline, with devices hit and time span."""
+    return B.app_error_digest(_app_log(spark, tables_dir))
+
+
 def active_user_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many of each day's signed-in users also ordered that day, and for how much."""
     return B.active_user_conversion(_launch_copies(spark, tables_dir), _orders(spark, tables_dir, "create_date", "user_id", "total_amount"))
@@ -344,8 +349,9 @@ def change_feed_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The order topic as text messages from the earliest offset."""
-    return OFF.read_topic(_order_records(spark, tables_dir), ORDER_TOPIC, "published_at", "payload")
+    """The order topic, read by a stream as text messages from the earliest offset."""
+    source = read_table_stream(spark, tables_dir, "order_topic_records")
+    return topic_messages.run_topic_reader(source, _work(spark, "order_topic"), ORDER_TOPIC).rows(spark)
 
 
 def resume_from_offsets(spark: SparkSession, tables_dir: str, group_id: str = GMV_GROUP) -> DataFrame:
