@@ -64,7 +64,7 @@ def pattern_spans(text: str) -> list[Span]:
             spans.append((start, 0, match.end()))
         free = match.end() if start < at else at + 1
     for match in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match[0].split(".")):
+        if all(len(part) <= 3 and int(part or "0") <= 255 for part in (part.lstrip("0") for part in match[0].split("."))):
             spans.append((match.start(), 1, match.end()))
     for kind, pattern, least, most in ((2, _CARD, 12, 19), (3, _PHONE, 9, 15)):
         for match in pattern.finditer(text):

@@ -2,9 +2,10 @@
 
 A text passes the fixed limits if it has enough words and few of them lie in repeated passages.
 For the texts that pass, five statistics are transformed to be about normal, and each group of
-equal ``lang`` and ``source`` gets a minimum-covariance-determinant estimate: from the median
-outward, centre and covariance come again and again from the part of the group that lies nearest
-by the last estimate. Texts far off by Mahalanobis distance are rejected.
+equal ``lang`` and ``source`` gets a minimum-covariance-determinant estimate. From several starts,
+centre and covariance come again and again from the half of the group that lies nearest by the last
+estimate, and the result of the smallest determinant stays. So up to half of a group may be junk.
+Texts far off by Mahalanobis distance are rejected.
 
 Spreads never fall below ``FLOOR``, since most clean texts have no symbol or repeat at all, and
 small groups lean towards ``PRIOR``. Null and empty texts have no words and fail the limits. A
@@ -32,10 +33,12 @@ MAX_REPEATED = 0.3
 #: Standard deviations for log words, log word length, and the roots of symbols per character, repeated lines per word and repeated words per word.
 PRIOR = (1.5, 0.25, 0.1, 0.1, 0.2)
 FLOOR = (0.3, 0.1, 0.12, 0.05, 0.12)
-#: Weight of the prior in rows, the part of a group that estimates rest on, steps, and the squared distance that rejects.
+#: Weight of the prior in rows, the part of a group that estimates rest on, and the squared distance that rejects.
 PRIOR_ROWS = 50
-CORE = 0.75
-STEPS = 4
+CORE = 0.5
+#: Quantiles of each statistic where the search for that part starts, and its steps.
+STARTS = (0.5, 0.25, 0.75)
+STEPS = 5
 MAX_DISTANCE = 20.5  # exceeded by one normal vector in a thousand
 
 _SIZE = len(PRIOR)
@@ -92,18 +95,20 @@ def _distance() -> Column:
 
 
 def _joined(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    groups = groups.withColumnsRenamed({"lang": "group_lang", "source": "group_source"})
-    same = F.col("lang").eqNullSafe(F.col("group_lang")) & F.col("source").eqNullSafe(F.col("group_source"))
-    return rows.join(groups, same).drop("group_lang", "group_source")
+    """Each row with its group's columns, once for each start unless the rows have one already."""
+    keys = [name for name in ("lang", "source", "start") if name in rows.columns]
+    groups = groups.withColumnsRenamed({name: f"group_{name}" for name in keys})
+    same = [F.col(name).eqNullSafe(F.col(f"group_{name}")) for name in keys]
+    return rows.join(groups, same).drop(*(f"group_{name}" for name in keys))
 
 
 def _with_inverse(groups: DataFrame) -> DataFrame:
-    """``centre`` and ``inverse`` from each group's row count, sums and sums of products about ``about``."""
+    """``centre``, ``inverse`` and the covariance's ``determinant`` (its logarithm) from row counts, sums and sums of products about ``about``."""
     lang, source = (groups.schema[name].dataType.simpleString() for name in ("lang", "source"))
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            centres, inverses = [], []
+            centres, inverses, determinants = [], [], []
             for row in batch.select(["rows", "about", "sums", "products"]).to_pylist():
                 mean = np.array(row["sums"]) / row["rows"]
                 covariance = np.zeros((_SIZE, _SIZE))
@@ -112,33 +117,39 @@ def _with_inverse(groups: DataFrame) -> DataFrame:
                 # The nearest part of a normal group has a smaller spread than the whole.
                 covariance = (row["rows"] * covariance * SPREAD + PRIOR_ROWS * np.diag(np.square(PRIOR))) / (row["rows"] + PRIOR_ROWS)
                 centres.append((np.array(row["about"]) + mean).tolist())
-                inverses.append(np.linalg.inv(covariance + np.diag(np.square(FLOOR))).ravel().tolist())
-            yield pa.RecordBatch.from_arrays([batch["lang"], batch["source"], pa.array(centres, pa.list_(pa.float64())), pa.array(inverses, pa.list_(pa.float64()))], ["lang", "source", "centre", "inverse"])
+                covariance += np.diag(np.square(FLOOR))
+                inverses.append(np.linalg.inv(covariance).ravel().tolist())
+                determinants.append(float(np.linalg.slogdet(covariance)[1]))
+            columns = [pa.array(centres, pa.list_(pa.float64())), pa.array(inverses, pa.list_(pa.float64())), pa.array(determinants, pa.float64())]
+            yield pa.RecordBatch.from_arrays([batch["lang"], batch["source"], batch["start"], *columns], ["lang", "source", "start", "centre", "inverse", "determinant"])
 
-    return groups.mapInArrow(solve, f"lang {lang}, source {source}, centre array<double>, inverse array<double>")
+    return groups.mapInArrow(solve, f"lang {lang}, source {source}, start int, centre array<double>, inverse array<double>, determinant double")
 
 
-#: Variance of a normal vector of five components over that of its nearest three quarters: 0.75 / P(chi-square with 7 degrees <= 6.63).
-SPREAD = 0.75 / 0.5316
+#: Variance of a normal vector of five components over that of its nearest half: 0.5 / P(chi-square with 7 degrees <= 4.351).
+SPREAD = 0.5 / 0.2615
 
 
 def robust_estimates(rows: DataFrame) -> DataFrame:
     """``centre`` and ``inverse`` for each ``lang`` and ``source`` of rows with features ``x``."""
-    medians = rows.groupBy("lang", "source").agg(F.array(*[F.percentile_approx(F.col("x")[i], 0.5, 10_000) for i in range(_SIZE)]).alias("centre"))
-    start = np.diag(1 / (np.square(PRIOR) + np.square(FLOOR))).ravel().tolist()
-    groups = checkpointed(medians.withColumn("inverse", F.lit(start)))
+    quantiles = [F.percentile_approx(F.col("x")[i], list(STARTS), 10_000).alias(f"q{i}") for i in range(_SIZE)]
+    centres = F.array(*[F.array(*[F.col(f"q{i}")[k] for i in range(_SIZE)]) for k in range(len(STARTS))])
+    starts = rows.groupBy("lang", "source").agg(*quantiles).select("lang", "source", F.posexplode(centres).alias("start", "centre"))
+    spread = np.diag(1 / (np.square(PRIOR) + np.square(FLOOR))).ravel().tolist()
+    groups = checkpointed(starts.withColumn("inverse", F.lit(spread)))
     for _ in range(STEPS):
         near = _joined(rows, groups).withColumn("distance", _distance())
-        limits = near.groupBy("lang", "source").agg(F.percentile_approx("distance", CORE, 10_000).alias("limit"))
+        limits = near.groupBy("lang", "source", "start").agg(F.percentile_approx("distance", CORE, 10_000).alias("limit"))
         off = [F.col("x")[i] - F.col("centre")[i] for i in range(_SIZE)]
-        sums = _joined(near, limits).where("distance <= limit").groupBy("lang", "source").agg(
+        sums = _joined(near, limits).where("distance <= limit").groupBy("lang", "source", "start").agg(
             F.count("*").alias("rows"),
             F.first("centre").alias("about"),
             F.array(*map(F.sum, off)).alias("sums"),
             F.array(*[F.sum(off[i] * off[j]) for i, j in _CELLS]).alias("products"),
         )
         groups = checkpointed(_with_inverse(sums))
-    return groups
+    best = groups.groupBy("lang", "source").agg(F.min_by(F.struct("centre", "inverse"), F.struct("determinant", "start")).alias("best"))
+    return best.select("lang", "source", "best.*")
 
 
 def judged(documents: DataFrame) -> DataFrame:

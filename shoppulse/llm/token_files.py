@@ -11,6 +11,7 @@ one come first. Null and empty texts consist of the end token alone.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -67,7 +68,9 @@ class _LibraryEncoder:
         return [data[start:end] for start, end in zip([0, *ends], ends)]
 
 
+@functools.lru_cache(maxsize=1)
 def _encoder(path: str) -> WordIds:
+    """Kept for the next tasks of the same process, with the pieces it has met."""
     encoder = _LibraryEncoder(path)
     return WordIds(encoder.pieces, encoder.encode)
 

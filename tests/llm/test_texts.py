@@ -214,3 +214,16 @@ def test_toxicity_is_learned_from_positive_labels(spark, documents):
     assert 0 <= model.score(None) < 0.5 and model.score("") == model.score(None)
     empty = toxicity.train(documents([]), labels.limit(0))
     assert empty.score("zorgle") < 0.5
+
+
+def test_a_group_with_much_junk_loses_it(documents):
+    pick = random.Random(11)
+    clean = [prose(k, pick.randint(60, 400)) for k in range(260)]
+    junk = [" ".join(pick.choice(["#$%", "|<>|", "&&", "ab*", "x"]) + str(pick.random())[2:9] for _ in range(pick.randint(60, 400))) for _ in range(140)]
+    kept = {row.doc_id: row.kept for row in quality.judged(documents(enumerate(clean + junk))).collect()}
+    assert sum(kept[k] for k in range(260)) >= 255
+    assert sum(kept[k] for k in range(260, 400)) <= 3
+
+
+def test_long_numbers_are_no_addresses():
+    assert pii.pattern_spans(f"1.2.3.{'0' * 5000}4 a@b.c 1.2.3.{'9' * 5000}") == [(0, 1, 5007), (5008, 0, 5013)]
