@@ -9,9 +9,11 @@ and time goes into the darts rather than into shingles times coordinates.
 Documents of equal words collapse first. The others are compared with two leaders of each bucket
 they share a band with, one of them the document that meets most others, such as the original of
 many variants. The similarity of the shingle sets themselves decides each link, and linked documents
-form classes. Where a bucket then still holds several classes, all its pairs across classes are
-compared too, so no link that would join two classes is missed. Pairs within a class never are:
-a large group of near copies costs two comparisons a document and band.
+form classes. Where a bucket then still holds several classes, its documents outside the largest
+one are compared with all of other classes, so no link that would join two classes is missed. That
+happens block by block inside tasks, which return only links that join classes and never write out
+pairs. Pairs within a class are not compared: most of a large group of near copies costs two
+comparisons a document and band.
 
 Texts of fewer than five words count as one shingle. Null and empty texts are no duplicates of
 each other. Rows that share a ``doc_id`` are separate documents; those without one join classes,
@@ -39,7 +41,7 @@ COORDINATES = BANDS * ROWS
 DARTS = COORDINATES * (np.log(COORDINATES) + 3)
 #: Shingles whose darts are thrown together.
 _GROUP = 100_000
-#: Members of a large bucket that one task compares with as many others.
+#: Documents of a large bucket that one task compares with as many others.
 BLOCK = 1000
 _UNIT = 2.0**-53
 
@@ -160,21 +162,59 @@ def _linked(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     return joined.where(_similarity(F.col("own"), F.col("other")) >= similarity).drop("own", "other")
 
 
-def _pairs_across(members: DataFrame, similarity: float) -> DataFrame:
-    """``a``-``b`` pairs of members of a ``band`` with different roots (``a_root``, ``b_root``), where sizes allow the similarity.
+def joining_links(own: np.ndarray, sizes: np.ndarray, roots: list, other: np.ndarray, other_sizes: np.ndarray, other_roots: list, similarity: float) -> list[tuple]:
+    """Links between classes with a member each in two blocks that are similar enough, as few as join them.
 
-    One of each pair is outside the band's largest class, so that only those meet all others.
+    Blocks hold the shingles of one document after the other, their numbers and each document's root.
     """
+    top = {root: root for root in (*roots, *other_roots)}
+
+    def find(root):
+        while top[root] != root:
+            top[root] = root = top[top[root]]
+        return root
+
+    order = np.argsort(other, kind="stable")
+    values, owner = other[order], np.repeat(np.arange(other_sizes.size), other_sizes)[order]
+    links = []
+    for part, size, root in zip(np.split(own, np.cumsum(sizes)[:-1]), sizes, roots):
+        first, last = np.searchsorted(values, part), np.searchsorted(values, part, side="right")
+        counts = last - first
+        places = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        common = np.bincount(owner[places], minlength=other_sizes.size)
+        for met in {other_roots[k] for k in np.flatnonzero(common >= similarity * (size + other_sizes - common))}:
+            if find(met) != find(root):
+                links.append((root, met))
+                top[find(met)] = find(root)
+    return links
+
+
+def _links_across(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """``a``-``b`` links between the roots of classes that share a ``band`` and have similar members there."""
     parts = members.groupBy("band", "root").agg(F.count("*").alias("part"))
-    bands = parts.groupBy("band").agg(F.max_by("root", F.struct("part", "root")).alias("main"), F.sum("part").alias("count"), F.min("root").alias("low"), F.max("root").alias("high"))
-    mixed_bands = members.join(bands.where("low != high").drop("low", "high"), "band").withColumn("last", F.expr(f"cast(count div {BLOCK} as int)"))
-    own, every = F.expr("cast(pmod(xxhash64(node), last + 1) as int)"), F.explode(F.sequence(F.lit(0), "last"))
-    outside = mixed_bands.where("root != main").withColumn("row", own).select("band", "row", every.alias("column"), F.col("node").alias("a"), F.col("root").alias("a_root"), F.col("size").alias("a_size"))
-    others = mixed_bands.withColumn("column", own).select("band", every.alias("row"), "column", F.col("node").alias("b"), F.col("root").alias("b_root"), F.col("size").alias("b_size"), "main")
-    once = "a_root != b_root and (b_root = main or a < b)"
-    alike = F.least("a_size", "b_size") / F.greatest("a_size", "b_size") >= similarity
-    same = [outside[name] == others[name] for name in ("band", "row", "column")]
-    return outside.join(others, [*same, F.expr(once), alike]).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), F.when(F.col("a") < F.col("b"), F.col("a_root")).otherwise(F.col("b_root")).alias("a_root"), F.when(F.col("a") < F.col("b"), F.col("b_root")).otherwise(F.col("a_root")).alias("b_root")).distinct()
+    bands = parts.groupBy("band").agg(F.max_by("root", F.struct("part", "root")).alias("main"), F.sum("part").alias("count"), F.max("part").alias("most"), F.count("*").alias("classes"))
+    blocks = bands.where("classes > 1").select("band", "main", F.expr(f"cast((count - most - 1) div {BLOCK} as int)").alias("rows"), F.expr(f"cast((count - 1) div {BLOCK} as int)").alias("columns"))
+    crowded = members.join(blocks, "band").join(sets, "node")
+
+    def own(last: str) -> Column:
+        return F.expr(f"cast(pmod(xxhash64(node), {last} + 1) as int)")
+
+    def every(last: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), last))
+
+    outside = crowded.where("root != main").withColumn("row", own("rows")).select("band", "row", every("columns").alias("column"), "root", "shingles")
+    others = crowded.withColumn("column", own("columns")).select(F.col("band").alias("other_band"), every("rows").alias("other_row"), F.col("column").alias("other_column"), F.col("root").alias("other_root"), F.col("shingles").alias("other_shingles"))
+    shape = pa.schema([("a", pa.binary()), ("b", pa.binary())])
+
+    def flat(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+        rows = column.combine_chunks()
+        return rows.flatten().to_numpy(), rows.value_lengths().to_numpy()
+
+    def link(one: pa.Table, two: pa.Table) -> pa.Table:
+        found = joining_links(*flat(one["shingles"]), one["root"].to_pylist(), *flat(two["other_shingles"]), two["other_root"].to_pylist(), similarity) if len(one) and len(two) else []
+        return pa.table([pa.array([pair[k] for pair in found], pa.binary()) for k in (0, 1)], schema=shape)
+
+    return outside.groupBy("band", "row", "column").cogroup(others.groupBy("other_band", "other_row", "other_column")).applyInArrow(link, "a binary, b binary").distinct()
 
 
 def _roots(documents: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
@@ -190,11 +230,11 @@ def _roots(documents: DataFrame, nodes: DataFrame, similarity: float) -> DataFra
     sets = checkpointed(_shingle_sets(documents, nodes.join(members.select("node").distinct(), "node")))
     roots = components(_linked(pairs, sets, similarity))
     rooted = checkpointed(nodes.select("node").join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root")))
-    rest = led.where("node != hub and node != first").select("node", "size", "band").join(rooted, "node")
-    across = checkpointed(_pairs_across(checkpointed(rest), similarity))
+    rest = led.where("node != hub and node != first").select("node", "band").join(rooted, "node")
+    across = checkpointed(_links_across(checkpointed(rest), sets, similarity))
     if across.isEmpty():
         return rooted
-    joined = components(_linked(across, sets, similarity).select(F.col("a_root").alias("a"), F.col("b_root").alias("b")))
+    joined = components(across)
     return rooted.join(joined.select(F.col("node").alias("root"), F.col("root").alias("top")), "root", "left").select("node", F.coalesce("top", "root").alias("root"))
 
 

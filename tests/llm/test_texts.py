@@ -132,13 +132,15 @@ def test_variants_of_one_original_form_one_class(documents):
     assert {r.class_id for r in near_dedup.near_duplicates(documents(rows)).collect()} == {0}
 
 
-def test_buckets_of_several_classes_give_all_pairs_across(spark, monkeypatch):
+def test_buckets_of_several_classes_give_all_links_across(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "BLOCK", 3)
-    roots = [0] * 8 + [8] * 5 + [13, 14]
-    rows = [(band, bytes([k]), bytes([root]), 10) for band in (1, 2) for k, root in enumerate(roots)]
-    found = near_dedup._pairs_across(spark.createDataFrame(rows, "band bigint, node binary, root binary, size int"), 0.8).collect()
-    expected = [(a, b, roots[a], roots[b]) for b in range(15) for a in range(b) if roots[a] != roots[b]]
-    assert sorted((r.a[0], r.b[0], r.a_root[0], r.b_root[0]) for r in found) == sorted(expected)
+    roots = [0] * 8 + [8] * 5 + [13, 14, 15]
+    kinds = [1] * 7 + [2] + [3] * 4 + [2] + [3, 4, 5]  # documents of one kind are alike: 7 and 12, 8 to 11 and 13
+    rows = [(band, bytes([k]), bytes([root])) for band in (1, 2) for k, root in enumerate(roots)]
+    sets = [(bytes([k]), [10 * kind + i for i in range(9)] + [1000 + k]) for k, kind in enumerate(kinds)]  # 9 of 11 in common
+    members, shingles = spark.createDataFrame(rows, "band bigint, node binary, root binary"), spark.createDataFrame(sets, "node binary, shingles array<int>")
+    found = near_dedup.components(near_dedup._links_across(members, shingles, 0.8)).collect()
+    assert {(row.node[0], row.root[0]) for row in found} == {(0, 0), (8, 0), (13, 0)}
 
 
 def test_signatures_estimate_weighted_similarity():
