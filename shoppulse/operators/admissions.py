@@ -23,7 +23,9 @@ table at once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoppulse.config import BATCH_SECONDS, SEEN_SET_TTL_HOURS
@@ -259,3 +261,27 @@ def first_launch_policy_diff(streamed: DataFrame, earliest: DataFrame) -> DataFr
     return j.where(
         (F.col("kept_partition") != F.col("earliest_partition")) | (F.col("kept_offset") != F.col("earliest_offset"))
     )
+
+
+def _expired(last: Column, at: datetime, ttl_hours: float) -> Column:
+    return F.unix_micros(F.lit(at)) - F.unix_micros(last) > F.lit(_ttl_us(ttl_hours))
+
+
+def live_dates(admissions: DataFrame, at: datetime, ttl_hours: float = SEEN_SET_TTL_HOURS) -> DataFrame:
+    """The seen sets in force at an instant: start and last admission of each date's session, and its devices."""
+    before = admissions.where(F.col("admitted_at") < F.lit(at))
+    sessions = live_admissions(before, ttl_hours).groupBy("log_date").agg(
+        F.min("admitted_at").alias("session_start"), F.max("admitted_at").alias("last_admission"), F.count_distinct("mid").alias("devices")
+    )
+    return sessions.where(~_expired(F.col("last_admission"), at, ttl_hours))
+
+
+def folded_admissions(admissions: DataFrame, at: datetime, ttl_hours: float = SEEN_SET_TTL_HOURS) -> DataFrame:
+    """Admissions before an instant, of which expired dates keep only their last session.
+
+    Nothing that is left out can make a device seen again, so a stream may go on from the result.
+    """
+    before = admissions.where(F.col("admitted_at") < F.lit(at)).select("log_date", "mid", "admitted_at")
+    ended = before.groupBy("log_date").agg(F.max("admitted_at").alias("_last")).where(_expired(F.col("_last"), at, ttl_hours)).select("log_date")
+    live = before.join(ended, "log_date", "left_anti")
+    return live.unionByName(live_admissions(before.join(ended, "log_date", "left_semi"), ttl_hours))

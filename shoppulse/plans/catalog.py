@@ -17,9 +17,11 @@ from shoppulse.functions.time import batch_id_start
 from shoppulse.operators import admissions as A
 from shoppulse.operators import behaviour as B
 from shoppulse.operators import changes as CH
+from shoppulse.operators import funnel
 from shoppulse.operators import launches as L
 from shoppulse.operators import logs
 from shoppulse.operators import offsets as OFF
+from shoppulse.operators import order_history as OH
 from shoppulse.operators import orders as O
 from shoppulse.plans import reports as R
 from shoppulse.schemas import FIRST_LAUNCH_COLUMNS, ORDER_COLUMNS
@@ -36,6 +38,7 @@ from shoppulse.streaming import route_logs as SRL
 REPORT_DATE = "2026-04-03"
 ORDER_REPORT_DATE = "2026-04-05"
 COMPACTION_CUTOFF = "2026-04-15 00:00:00+08:00"
+STATE_INSTANT = "2026-04-15 12:00:00+08:00"
 
 
 def _app_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -193,6 +196,11 @@ def device_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.device_sessions(_app_log(spark, tables_dir))
 
 
+def purchase_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many devices get from the home page to payment each day."""
+    return funnel.purchase_funnel(_app_log(spark, tables_dir))
+
+
 def item_display_response(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many devices saw each item in the app, and how many then acted on it."""
     return B.item_display_response(_app_log(spark, tables_dir))
@@ -345,6 +353,16 @@ def change_feed_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     return CH.change_feed_volume(_entries(spark, tables_dir))
 
 
+def order_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every period in which an order kept its status."""
+    return OH.order_status_history(_entries(spark, tables_dir))
+
+
+def order_capture_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders lost, altered or repeated between the shop database and the order topic."""
+    return OH.order_capture_audit(_entries(spark, tables_dir), _order_records(spark, tables_dir))
+
+
 # -- topic positions --------------------------------------------------------------------------
 
 
@@ -433,6 +451,20 @@ def stream_first_launches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _first_launch_store(spark, tables_dir).first_launch_table(spark)
 
 
+def stream_seen_devices_live(spark: SparkSession, tables_dir: str, at: str = STATE_INSTANT) -> DataFrame:
+    """The first-launch stream's live seen sets at an instant, read from its stored admissions."""
+    store = _first_launch_store(spark, tables_dir)
+    return A.live_dates(store.admission_rows(spark), datetime.fromisoformat(at))
+
+
+def device_admissions_compaction(spark: SparkSession, tables_dir: str, at: str = STATE_INSTANT) -> DataFrame:
+    """The first-launch stream's admissions written anew, with only the last session of expired dates."""
+    store, path = _first_launch_store(spark, tables_dir), _work(spark, "admissions_folded")
+    folded = A.folded_admissions(store.admission_rows(spark), datetime.fromisoformat(at))
+    folded.hint("rebalance", "log_date").write.partitionBy("log_date").parquet(path)
+    return spark.read.schema("log_date string, mid string, admitted_at timestamp").parquet(path).select("log_date", "mid", "admitted_at")
+
+
 def read_result_table(spark: SparkSession, tables_dir: str, date: str = REPORT_DATE) -> DataFrame:
     """One date of the stored first-launch table, read back with its declared types."""
     store = _first_launch_store(spark, tables_dir)

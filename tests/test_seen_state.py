@@ -176,3 +176,17 @@ def test_stream_over_micro_batches_matches_simulation(spark, scratch):
     assert live <= {(d, m) for d, m, _ in expected_adm}
     got_kept = {(r.log_date, r.mid): r.record_offset for r in store.first_launch_table(spark).collect()}
     assert got_kept == {k: v[1] for k, v in expected_kept.items()}
+
+
+def test_expired_dates_keep_their_last_session(spark):
+    rows = [("old", "a", 0), ("old", "b", 30), ("old", "c", 54), ("live", "a", 20), ("live", "b", 76), ("live", "b", 100), ("live", "c", 200)]
+    made = spark.createDataFrame([(date, mid, EPOCH + timedelta(hours=hours)) for date, mid, hours in rows], "log_date string, mid string, admitted_at timestamp")
+
+    def kept(hours, seconds=0):
+        at = EPOCH + timedelta(hours=hours, seconds=seconds)
+        state = {(r.log_date, r.devices) for r in A.live_dates(made, at).collect()}
+        return state, sorted((r.log_date, r.mid) for r in A.folded_admissions(made, at).collect())
+
+    assert kept(78) == ({("old", 2), ("live", 1)}, [("live", "a"), ("live", "b"), ("old", "a"), ("old", "b"), ("old", "c")])
+    assert kept(78, 1) == ({("live", 1)}, [("live", "a"), ("live", "b"), ("old", "b"), ("old", "c")])
+    assert kept(124, 1) == (set(), [("live", "b"), ("live", "b"), ("old", "b"), ("old", "c")])
