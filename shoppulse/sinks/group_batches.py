@@ -25,7 +25,7 @@ class GroupBatches:
         """``group_id`` and the rows of all saved micro-batches."""
         schema = f"{self.schema}, run string, epoch bigint, group_id string"
         rows = spark.read.schema(schema).parquet(self.path) if exists(spark, self.path) else spark.createDataFrame([], schema)
-        saved = self.read.ranges(spark).select("run", "epoch", "group_id").distinct()
+        saved = self.read.blocks(spark).select("run", "epoch", "group_id").distinct()
         return rows.join(saved, ["run", "epoch", "group_id"], "left_semi").select("group_id", *StructType.fromDDL(self.schema).names)
 
     def write(self, rows: DataFrame, run: str, epoch_id: int) -> None:

@@ -23,7 +23,7 @@ class TopicMessages:
     def rows(self, spark: SparkSession) -> DataFrame:
         """``topic``, ``topic_partition``, ``record_offset``, ``published_at`` and ``value``, once for each record."""
         schema = "topic string, topic_partition int, record_offset bigint, published_at timestamp, value string, run string, epoch bigint"
-        saved = self.read.ranges(spark).select(F.col("number").alias("epoch")).distinct()
+        saved = self.read.blocks(spark).select(F.col("number").alias("epoch")).distinct()
         return spark.read.schema(schema).parquet(self.path).join(saved, "epoch", "left_semi").drop("run", "epoch")
 
 

@@ -78,7 +78,7 @@ def test_hourly_gmv_stream_counts_each_record_once(spark, scratch):
     offsets = {r.topic_partition: r.next_offset for r in store.next_offsets(spark).collect()}
     assert offsets == {0: 3, 1: 3}
     # The last micro-batch processed again (as after a crash before its commit) with its own input.
-    last = store.read.ranges(spark).orderBy(F.desc("epoch")).first()
+    last = store.read.blocks(spark).orderBy(F.desc("epoch")).first()
     SGMV.process_gmv_batch(second, last.epoch, store, last.run)
     assert {(r.create_date, r.create_hour): r.gmv for r in store.totals(spark).collect()} == expected
     for k in range(2):
