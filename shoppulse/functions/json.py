@@ -25,40 +25,32 @@ def strip_json_whitespace(text: Column) -> Column:
     return F.btrim(text, F.lit(JSON_WHITESPACE))
 
 
-def parse_document(text: Column) -> Column:
-    """The whole text parsed as a VARIANT, or NULL when it is not valid JSON.
+def with_parsed(df: DataFrame, text_col: str, alias: str = "doc") -> DataFrame:
+    """``df`` plus ``alias``, the whole text parsed once as a VARIANT, or NULL when it is not valid JSON.
 
     Spark's parser stops after the first value, whatever follows. So the text is parsed as one of
     two elements of an array, and the other, its own hash, must come right after it.
-    """
-    mark = F.xxhash64(text)
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
-    whole = F.transform(
-        F.array(parsed),
-        lambda pair: F.when(F.try_variant_get(pair, F.lit("$[1]"), "bigint") == mark, F.variant_get(pair, F.lit("$[0]"), "variant")),
-    )
-    return whole[0]
 
-
-def with_parsed(df: DataFrame, text_col: str, alias: str = "doc") -> DataFrame:
-    """``df`` plus ``alias``, the text parsed once per row.
-
-    The parse is produced by a generator (one element per row, NULL kept), which
-    the optimizer treats as a boundary: later filters and projections read the
-    parsed value instead of having the parse copied into each of them, which would
-    re-parse a long line once per extracted field.
+    Both steps use a generator (one element per row, NULL kept), which the optimizer treats as a
+    boundary: later filters and projections read the parsed value instead of having the parse
+    copied into each of them, which would re-parse a long line once per extracted field.
 
     An object may repeat a key; its last value counts. Spark allows that by a setting, which stays
     on for the session, since a plan runs only later.
     """
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return df.select("*", F.explode(F.array(parse_document(F.col(text_col)))).alias(alias))
+    text, pair = F.col(text_col), F.col("_pair")
+    mark = F.xxhash64(text)
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    whole = F.when(F.try_variant_get(pair, F.lit("$[1]"), "bigint") == mark, F.variant_get(pair, "$[0]", "variant"))
+    pairs = df.select("*", F.explode(F.array(parsed)).alias("_pair"))
+    return pairs.select(*df.columns, F.explode(F.array(whole)).alias(alias))
 
 
 def document_kind(text: Column, doc: Column) -> Column:
     """Classify a text as 'object', 'empty', 'not_object' or 'bad_json'.
 
-    ``doc`` must be ``parse_document(text)``.
+    ``doc`` must be the text as ``with_parsed`` gives it.
     """
     trimmed = strip_json_whitespace(text)
     return (
