@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shoppulse.llm import bpe, licenses, line_dedup, near_dedup, pii, quality, token_files, toxicity
+from shoppulse.llm.license_texts import LICENSES
 
 ODD = [None, "", " \n\t ", "It's 12 o'clock, SIR!", "Ünï É é ΑΣ 漢字 😀 “quoted”", "<|endoftext|>x", "x" * 3000, "word " * 4000, "a\x00b"]
 
@@ -156,7 +157,7 @@ def test_signatures_estimate_weighted_similarity():
 
 
 def test_licences_are_found_where_they_stand(documents):
-    mit = licenses.LICENSES["MIT"]
+    mit = LICENSES["MIT"]
     altered = re.sub(r"\bfree of charge\b", "gratis", mit)
     text = f"{prose(1, 50)}\nReleased under the MIT License.\n{mit}\n{prose(2, 5)} {altered}"
     found = licenses.find_licenses(documents([(1, text), (2, None), (3, prose(4, 100) + " the license of software")])).collect()
