@@ -17,7 +17,7 @@ from shoppulse.functions.time import batch_id_start
 from shoppulse.operators import admissions as A
 from shoppulse.operators import behaviour as B
 from shoppulse.operators import changes as CH
-from shoppulse.operators import funnel
+from shoppulse.operators import customers, funnel
 from shoppulse.operators import launches as L
 from shoppulse.operators import logs
 from shoppulse.operators import offsets as OFF
@@ -595,6 +595,13 @@ def late_orders_per_batch(spark: SparkSession, tables_dir: str, lateness_hours:
     return O.late_orders_per_batch(_orders(spark, tables_dir, "published_at", "create_time"), int(lateness_hours * 3_600_000_000))
 
 
+def customer_value_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every customer's orders, scored from 1 to 5 against all others by recency, frequency and value."""
+    path = _work(spark, "customers")
+    customers.customer_totals(_orders(spark, tables_dir, "user_id", "create_time", "total_amount")).write.parquet(path)
+    return customers.value_scores(spark.read.parquet(path))
+
+
 def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected records per source (app log, startup log, order), local arrival date and reason."""
     app = logs.reject_counts(_app_log(spark, tables_dir))
