@@ -18,8 +18,12 @@ def _read(fname: str) -> str:
 
 
 def load(name: str) -> str:
-    """The SQL of one job; ``{{launches}}``, ``{{orders}}`` and ``{{routes}}`` expand to shared CTEs."""
-    sql = _read(f"{name}.sql")
+    """The SQL of one job."""
+    return expand(_read(f"{name}.sql"))
+
+
+def expand(sql: str) -> str:
+    """``sql`` with the shared CTEs in place of ``{{launches}}``, ``{{orders}}`` and ``{{routes}}``."""
     for part in ("launches", "orders", "routes"):
         sql = sql.replace("{{" + part + "}}", _read(f"_{part}.sqlpart").rstrip())
     return sql

@@ -50,6 +50,15 @@ def start_foreach_batch(
     return writer.start()
 
 
+def read_once(batch_df: DataFrame, read: ReadOffsets, handler, run: str, epoch_id: int) -> None:
+    """Give ``handler(new_records, number)`` what no earlier micro-batch has read, then save its offsets."""
+    number = read.number(batch_df.sparkSession, run, epoch_id)
+    if number is not None:
+        marked = read.marked(batch_df)
+        handler(marked.where("is_new").drop("is_new"), number)
+        read.save(marked, run, epoch_id, number)
+
+
 def start_reading_once(
     stream: DataFrame, read: ReadOffsets, handler, checkpoint: str, processing_time: str | None = None, query_name: str | None = None,
 ) -> StreamingQuery:
@@ -62,12 +71,7 @@ def start_reading_once(
     run_id = run_of(checkpoint)
 
     def once(batch_df, epoch_id):
-        run = run_id(batch_df.sparkSession)
-        number = read.number(batch_df.sparkSession, run, epoch_id)
-        if number is not None:
-            marked = read.marked(batch_df)
-            handler(marked.where("is_new").drop("is_new"), number)
-            read.save(marked, run, epoch_id, number)
+        read_once(batch_df, read, handler, run_id(batch_df.sparkSession), epoch_id)
 
     return start_foreach_batch(stream, once, checkpoint, processing_time=processing_time, query_name=query_name)
 
