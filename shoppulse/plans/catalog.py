@@ -219,15 +219,22 @@ def active_user_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- first-launch stream state, replayed over the whole table ---------------------------
 
 
+def _stored_launches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Launches written once, for jobs that read them several times: the log is parsed only here."""
+    path = _work(spark, "launches")
+    _launches(spark, tables_dir).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def seen_devices_with_expiry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Admissions made in 10-second batches, starting from the saved admissions."""
     earlier = read_table(spark, tables_dir, "device_admissions")
-    return A.seen_devices_with_expiry(_launches(spark, tables_dir), earlier)
+    return A.seen_devices_with_expiry(_stored_launches(spark, tables_dir), earlier)
 
 
 def dedup_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Launch counts per batch after parsing, in-batch and cross-batch de-duplication."""
-    return A.dedup_stage_counts(_launches(spark, tables_dir))
+    return A.dedup_stage_counts(_stored_launches(spark, tables_dir))
 
 
 def upsert_first_launches(spark: SparkSession, tables_dir: str) -> DataFrame:
