@@ -21,8 +21,11 @@ INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
 
 def strip_json_whitespace(text: Column) -> Column:
-    """The text without the JSON white space around it."""
-    return F.btrim(text, F.lit(JSON_WHITESPACE))
+    """The text without the JSON white space before it.
+
+    Only the start tells what a text is, and Spark looks at every character of a text to strip its end.
+    """
+    return F.ltrim(text, F.lit(JSON_WHITESPACE))
 
 
 def with_parsed(df: DataFrame, text_col: str, alias: str = "doc") -> DataFrame:
@@ -68,13 +71,7 @@ def field(doc: Column, path: str) -> Column:
 
 def present(doc: Column, path: str) -> Column:
     """True when ``path`` exists and is not JSON null."""
-    value = field(doc, path)
-    return value.isNotNull() & ~F.is_variant_null(value)
-
-
-def absent_or_null(doc: Column, path: str) -> Column:
-    value = field(doc, path)
-    return value.isNull() | F.is_variant_null(value)
+    return is_object(doc, path) | F.coalesce(json_type(doc, path) != "VOID", F.lit(False))
 
 
 def json_type(doc: Column, path: str) -> Column:
@@ -83,7 +80,8 @@ def json_type(doc: Column, path: str) -> Column:
 
 
 def is_object(doc: Column, path: str) -> Column:
-    return F.coalesce(json_type(doc, path).startswith("OBJECT"), F.lit(False))
+    """True for an object, which alone can be read as a struct; one without fields copies nothing."""
+    return F.try_variant_get(doc, F.lit(path), "struct<>").isNotNull()
 
 
 def is_string(doc: Column, path: str) -> Column:
@@ -95,13 +93,31 @@ def text(doc: Column, path: str) -> Column:
     return F.variant_get(doc, path, "string")
 
 
+def with_values(df: DataFrame, values: dict[str, Column], alias: str) -> DataFrame:
+    """``df`` plus ``alias``, a struct of ``values``, each of which is computed once for a row.
+
+    Conditions and casts that use a value several times would otherwise read it from the document
+    each time. Values in the struct are computed even if nothing uses them.
+    """
+    return df.select("*", F.explode(F.array(F.struct(*[value.alias(name) for name, value in values.items()]))).alias(alias))
+
+
+def typed_text(doc: Column, path: str) -> Column:
+    """The value at ``path`` as a struct of its type name (``kind``) and ``text``, both NULL when absent."""
+    return F.struct(json_type(doc, path).alias("kind"), text(doc, path).alias("text"))
+
+
 def integer_value(doc: Column, path: str, sql_type: str = "bigint") -> Column:
     """The integer at ``path``, from a JSON integer or a quoted integer, or NULL.
 
     NULL also when the value does not fit ``sql_type``.
     """
-    kind = json_type(doc, path)
-    raw = text(doc, path)
+    return integer_of(typed_text(doc, path), sql_type)
+
+
+def integer_of(value: Column, sql_type: str = "bigint") -> Column:
+    """The same for a value given as ``typed_text``."""
+    kind, raw = value["kind"], value["text"]
     ok = kind.isin(*_INTEGRAL_TYPES) | ((kind == "STRING") & raw.rlike(INTEGER_TEXT))
     return F.when(ok, raw.try_cast(sql_type))
 
@@ -118,14 +134,10 @@ def texts_where(doc: Column, path: str, kind: str, value: str, name: str) -> Col
     return F.transform(named, lambda element: string(element, name))
 
 
-def optional_integer(doc: Column, path: str, sql_type: str = "bigint") -> tuple[Column, Column]:
-    """(value, ok) for an integer that may be absent or null, which gives 0.
+def optional_integer(value: Column, sql_type: str = "bigint") -> Column:
+    """The integer of a ``typed_text``, 0 when it is absent or null.
 
-    ``ok`` is false when the value is present, not null and not a (quoted) integer.
+    NULL when the value is present, not null and not a (quoted) integer.
     """
-    value = integer_value(doc, path, sql_type)
-    missing = absent_or_null(doc, path)
-    return (
-        F.when(missing, F.lit(0).cast(sql_type)).otherwise(value),
-        missing | value.isNotNull(),
-    )
+    missing = value["kind"].isNull() | (value["kind"] == "VOID")
+    return F.when(missing, F.lit(0).cast(sql_type)).otherwise(integer_of(value, sql_type))

@@ -8,7 +8,9 @@ de-duplication to the caller where a count depends on it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import functools
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoppulse.config import LOCAL_UTC_OFFSET_HOURS, LOG_TOPICS
@@ -80,41 +82,40 @@ def startup_candidates(records: DataFrame, offset_hours: int = LOCAL_UTC_OFFSET_
     doc = F.col("doc")
     startup = docs.where((F.col("kind") == "object") & J.present(doc, "$.start"))
 
-    ts = J.integer_value(doc, "$.ts", "bigint")
-    uid, uid_ok = J.optional_integer(doc, "$.common.uid", "bigint")
-    is_new, is_new_ok = J.optional_integer(doc, "$.common.is_new", "int")
-    start_ints = {
-        name: J.optional_integer(doc, f"$.start.{name}", "int")
-        for name in ("loading_time", "open_ad_id", "open_ad_ms", "open_ad_skip_ms")
-    }
-    mid = J.text(doc, "$.common.mid")
-    numbers_ok = uid_ok & is_new_ok
-    for _, ok in start_ints.values():
-        numbers_ok = numbers_ok & ok
+    start_ints = ("loading_time", "open_ad_id", "open_ad_ms", "open_ad_skip_ms")
+    paths = {"ts": "$.ts", "mid": "$.common.mid", "uid": "$.common.uid", "is_new": "$.common.is_new"}
+    paths |= {name: f"$.start.{name}" for name in start_ints}
+    startup = J.with_values(startup, {name: J.typed_text(doc, path) for name, path in paths.items()}, "_given")
+    given = {name: F.col(f"_given.{name}") for name in paths}
+    numbers = {name: J.optional_integer(given[name], "int") for name in ("is_new", *start_ints)}
+    numbers["uid"] = J.optional_integer(given["uid"], "bigint")
+    startup = J.with_values(startup, {"ts": J.integer_of(given["ts"]), **numbers}, "_number")
+    number = {name: F.col(f"_number.{name}") for name in ("ts", *numbers)}
+    ts, mid = number["ts"], given["mid"]["text"]
+    mid_ok = (given["mid"]["kind"] == "STRING") & (mid != "")
 
     reason = (
         F.when(~J.is_object(doc, "$.common"), F.lit("no_common"))
-        .when(~J.is_string(doc, "$.common.mid") | (F.coalesce(mid, F.lit("")) == ""), F.lit("no_mid"))
+        .when(~F.coalesce(mid_ok, F.lit(False)), F.lit("no_mid"))
         .when(ts.isNull(), F.lit("bad_ts"))
-        .when(~numbers_ok, F.lit("bad_number"))
+        .when(functools.reduce(Column.__or__, [number[name].isNull() for name in numbers]), F.lit("bad_number"))
     )
-    strings = {c: J.text(doc, f"$.common.{c}") for c in ("ar", "ba", "ch", "md", "os", "vc")}
     return startup.select(
         *_KEYS,
         *[c for c in ("received_at",) if c in records.columns],
         "line",
         reason.alias("reason"),
-        strings["ar"].alias("ar"),
-        strings["ba"].alias("ba"),
-        strings["ch"].alias("ch"),
-        is_new.alias("is_new"),
-        strings["md"].alias("md"),
+        J.text(doc, "$.common.ar").alias("ar"),
+        J.text(doc, "$.common.ba").alias("ba"),
+        J.text(doc, "$.common.ch").alias("ch"),
+        number["is_new"].alias("is_new"),
+        J.text(doc, "$.common.md").alias("md"),
         mid.alias("mid"),
-        strings["os"].alias("os"),
-        uid.alias("uid"),
-        strings["vc"].alias("vc"),
+        J.text(doc, "$.common.os").alias("os"),
+        number["uid"].alias("uid"),
+        J.text(doc, "$.common.vc").alias("vc"),
         J.text(doc, "$.start.entry").alias("entry"),
-        *[start_ints[n][0].alias(n) for n in start_ints],
+        *[number[n].alias(n) for n in start_ints],
         epoch_ms_local_date(ts, offset_hours).alias("log_date"),
         epoch_ms_local_hour(ts, offset_hours).alias("log_hour"),
         ts.alias("ts"),

@@ -44,6 +44,9 @@ def order_candidates(records: DataFrame) -> DataFrame:
     doc = F.col("doc")
     is_obj = F.col("kind") == "object"
     fields = {name: F.when(is_obj, J.text(doc, f"$.{name}")) for name in ORDER_FIELDS}
+    checked = ("create_time", "total_amount")
+    parsed = J.with_values(parsed, {name: fields[name] for name in checked}, "_given")
+    fields |= {name: F.col(f"_given.{name}") for name in checked}
     create_time = fields["create_time"]
     amount_text = F.trim(fields["total_amount"])
     amount = F.when(amount_text.rlike(PLAIN_DECIMAL), amount_text.try_cast(AMOUNT_TYPE))

@@ -86,9 +86,11 @@ def process_gmv_batch(
     if number is None:
         return
     marked, group = store.read.marked(batch, group_id, topic, saved), F.lit(group_id).alias("group_id")
-    candidates = order_candidates(marked.where("is_new")).persist()
+    keys = ("topic_partition", "record_offset")
+    used = (*keys, "published_at", "reason", "create_date", "create_hour", "total_amount")
+    rejected = F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload")
+    candidates = order_candidates(marked.where("is_new")).select(*used, rejected).persist()
     try:
-        keys = ("topic_partition", "record_offset")
         rejects = candidates.where(F.col("reason").isNotNull()).select(group, *keys, "payload", "reason").dropDuplicates(keys)
         store.rejects.write(rejects, run, epoch_id)
         orders = candidates.where(F.col("reason").isNull()).select(*keys, "published_at", "create_date", "create_hour", "total_amount").distinct()
