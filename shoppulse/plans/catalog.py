@@ -257,7 +257,7 @@ def drop_seen_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def first_launch_policy_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs where the stream's kept launch is not the day's earliest."""
-    launches = _launches(spark, tables_dir)
+    launches = _stored_launches(spark, tables_dir)
     return A.first_launch_policy_diff(A.stream_first_launches(launches), L.first_launch_per_day(launches))
 
 

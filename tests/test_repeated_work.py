@@ -1,6 +1,9 @@
 """Jobs do costly steps once: reading fields, parsing the log and shuffling lines."""
 
+import os
+
 from shoppulse.operators import logs
+from shoppulse.plans import catalog
 from tests import cases
 from tests.test_plans import plan_of
 
@@ -8,3 +11,8 @@ from tests.test_plans import plan_of
 def test_a_number_is_read_from_its_line_once(spark):
     plan = logs.startup_candidates(cases.records(spark, ['{"start":{}}']))._jdf.queryExecution().optimizedPlan().toString()
     assert 1 <= plan.count("$.common.uid") <= 2  # its type and its text
+
+
+def test_policy_diff_parses_the_log_once(spark, scratch):
+    cases.three_batch_records(spark).write.parquet(os.path.join(scratch, "app_log_records.parquet"))
+    assert "parse" not in plan_of(catalog.first_launch_policy_diff(spark, scratch)).lower()
