@@ -124,8 +124,9 @@ def process_first_launch_batch(
 ) -> None:
     """Handle one micro-batch of raw app-log records (see module docstring)."""
     spark = records.sparkSession
-    records = records.dropDuplicates(["topic_partition", "record_offset"])
-    candidates = startup_candidates(records).persist()
+    # Copies are dropped after parsing, so that only startup records are shuffled, and lines only of rejects.
+    rejected = F.when(F.col("reason").isNotNull(), F.col("line"))
+    candidates = startup_candidates(records).withColumn("line", rejected).dropDuplicates(["topic_partition", "record_offset"]).persist()
     try:
         store.rejects.write_epoch(
             candidates.where(F.col("reason").isNotNull()).select(

@@ -4,6 +4,7 @@ import os
 
 from shoppulse.operators import logs
 from shoppulse.plans import catalog
+from shoppulse.streaming.first_launches import FirstLaunchStore, process_first_launch_batch
 from tests import cases
 from tests.test_plans import plan_of
 
@@ -16,3 +17,10 @@ def test_a_number_is_read_from_its_line_once(spark):
 def test_policy_diff_parses_the_log_once(spark, scratch):
     cases.three_batch_records(spark).write.parquet(os.path.join(scratch, "app_log_records.parquet"))
     assert "parse" not in plan_of(catalog.first_launch_policy_diff(spark, scratch)).lower()
+
+
+def test_first_launches_keep_lines_of_rejects_only(spark, scratch):
+    store = FirstLaunchStore(scratch)
+    records = cases.records(spark, ['{"start":{}}', "oops"])
+    process_first_launch_batch(records.union(records), 0, store)
+    assert [(r.line, r.reason) for r in store.rejects.read_rows(spark).collect()] == [('{"start":{}}', "no_common")]
