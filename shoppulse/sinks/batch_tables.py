@@ -60,9 +60,12 @@ class BatchTable:
         rows = df.select(*self.columns)
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
-    def write_epoch(self, df: DataFrame, epoch_id: int) -> None:
-        """Write (or rewrite) one micro-batch's rows, each carrying its ``batch_id``."""
-        writer = self._clustered(df).write.mode("overwrite")
+    def write_epoch(self, df: DataFrame, epoch_id: int, clustered: bool = False) -> None:
+        """Write (or rewrite) one micro-batch's rows, each carrying its ``batch_id``.
+
+        Rows that the caller has ``clustered`` for the partition columns are not shuffled again.
+        """
+        writer = (df.select(*self.columns) if clustered else self._clustered(df)).write.mode("overwrite")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(os.path.join(self.epochs_path, f"epoch={int(epoch_id)}"))

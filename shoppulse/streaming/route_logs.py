@@ -48,11 +48,8 @@ class RouteStore:
         self.read = ReadOffsets(os.path.join(root, "read_offsets"))
 
     def routed(self, spark: SparkSession) -> DataFrame:
-        """Everything written to the topic outputs, once per (topic, record)."""
-        rows = self.topics.read_rows(spark)
-        return rows.dropDuplicates(["topic", "topic_partition", "record_offset"]).select(
-            "topic", "topic_partition", "record_offset", "value"
-        )
+        """Everything written to the topic outputs: the stream writes each record once to a topic."""
+        return self.topics.read_rows(spark).select("topic", "topic_partition", "record_offset", "value")
 
     def topic_stream(self, spark: SparkSession, topic: str) -> DataFrame:
         """The lines of one topic as they are written, with the columns of the raw app log."""
@@ -64,7 +61,11 @@ class RouteStore:
 
 
 def process_route_batch(batch: DataFrame, epoch_id: int, store: RouteStore) -> None:
-    docs = with_document(batch.dropDuplicates(["topic_partition", "record_offset"])).persist()
+    # Keeps the lines and what they were found to be, not the larger parsed documents.
+    docs = with_document(batch.dropDuplicates(["topic_partition", "record_offset"])).select(
+        "topic_partition", "record_offset", "received_at", "line", "kind",
+        F.when(F.col("kind") == "object", topics_of(F.col("doc"))).alias("topics"),
+    ).persist()
     try:
         epoch = F.lit(epoch_id).cast("bigint").alias("batch_id")
         store.rejects.write_epoch(
@@ -74,11 +75,12 @@ def process_route_batch(batch: DataFrame, epoch_id: int, store: RouteStore) -> N
             epoch_id,
         )
         objects = docs.where(F.col("kind") == "object")
-        routed = objects.select(
+        # Lines with the same topics come together before they fan out, so each is shuffled once.
+        routed = objects.where(F.size("topics") > 0).hint("rebalance", "topics").select(
             "topic_partition", "record_offset", F.col("line").alias("value"), "received_at",
-            F.explode(topics_of(F.col("doc"))).alias("topic"), epoch,
+            F.explode("topics").alias("topic"), epoch,
         )
-        store.topics.write_epoch(routed, epoch_id)
+        store.topics.write_epoch(routed, epoch_id, clustered=True)
         archive_lines(
             objects.select(F.col("line").alias("value"), "received_at"), store.archive_path,
             batch_label=str(epoch_id),

@@ -5,6 +5,7 @@ import os
 from shoppulse.operators import logs
 from shoppulse.plans import catalog
 from shoppulse.streaming.first_launches import FirstLaunchStore, process_first_launch_batch
+from shoppulse.streaming.route_logs import RouteStore, process_route_batch
 from tests import cases
 from tests.test_plans import plan_of
 
@@ -24,3 +25,12 @@ def test_first_launches_keep_lines_of_rejects_only(spark, scratch):
     records = cases.records(spark, ['{"start":{}}', "oops"])
     process_first_launch_batch(records.union(records), 0, store)
     assert [(r.line, r.reason) for r in store.rejects.read_rows(spark).collect()] == [('{"start":{}}', "no_common")]
+
+
+def test_routed_lines_are_read_without_a_shuffle(spark, scratch):
+    store = RouteStore(scratch)
+    records = cases.records(spark, ['{"start":{},"page":{}}', '{"err":null}'])
+    process_route_batch(records.union(records), 0, store)
+    routed = store.routed(spark)
+    assert sorted(r.topic for r in routed.collect()) == ["PAGE_LOG", "STARTUP_LOG"]
+    assert "Exchange" not in plan_of(routed)
